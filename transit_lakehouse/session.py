@@ -20,12 +20,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     it is unset (a local session, as in tests) a fresh folder is created and set,
     so every job still has one place for checkpoints and written tables.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="transit-lakehouse-")
         spark.conf.set(_CHECKPOINT_KEY, root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
