@@ -83,6 +83,21 @@ def _decoder(extensions: bool, fill_defaults: bool, on_error: str, with_status:
     return run, schema
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer splits than the cluster has cores.
+
+    Decoding is CPU-bound Python, so a landed table of one or two row groups would
+    otherwise decode in one task. Inputs with enough splits (any large table) are
+    left as they are, so they are never shuffled before decoding.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def decode_feed(bronze: DataFrame, extensions: bool = False, fill_defaults: bool = False,
                 on_error: str = "drop", with_status: bool = False) -> DataFrame:
     """Blob to ``(ingest_time, source, proto)``, ``proto`` being a whole ``FeedMessage``.
@@ -99,7 +114,7 @@ def decode_feed(bronze: DataFrame, extensions: bool = False, fill_defaults: bool
     run, schema = _decoder(extensions, fill_defaults, on_error, with_status)
     source = F.col("source") if "source" in bronze.columns else F.lit(None).cast("string")
     inputs = bronze.select(F.col("data"), source.alias("source"), F.col("timestamp").cast("string"))
-    return inputs.mapInArrow(run, schema)
+    return spread_small_input(inputs).mapInArrow(run, schema)
 
 
 def classify_blobs(bronze: DataFrame) -> DataFrame:
@@ -136,4 +151,5 @@ def classify_blobs(bronze: DataFrame) -> DataFrame:
                  pa.array(classes, pa.string())],
                 names=["data", "source", "timestamp", "class"])
 
-    return bronze.select("data", "source", F.col("timestamp").cast("string")).mapInArrow(run, out)
+    return spread_small_input(bronze.select("data", "source", F.col("timestamp").cast("string"))).mapInArrow(
+        run, out)

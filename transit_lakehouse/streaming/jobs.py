@@ -90,41 +90,80 @@ def stream_silver(spark: SparkSession, bronze_path: str, silver_path: str, check
 
 # ------------------------------------------------------------------ SCD type 2 from a stream
 
-SCD_BUCKETS = 64
+SCD_BUCKETS = 16
 
 
 class Scd2Sink:
     """``foreachBatch`` sink keeping SCD type 2 history of a keyed stream.
 
-    Each micro-batch is stored as raw changes under ``(bucket, batch_id)`` with
-    dynamic partition overwrite, so a replayed batch replaces itself. Then the
-    history of the key buckets the batch touched is recomputed from all raw
-    changes of those buckets and written over those bucket partitions only. A
-    late row therefore splits the interval it falls into, whatever the arrival
-    order.
+    Raw changes are stored under ``(key bucket, period, batch id)`` with dynamic
+    partition overwrite, so a replayed batch replaces itself. History is stored
+    under ``(key bucket, period of start_at)``. For each key bucket a batch
+    touches, only the periods from the version in force at the batch's earliest
+    sequence value onwards are recomputed from raw changes and overwritten:
+    versions that started earlier cannot change, because every new row comes
+    after them. A late row therefore splits the interval it falls into, and the
+    work per batch grows with the data since its earliest row, not with all history.
+
+    ``period`` maps the sequence column to a coarse, order-preserving partition
+    value (by default the day of an ISO time string).
     """
 
-    def __init__(self, root: str, keys=("id",), sequence_by: str = "ingest_time", buckets: int = SCD_BUCKETS):
+    def __init__(self, root: str, keys=("id",), sequence_by: str = "ingest_time", buckets: int = SCD_BUCKETS,
+                 period=None):
         self.changes = f"{root}/changes"
         self.history = f"{root}/history"
         self.keys = list(keys)
         self.sequence_by = sequence_by
         self.buckets = buckets
+        self.period = period or (lambda c: F.substring(c, 1, 10))
 
     def bucket(self):
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
+    def _cutoffs(self, spark: SparkSession, earliest: dict) -> dict:
+        """Per touched bucket, the first period whose history can change."""
+        cut = {b: None for b in earliest}
+        try:
+            hist = read_table(spark, self.history)
+        except AnalysisException:
+            hist = None
+        if hist is not None:
+            seq = F.col(self.sequence_by)
+            in_force = F.lit(False)
+            for b, t in earliest.items():
+                in_force = in_force | ((F.col("_bucket") == b) & (seq <= F.lit(t)))
+            starts = (hist.where(F.col("_bucket").isin(list(earliest)) & in_force)
+                      .groupBy("_bucket", *self.keys).agg(F.max(seq).alias("_v"))
+                      .groupBy("_bucket").agg(F.min(self.period(F.col("_v"))).alias("_p")))
+            for r in starts.collect():
+                cut[r["_bucket"]] = r["_p"]
+        return cut
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        tagged = batch.withColumn("_bucket", self.bucket()).withColumn("_batch_id", F.lit(batch_id))
-        tagged.write.mode("overwrite").partitionBy("_bucket", "_batch_id").parquet(self.changes)
-        touched = [r._bucket for r in tagged.select("_bucket").distinct().collect()]
-        if not touched:
+        seq = F.col(self.sequence_by)
+        tagged = (batch.withColumn("_bucket", self.bucket()).withColumn("_period", self.period(seq))
+                  .withColumn("_batch_id", F.lit(batch_id)))
+        # One file per written partition: rows are clustered on the partition columns first.
+        (tagged.repartition("_bucket", "_period").write.mode("overwrite")
+         .partitionBy("_bucket", "_period", "_batch_id").parquet(self.changes))
+        stored = read_table(spark, self.changes).where(F.col("_batch_id") == batch_id)
+        earliest = {r["_bucket"]: r["_t"] for r in
+                    stored.groupBy("_bucket").agg(F.min(seq).alias("_t")).collect()}
+        if not earliest:
             return
-        changes = read_table(spark, self.changes).where(F.col("_bucket").isin(touched)).drop("_batch_id")
-        hist = scd.scd2_history(changes, self.keys, self.sequence_by)
-        hist.write.mode("overwrite").partitionBy("_bucket").parquet(self.history)
+        cutoffs = self._cutoffs(spark, earliest)
+        window = F.lit(False)
+        for b, t in earliest.items():
+            first = cutoffs[b] if cutoffs[b] is not None else None
+            lower = F.lit(first) if first is not None else self.period(F.lit(t))
+            window = window | ((F.col("_bucket") == b) & (F.col("_period") >= lower))
+        changes = read_table(spark, self.changes).where(window).drop("_batch_id", "_period")
+        hist = scd.scd2_history(changes, self.keys, self.sequence_by).withColumn("_period", self.period(seq))
+        hist.repartition("_bucket", "_period").write.mode("overwrite").partitionBy("_bucket", "_period").parquet(
+            self.history)
 
 
 def stream_scd(spark: SparkSession, silver_path: str, root: str, keys=("id",),
@@ -136,7 +175,7 @@ def stream_scd(spark: SparkSession, silver_path: str, root: str, keys=("id",),
 
 
 def scd_history(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, f"{root}/history").drop("_bucket")
+    return read_table(spark, f"{root}/history").drop("_bucket", "_period")
 
 
 # ------------------------------------------------------------------ gold and counts
@@ -156,12 +195,40 @@ def stream_row_count(spark: SparkSession, silver_path: str, count_path: str, che
     run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
+class MedallionSink:
+    """``foreachBatch`` sink running bronze, silver and SCD history for one batch of landed rows.
+
+    Bronze and silver rows are stored under their batch id with dynamic partition
+    overwrite, each hop reading the previous hop's stored rows, so a replayed
+    batch replaces its own rows and nothing is counted twice.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        self.scd = Scd2Sink(f"{root}/scd")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        this = F.col("_batch_id") == batch_id
+        batch.select(*BRONZE_COLUMNS).withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .partitionBy("_batch_id").parquet(f"{self.root}/bronze")
+        bronze = read_table(spark, f"{self.root}/bronze").where(this).select(*BRONZE_COLUMNS)
+        inputs.silver(bronze).withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .partitionBy("_batch_id").parquet(f"{self.root}/silver")
+        silver = read_table(spark, f"{self.root}/silver").where(this).drop("_batch_id")
+        self.scd(silver, batch_id)
+
+
 def incremental_medallion(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    """One run: new landing files to bronze, new bronze to silver, SCD history, and gold replaced."""
-    landing_to_bronze(spark, landing, f"{root}/bronze", root)
-    stream_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoints/silver")
-    stream_scd(spark, f"{root}/silver", f"{root}/scd")
-    refresh_gold(spark, f"{root}/silver", f"{root}/gold")
+    """One run: new landing files through bronze, silver and SCD history; gold replaced.
+
+    A single file stream with one checkpoint drives all hops, so a restart resumes
+    after the last committed batch and each landed file is processed once.
+    """
+    stream = stream_files(spark, landing, f"{root}/_schemas/landing")
+    run_available(stream.writeStream.foreachBatch(MedallionSink(root)), f"{root}/_checkpoints/medallion")
+    write_table(gold.status_counts(read_table(spark, f"{root}/silver")), f"{root}/gold")
     return read_table(spark, f"{root}/gold")
 
 
