@@ -37,19 +37,19 @@ def arrow_type(dtype: T.DataType) -> pa.DataType:
     return _ARROW_SCALARS[type(dtype)]
 
 
-def decoded_schema(extensions: bool = False, with_status: bool = False) -> T.StructType:
+def decoded_schema(extensions: bool = False, with_status: bool = False, keep=None) -> T.StructType:
     fields = [
         T.StructField("ingest_time", T.StringType(), True),
         T.StructField("source", T.StringType(), True),
-        T.StructField("proto", fs.spark_type(fs.ROOT, extensions), True),
+        T.StructField("proto", fs.spark_type(fs.ROOT, extensions, keep), True),
     ]
     if with_status:
         fields.append(T.StructField("decode_status", T.StringType(), False))
     return T.StructType(fields)
 
 
-def _decoder(extensions: bool, fill_defaults: bool, on_error: str, with_status: bool):
-    schema = decoded_schema(extensions, with_status)
+def _decoder(extensions: bool, fill_defaults: bool, on_error: str, with_status: bool, keep=None):
+    schema = decoded_schema(extensions, with_status, keep)
     pa_schema = pa.schema([pa.field(f.name, arrow_type(f.dataType), f.nullable) for f in schema.fields])
 
     def run(batches):
@@ -62,7 +62,7 @@ def _decoder(extensions: bool, fill_defaults: bool, on_error: str, with_status:
             for lo in range(0, len(data), _ROWS_PER_SLICE):
                 rows_t, rows_s, rows_p, rows_st = [], [], [], []
                 for i in range(lo, min(lo + _ROWS_PER_SLICE, len(data))):
-                    status, value = parse(data[i], extensions, fill_defaults)
+                    status, value = parse(data[i], extensions, fill_defaults, keep)
                     if status != "ok":
                         if on_error == "fail":
                             raise ValueError(f"feed blob of {sources[i]} at {times[i]} is {status}")
@@ -99,19 +99,22 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def decode_feed(bronze: DataFrame, extensions: bool = False, fill_defaults: bool = False,
-                on_error: str = "drop", with_status: bool = False) -> DataFrame:
+                on_error: str = "drop", with_status: bool = False, fields=None) -> DataFrame:
     """Blob to ``(ingest_time, source, proto)``, ``proto`` being a whole ``FeedMessage``.
 
     ``on_error``: ``'drop'`` leaves out blobs that are NULL, empty, unparsable or
     lack a required field; ``'null'`` keeps them with a NULL ``proto``; ``'fail'``
     raises. ``with_status`` adds ``decode_status`` (``ok``, ``null``, ``empty``,
     ``unparsable``, ``incomplete``). ``fill_defaults`` reads declared proto2
-    defaults for unset fields of present messages.
+    defaults for unset fields of present messages. ``fields`` lists dotted paths
+    below ``FeedMessage`` (``entity.vehicle.stop_id``) to decode only those: the
+    optimizer cannot prune columns through this Python stage, so callers that
+    need a few fields say so here; the blob is still checked whole.
     """
     if on_error not in ("drop", "null", "fail"):
         raise ValueError("on_error must be 'drop', 'null' or 'fail'")
     ship_package(bronze.sparkSession)
-    run, schema = _decoder(extensions, fill_defaults, on_error, with_status)
+    run, schema = _decoder(extensions, fill_defaults, on_error, with_status, fs.keep_tree(fields))
     source = F.col("source") if "source" in bronze.columns else F.lit(None).cast("string")
     inputs = bronze.select(F.col("data"), source.alias("source"), F.col("timestamp").cast("string"))
     return spread_small_input(inputs).mapInArrow(run, schema)

@@ -199,22 +199,59 @@ _SCALAR_SPARK = {
 }
 
 
-def message_fields(message: str, extensions: bool) -> list[tuple]:
-    """Fields of a message in column order, extension fields last when requested."""
+def message_fields(message: str, extensions: bool, keep=None) -> list[tuple]:
+    """Fields of a message in column order, extension fields last when requested.
+
+    ``keep`` (see :func:`keep_tree`) limits the result to the named fields.
+    """
     fields = list(MESSAGES[message])
     if extensions:
         for owner, name, label, ftype, type_name in EXTENSIONS:
             if owner == message:
                 fields.append((name, EXTENSION_NUMBER, label, ftype, type_name, None))
+    if keep is not None:
+        names = dict(keep)
+        fields = [f for f in fields if f[0] in names]
     return fields
 
 
-def spark_type(message: str = ROOT, extensions: bool = False) -> T.StructType:
+def keep_tree(paths) -> tuple | None:
+    """Dotted field paths (``entity.vehicle.stop_id``) as a hashable tree of fields to decode.
+
+    A path that ends at a message keeps that whole message. ``None`` keeps everything.
+    """
+    if paths is None:
+        return None
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        parts = path.split(".")
+        for i, part in enumerate(parts):
+            if i == len(parts) - 1:
+                node[part] = None
+            else:
+                child = node.get(part, {})
+                if child is None:
+                    break
+                node[part] = child
+                node = child
+
+    def freeze(node):
+        return tuple(sorted((k, None if v is None else freeze(v)) for k, v in node.items()))
+
+    return freeze(tree)
+
+
+def subtree(keep, name: str):
+    return None if keep is None else dict(keep)[name]
+
+
+def spark_type(message: str = ROOT, extensions: bool = False, keep=None) -> T.StructType:
     """The Spark struct type of a decoded message (enums as their value names)."""
     out = []
-    for name, _num, label, ftype, type_name, _default in message_fields(message, extensions):
+    for name, _num, label, ftype, type_name, _default in message_fields(message, extensions, keep):
         if ftype == "message":
-            dtype = spark_type(type_name, extensions)
+            dtype = spark_type(type_name, extensions, subtree(keep, name))
         else:
             dtype = _SCALAR_SPARK[ftype]
         if label == "repeated":

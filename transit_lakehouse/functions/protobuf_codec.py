@@ -126,48 +126,50 @@ def _default_for(ftype, type_name, default):
     return _SCALAR_DEFAULTS[ftype]
 
 
-@lru_cache(maxsize=8)
-def converter(message: str = fs.ROOT, extensions: bool = False, fill_defaults: bool = False):
-    """A function turning a parsed message into a dict shaped like ``spark_type``."""
-    ext_desc = _pool_and_classes()[2]
-    plan = []
-    for fname, _num, label, ftype, type_name, default in fs.message_fields(message, extensions):
-        is_ext = _num == fs.EXTENSION_NUMBER and any(o == message and n == fname for o, n, *_ in fs.EXTENSIONS)
-        sub = converter(type_name, extensions, fill_defaults) if ftype == "message" else None
+@lru_cache(maxsize=64)
+def converter(message: str = fs.ROOT, extensions: bool = False, fill_defaults: bool = False, keep=None):
+    """A function turning a parsed message into a dict shaped like ``spark_type``.
+
+    Only the fields that are set are visited (``ListFields``); the others come
+    from a prepared template (NULL, an empty list, or the declared default).
+    ``keep`` (a :func:`feed_schema.keep_tree`) limits conversion to those fields.
+    """
+    template, dispatch = {}, {}
+    for fname, _num, label, ftype, type_name, default in fs.message_fields(message, extensions, keep):
+        sub = (converter(type_name, extensions, fill_defaults, fs.subtree(keep, fname))
+               if ftype == "message" else None)
         read = _scalar_reader(ftype, type_name)
         fill = _default_for(ftype, type_name, default) if (fill_defaults and ftype != "message") else None
-        plan.append((fname, label, ftype, sub, read, fill, ext_desc[(message, fname)] if is_ext else None))
+        template[fname] = [] if label == "repeated" else fill
+        dispatch[fname] = (label == "repeated", sub, read, fill)
 
     def convert(msg):
-        out = {}
-        for fname, label, ftype, sub, read, fill, ext in plan:
-            if label == "repeated":
-                values = msg.Extensions[ext] if ext is not None else getattr(msg, fname)
+        out = dict(template)
+        for fd, value in msg.ListFields():
+            d = dispatch.get(fd.name)
+            if d is None:
+                continue
+            repeated, sub, read, fill = d
+            if repeated:
                 if sub is not None:
-                    out[fname] = [sub(v) for v in values]
+                    out[fd.name] = [sub(v) for v in value]
                 elif read is not None:
-                    out[fname] = [x for x in (read(v) for v in values) if x is not None]
+                    out[fd.name] = [x for x in map(read, value) if x is not None]
                 else:
-                    out[fname] = list(values)
-                continue
-            present = msg.HasExtension(ext) if ext is not None else msg.HasField(fname)
-            if not present:
-                out[fname] = fill
-                continue
-            value = msg.Extensions[ext] if ext is not None else getattr(msg, fname)
-            if sub is not None:
-                out[fname] = sub(value)
+                    out[fd.name] = list(value)
+            elif sub is not None:
+                out[fd.name] = sub(value)
             elif read is not None:
                 got = read(value)
-                out[fname] = fill if got is None else got
+                out[fd.name] = fill if got is None else got
             else:
-                out[fname] = value
+                out[fd.name] = value
         return out
 
     return convert
 
 
-def parse(blob: bytes | None, extensions: bool = False, fill_defaults: bool = False):
+def parse(blob: bytes | None, extensions: bool = False, fill_defaults: bool = False, keep=None):
     """Parse one blob. Returns ``(status, value)``.
 
     status is ``'null'``, ``'empty'``, ``'unparsable'``, ``'incomplete'`` (a required field
@@ -184,4 +186,4 @@ def parse(blob: bytes | None, extensions: bool = False, fill_defaults: bool = Fa
         return "unparsable", None
     if not msg.IsInitialized():
         return "incomplete", None
-    return "ok", converter(fs.ROOT, extensions, fill_defaults)(msg)
+    return "ok", converter(fs.ROOT, extensions, fill_defaults, keep)(msg)

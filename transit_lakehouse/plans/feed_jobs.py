@@ -16,7 +16,7 @@ from transit_lakehouse.operators import feed, gold, quality, scd, versions
 from transit_lakehouse.operators.asof import asof_join
 from transit_lakehouse.operators.reports import pick_one
 from transit_lakehouse.plans import inputs
-from transit_lakehouse.session import new_work_dir
+from transit_lakehouse.session import checkpointed, new_work_dir
 from transit_lakehouse.sources.tables import append_evolving, insert_declared, read_table, write_table
 
 WATCHED_IDS = ("1", "2", "10")
@@ -39,9 +39,22 @@ def silver_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.silver_flat(silver)
 
 
+def vehicle_columns(spark: SparkSession, data_dir: str, columns: list[str], fill_defaults: bool = False,
+                    with_id: bool = False) -> DataFrame:
+    """Silver-shaped columns of the vehicle message, decoding only those fields.
+
+    One row per entity (NULLs where it has no vehicle), like silver, but the
+    decoder converts just the named fields of each blob.
+    """
+    ents = inputs.entities(inputs.feed_polls(spark, data_dir), fill_defaults=fill_defaults,
+                           fields=[f"vehicle.{c}" for c in columns] + (["id"] if with_id else []))
+    lead = ["ingest_time"] + ([F.col("entity.id").alias("id")] if with_id else [])
+    return ents.select(*lead, *[F.col(f"entity.vehicle.{c}").alias(c) for c in columns])
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports per (current_status, stop_id) straight from bronze, without storing silver."""
-    return gold.status_counts(inputs.silver(inputs.feed_polls(spark, data_dir)))
+    """Reports per (current_status, stop_id) straight from bronze, decoding only those two fields."""
+    return gold.status_counts(vehicle_columns(spark, data_dir, ["current_status", "stop_id"]))
 
 
 def gold_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +67,9 @@ def gold_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of the watched ids, compared as text."""
-    silver = inputs.silver(inputs.feed_polls(spark, data_dir))
-    return feed.filter_ids(silver, WATCHED_IDS).select("ingest_time", "id", "stop_id", "current_status",
-                                                      "congestion_level")
+    rows = vehicle_columns(spark, data_dir, ["stop_id", "current_status", "congestion_level"], with_id=True)
+    return feed.filter_ids(rows, WATCHED_IDS).select("ingest_time", "id", "stop_id", "current_status",
+                                                    "congestion_level")
 
 
 def flat_feed_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,16 +133,37 @@ def quarantine(spark: SparkSession, classified_path: str) -> DataFrame:
     return read_table(spark, classified_path).where(F.col("class") != "ok")
 
 
+TRIP_UPDATE_FIELDS = ["id", "trip_update"]
+ALERT_FIELDS = ["id", "alert"]
+EXTENSION_FIELDS = {
+    "consist": ["id", "vehicle.trip.trip_id", "vehicle.consist"],
+    "carriage_seq_predictive_occupancy": ["id", "trip_update.trip.trip_id", "trip_update.stop_time_update"],
+    "update": ["id", "update"],
+    "vehicle_attributes": ["id", "vehicle.vehicle", "vehicle.position.track_direction"],
+}
+
+
+def trip_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities decoded for their id and trip update only."""
+    return inputs.entities(inputs.feed_polls(spark, data_dir), fields=TRIP_UPDATE_FIELDS)
+
+
+def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entities decoded for their id and alert only."""
+    return inputs.entities(inputs.feed_polls(spark, data_dir), fields=ALERT_FIELDS)
+
+
 def trip_update_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.flatten_trip_updates(inputs.entities(inputs.feed_polls(spark, data_dir)))
+    return feed.flatten_trip_updates(trip_updates(spark, data_dir))
 
 
 def alert_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.flatten_alerts(inputs.entities(inputs.feed_polls(spark, data_dir)))
+    return feed.flatten_alerts(alerts(spark, data_dir))
 
 
 def _extension_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return feed.unnest_extension(inputs.entities(inputs.feed_polls(spark, data_dir), extensions=True), name)
+    ents = inputs.entities(inputs.feed_polls(spark, data_dir), extensions=True, fields=EXTENSION_FIELDS[name])
+    return feed.unnest_extension(ents, name)
 
 
 def carriage_consist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +184,7 @@ def vehicle_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_delay_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest predicted arrival delay of each trip at each stop, summarised per stop (skipped stops left out)."""
-    stus = feed.stop_time_updates(inputs.entities(inputs.feed_polls(spark, data_dir)))
+    stus = feed.stop_time_updates(trip_updates(spark, data_dir))
     cand = stus.where(
         F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
         & ~F.coalesce(F.col("schedule_relationship") == "SKIPPED", F.lit(False))
@@ -163,7 +197,7 @@ def trip_delay_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alerts per informed route, cause and effect, with first and last poll seen."""
-    ie = feed.alert_informed_entities(inputs.entities(inputs.feed_polls(spark, data_dir)))
+    ie = feed.alert_informed_entities(alerts(spark, data_dir))
     return ie.where(F.col("route_id").isNotNull()).groupBy("route_id", "cause", "effect").agg(
         F.countDistinct("id").alias("alerts"), F.min("ingest_time").alias("first_seen"),
         F.max("ingest_time").alias("last_seen"))
@@ -172,7 +206,7 @@ def alerts_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vehicle-feed poll: header time, entities, and the oldest and newest report age at poll time."""
     bronze = inputs.feed_polls(spark, data_dir).where(F.col("source").startswith("rt/vehiclepos/"))
-    decoded = decode_feed(bronze)
+    decoded = decode_feed(bronze, fields=["header.timestamp", "entity.vehicle.timestamp"])
     report_times = F.transform("proto.entity", lambda e: e["vehicle"]["timestamp"])
     per_poll = decoded.select(
         "source", "ingest_time", F.col("proto.header.timestamp").alias("header_time"),
@@ -185,12 +219,12 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per status when unset fields of present messages read their declared proto2 defaults."""
-    silver = inputs.silver(inputs.feed_polls(spark, data_dir), fill_defaults=True)
-    return silver.groupBy("current_status").agg(F.count(F.lit(1)).alias("reports"))
+    rows = vehicle_columns(spark, data_dir, ["current_status"], fill_defaults=True)
+    return rows.groupBy("current_status").agg(F.count(F.lit(1)).alias("reports"))
 
 
 def status_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.status_counts_hourly(inputs.silver(inputs.feed_polls(spark, data_dir)))
+    return gold.status_counts_hourly(vehicle_columns(spark, data_dir, ["current_status", "stop_id", "timestamp"]))
 
 
 def silver_rules() -> dict:
@@ -223,14 +257,14 @@ def silver_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd1_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = inputs.silver(inputs.feed_polls(spark, data_dir)).select("id", "ingest_time", "stop_id",
-                                                                       "current_status")
-    return scd.scd1_latest(silver, "id", "ingest_time")
+    rows = vehicle_columns(spark, data_dir, ["stop_id", "current_status"], with_id=True)
+    return scd.scd1_latest(rows, "id", "ingest_time")
 
 
 def scd2_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = inputs.silver(inputs.feed_polls(spark, data_dir)).select("id", "ingest_time")
-    hist = scd.scd2_history(silver, "id", "ingest_time", bucket=scd_bucket())
+    rows = inputs.entities(inputs.feed_polls(spark, data_dir), fields=["id"]).select(
+        "ingest_time", F.col("entity.id").alias("id"))
+    hist = scd.scd2_history(rows, "id", "ingest_time", bucket=scd_bucket())
     return scd.scd2_intervals(hist, WATCHED_IDS)
 
 
@@ -248,8 +282,9 @@ def latest_alerts(entities: DataFrame) -> DataFrame:
 
 def alert_affected_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains that reported at stops named by an alert while it was active."""
-    alerts = latest_alerts(inputs.entities(inputs.feed_polls(spark, data_dir)))
-    alert_stops = alerts.select("alert_id", "active_start", "active_end",
+    # Small (one row per alert); stored once so the three uses below share one decode.
+    latest = checkpointed(latest_alerts(alerts(spark, data_dir)))
+    alert_stops = latest.select("alert_id", "active_start", "active_end",
                                 F.explode(F.array_distinct("stops")).alias("stop_id")).where(
         F.col("stop_id").isNotNull())
     reports = inputs.vehicle_reports(spark, data_dir).where(
@@ -259,7 +294,7 @@ def alert_affected_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     per_alert = hits.groupBy("alert_id").agg(F.count(F.lit(1)).alias("reports"),
                                              F.countDistinct("id").alias("trains"))
     informed = alert_stops.groupBy("alert_id").agg(F.countDistinct("stop_id").alias("informed_stops"))
-    base = alerts.select("alert_id")
+    base = latest.select("alert_id")
     return (
         base.join(informed, "alert_id", "left").join(per_alert, "alert_id", "left")
         .select("alert_id", F.coalesce("informed_stops", F.lit(0)).cast("bigint").alias("informed_stops"),
@@ -273,7 +308,7 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     from transit_lakehouse.plans import report_jobs
 
     visits = report_jobs.visits(spark, data_dir).select("trip_id", "stop_id", "arrived")
-    preds = feed.stop_time_updates(inputs.entities(inputs.feed_polls(spark, data_dir))).where(
+    preds = feed.stop_time_updates(trip_updates(spark, data_dir)).where(
         F.col("arrival_time").isNotNull() & F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()
     ).select("trip_id", "stop_id", F.col("ingest_time").alias("predicted_at"),
              poll_epoch("ingest_time").alias("_poll"), F.col("arrival_time").alias("predicted_arrival"))

@@ -17,7 +17,8 @@ from transit_lakehouse.functions import feed_schema as fs
 from transit_lakehouse.functions.timefmt import poll_epoch, utc_hour_of_day
 from transit_lakehouse.operators import feed
 from transit_lakehouse.operators.asof import asof_join
-from transit_lakehouse.plans import inputs, report_jobs
+from transit_lakehouse.plans import feed_jobs, inputs, report_jobs
+from transit_lakehouse.session import checkpointed
 
 HOLDOUT_SHARE = 0.2
 
@@ -50,7 +51,7 @@ def arrival_delay_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     stops ahead, hour of day, and the change of the predicted delay since the
     previous poll. Label: the delay the train actually had at that stop.
     """
-    stus = feed.stop_time_updates(inputs.entities(inputs.feed_polls(spark, data_dir))).where(
+    stus = feed.stop_time_updates(feed_jobs.trip_updates(spark, data_dir)).where(
         F.col("arrival_time").isNotNull() & F.col("arrival_delay").isNotNull() & F.col("trip_id").isNotNull()
         & F.col("stop_id").isNotNull())
     preds = stus.select(
@@ -74,7 +75,7 @@ def arrival_delay_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out arrival predictions: the feed's delay, the learned delay and the delay that happened."""
-    ex = arrival_delay_examples(spark, data_dir).checkpoint(eager=True)
+    ex = checkpointed(arrival_delay_examples(spark, data_dir))
     train, test = split_by_time(ex, "poll")
     feats = ["feed_delay", "lead_s", "stops_ahead", "hour_of_day", "delay_trend"]
     out = _fit_predict(train, test, feats, "actual_delay")
@@ -91,7 +92,7 @@ def crowding_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     Features: the predicted carriage load and departure occupancy from the trip
     update, carriage position, hour of day, and how long before the prediction was made.
     """
-    ents = inputs.entities(inputs.feed_polls(spark, data_dir), extensions=True).checkpoint(eager=True)
+    ents = checkpointed(inputs.entities(inputs.feed_polls(spark, data_dir), extensions=True))
     v = F.col("entity.vehicle")
     observed = (
         ents.where(v.isNotNull() & (v["current_status"] == "STOPPED_AT") & v["stop_id"].isNotNull())
@@ -122,7 +123,7 @@ def crowding_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crowding_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out carriage occupancy forecasts per stop, hour and carriage, with what was observed."""
-    ex = crowding_examples(spark, data_dir).checkpoint(eager=True)
+    ex = checkpointed(crowding_examples(spark, data_dir))
     train, test = split_by_time(ex, "seen")
     feats = ["hour_of_day", "carriage", "predicted_load", "departure_load", "prediction_age_s"]
     out = _fit_predict(train, test, feats, "occupancy")

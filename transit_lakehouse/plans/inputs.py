@@ -22,9 +22,14 @@ def vehicle_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "vehicle_reports")
 
 
-def entities(bronze: DataFrame, extensions: bool = False, fill_defaults: bool = False) -> DataFrame:
-    """Decoded feed entities ``(ingest_time, source, entity)`` of every decodable poll."""
-    return feed.explode_entities(decode_feed(bronze, extensions=extensions, fill_defaults=fill_defaults))
+def entities(bronze: DataFrame, extensions: bool = False, fill_defaults: bool = False, fields=None) -> DataFrame:
+    """Decoded feed entities ``(ingest_time, source, entity)`` of every decodable poll.
+
+    ``fields`` are dotted paths below the entity (``vehicle.stop_id``) to decode only those.
+    """
+    paths = None if fields is None else [f"entity.{f}" for f in fields]
+    return feed.explode_entities(decode_feed(bronze, extensions=extensions, fill_defaults=fill_defaults,
+                                             fields=paths))
 
 
 def silver(bronze: DataFrame, fill_defaults: bool = False) -> DataFrame:

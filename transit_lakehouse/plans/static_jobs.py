@@ -7,6 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from transit_lakehouse.operators import graph, quality
+from transit_lakehouse.session import checkpointed
 from transit_lakehouse.sources.files import load_csv_tables
 from transit_lakehouse.sources.tables import write_table
 
@@ -74,7 +75,7 @@ def documented_publish(spark: SparkSession, tables: dict[str, DataFrame], config
         for c in t.get("table_constraints", []):
             name, col = parse_constraint(c)
             constraints.append({"table": t["table_name"], "name": name, "kind": "primary_key", "column": col})
-    audit = quality.audit_constraints(tables, constraints).checkpoint(eager=True)
+    audit = checkpointed(quality.audit_constraints(tables, constraints))
     failing = {r.table_name for r in audit.where(F.col("violations") > 0).select("table_name").distinct().collect()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for t in entries:

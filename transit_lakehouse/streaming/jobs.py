@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from transit_lakehouse.operators import gold, scd
 from transit_lakehouse.operators.reports import stop_activity_hourly
 from transit_lakehouse.plans import inputs
+from transit_lakehouse.session import checkpointed
 from transit_lakehouse.sources.files import relative_path
 from transit_lakehouse.sources.tables import read_table, write_table
 
@@ -247,7 +248,7 @@ class HourlyActivitySink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        upd = batch.withColumn("day", F.to_date("hour_start")).checkpoint(eager=True)
+        upd = checkpointed(batch.withColumn("day", F.to_date("hour_start")))
         days = [r.day for r in upd.select("day").distinct().collect()]
         if not days:
             return
@@ -257,7 +258,7 @@ class HourlyActivitySink:
             old = None
         keys = ["hour_start", "stop_id", "current_status"]
         merged = upd if old is None else old.join(upd.select(*keys), keys, "left_anti").unionByName(upd)
-        merged.checkpoint(eager=True).write.mode("overwrite").partitionBy("day").parquet(self.path)
+        checkpointed(merged).write.mode("overwrite").partitionBy("day").parquet(self.path)
 
 
 def stop_activity_hourly_stream(spark: SparkSession, source_dir: str, glob: str, out_path: str,
