@@ -39,6 +39,16 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[str], latest: b
     )
 
 
+def ordered(df: DataFrame, *keys) -> DataFrame:
+    """Global sort by ``keys`` (names or Columns, e.g. ``F.col("count").desc()``), then by the other columns.
+
+    The trailing columns break ties, so the order is the same on every run.
+    """
+    named = {k for k in keys if isinstance(k, str)}
+    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in named]
+    return df.orderBy(*keys, *rest)
+
+
 def dedup_reports(flat: DataFrame, keys: Sequence[str] = ("timestamp", "trip_id")) -> DataFrame:
     """One row per vehicle report: the earliest poll's row of each ``keys`` group (ties: least id)."""
     return pick_one(flat, list(keys), ["ingest_time", "id"])

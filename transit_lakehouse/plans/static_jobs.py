@@ -61,7 +61,7 @@ def parse_constraint(text: str) -> tuple[str, str]:
     return m.group(1), m.group(2)
 
 
-def documented_publish(spark: SparkSession, tables: dict[str, DataFrame], config_text: str,
+def publish_documented(spark: SparkSession, tables: dict[str, DataFrame], config_text: str,
                        database: str, root: str) -> DataFrame:
     """Audit configured tables against their primary keys; publish passing ones with comments.
 

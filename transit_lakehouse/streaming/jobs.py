@@ -72,9 +72,17 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 10
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
-def stream_append(df: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet table, exactly once per file, and drain it."""
-    run_available(df.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
+def stream_append(df: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+    """Append a stream to a Parquet table with a checkpoint, each input file exactly once.
+
+    With ``available_now`` the backlog is drained and the stream stops; otherwise
+    the running ``StreamingQuery`` is returned.
+    """
+    writer = df.writeStream.format("parquet").option("path", table_path).outputMode("append")
+    if available_now:
+        run_available(writer, checkpoint)
+        return None
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def landing_to_bronze(spark: SparkSession, landing: str, bronze_path: str, root: str) -> None:
@@ -281,15 +289,21 @@ def hourly_activity(spark: SparkSession, out_path: str) -> DataFrame:
 
 # ------------------------------------------------------------------ camera files
 
+def stream_binary_files(spark: SparkSession, path: str, glob: str, max_files: int = 10000) -> DataFrame:
+    """Newly landed files matching ``glob`` below ``path``, at most ``max_files`` per micro-batch.
+
+    Rows are ``path, modificationTime, length, content`` plus ``file_size`` from the file metadata.
+    """
+    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files).load(path))
+    return files.select("*", F.col("_metadata.file_size").alias("file_size"))
+
+
 def camera_files_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                         glob: str = "*.png", max_files_per_trigger: int = 10000) -> None:
     """Newly landed camera files (valid images or not) appended once each with their metadata."""
-    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files_per_trigger)
-             .load(landing))
+    files = stream_binary_files(spark, landing, glob, max_files_per_trigger)
     out = files.select(
         F.concat(F.lit("/"), relative_path(F.col("path"), landing)).alias("path"), "length",
-        F.col("modificationTime").alias("modification_time"),
-        F.col("_metadata.file_size").alias("file_size"), "content")
+        F.col("modificationTime").alias("modification_time"), "file_size", "content")
     stream_append(out, table_path, checkpoint)
-
