@@ -22,6 +22,8 @@ from transit_lakehouse.sources.files import relative_path
 from transit_lakehouse.sources.tables import read_table, write_table
 
 BRONZE_COLUMNS = ["data", "source", "timestamp"]
+# Writer option: an overwrite replaces only the partitions the written rows fall in.
+DYNAMIC = ("partitionOverwriteMode", "dynamic")
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
@@ -151,12 +153,11 @@ class Scd2Sink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         seq = F.col(self.sequence_by)
         tagged = (batch.withColumn("_bucket", self.bucket()).withColumn("_period", self.period(seq))
                   .withColumn("_batch_id", F.lit(batch_id)))
         # One file per written partition: rows are clustered on the partition columns first.
-        (tagged.repartition("_bucket", "_period").write.mode("overwrite")
+        (tagged.repartition("_bucket", "_period").write.mode("overwrite").option(*DYNAMIC)
          .partitionBy("_bucket", "_period", "_batch_id").parquet(self.changes))
         stored = read_table(spark, self.changes).where(F.col("_batch_id") == batch_id)
         earliest = {r["_bucket"]: r["_t"] for r in
@@ -171,8 +172,8 @@ class Scd2Sink:
             window = window | ((F.col("_bucket") == b) & (F.col("_period") >= lower))
         changes = read_table(spark, self.changes).where(window).drop("_batch_id", "_period")
         hist = scd.scd2_history(changes, self.keys, self.sequence_by).withColumn("_period", self.period(seq))
-        hist.repartition("_bucket", "_period").write.mode("overwrite").partitionBy("_bucket", "_period").parquet(
-            self.history)
+        (hist.repartition("_bucket", "_period").write.mode("overwrite").option(*DYNAMIC)
+         .partitionBy("_bucket", "_period").parquet(self.history))
 
 
 def stream_scd(spark: SparkSession, silver_path: str, root: str, keys=("id",),
@@ -218,13 +219,12 @@ class MedallionSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         this = F.col("_batch_id") == batch_id
-        batch.select(*BRONZE_COLUMNS).withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .partitionBy("_batch_id").parquet(f"{self.root}/bronze")
+        (batch.select(*BRONZE_COLUMNS).withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option(*DYNAMIC).partitionBy("_batch_id").parquet(f"{self.root}/bronze"))
         bronze = read_table(spark, f"{self.root}/bronze").where(this).select(*BRONZE_COLUMNS)
-        inputs.silver(bronze).withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .partitionBy("_batch_id").parquet(f"{self.root}/silver")
+        (inputs.silver(bronze).withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option(*DYNAMIC).partitionBy("_batch_id").parquet(f"{self.root}/silver"))
         silver = read_table(spark, f"{self.root}/silver").where(this).drop("_batch_id")
         self.scd(silver, batch_id)
 
@@ -255,7 +255,6 @@ class HourlyActivitySink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         upd = checkpointed(batch.withColumn("day", F.to_date("hour_start")))
         days = [r.day for r in upd.select("day").distinct().collect()]
         if not days:
@@ -266,7 +265,7 @@ class HourlyActivitySink:
             old = None
         keys = ["hour_start", "stop_id", "current_status"]
         merged = upd if old is None else old.join(upd.select(*keys), keys, "left_anti").unionByName(upd)
-        checkpointed(merged).write.mode("overwrite").partitionBy("day").parquet(self.path)
+        checkpointed(merged).write.mode("overwrite").option(*DYNAMIC).partitionBy("day").parquet(self.path)
 
 
 def stop_activity_hourly_stream(spark: SparkSession, source_dir: str, glob: str, out_path: str,
