@@ -154,10 +154,12 @@ def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_update_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trip-update entity with its ordered predicted stop times and delays."""
     return feed.flatten_trip_updates(trip_updates(spark, data_dir))
 
 
 def alert_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per alert entity: first header and description text, cause, effect, severity, period."""
     return feed.flatten_alerts(alerts(spark, data_dir))
 
 
@@ -167,18 +169,22 @@ def _extension_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def carriage_consist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per carriage of each vehicle's consist extension, with occupancy and facilities."""
     return _extension_rows(spark, data_dir, "consist")
 
 
 def predicted_carriage_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per predicted carriage load at each upcoming stop of a trip update."""
     return _extension_rows(spark, data_dir, "carriage_seq_predictive_occupancy")
 
 
 def cancelled_trips_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cancelled trip listed in the static-bundle update extension of an entity."""
     return _extension_rows(spark, data_dir, "update")
 
 
 def vehicle_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle descriptor, its agency attributes and the track direction, per vehicle position."""
     return _extension_rows(spark, data_dir, "vehicle_attributes")
 
 
@@ -224,6 +230,7 @@ def decode_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold counts per status and stop split by the UTC hour of the report time."""
     return gold.status_counts_hourly(vehicle_columns(spark, data_dir, ["current_status", "stop_id", "timestamp"]))
 
 
@@ -257,11 +264,13 @@ def silver_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd1_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest silver row of each entity id (SCD type 1)."""
     rows = vehicle_columns(spark, data_dir, ["stop_id", "current_status"], with_id=True)
     return scd.scd1_latest(rows, "id", "ingest_time")
 
 
 def scd2_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity timeline of the watched entity ids from the SCD type 2 history."""
     rows = inputs.entities(inputs.feed_polls(spark, data_dir), fields=["id"]).select(
         "ingest_time", F.col("entity.id").alias("id"))
     hist = scd.scd2_history(rows, "id", "ingest_time", bucket=scd_bucket())

@@ -17,6 +17,7 @@ STATE_COLUMNS = ["trip_id", "stop_id", "current_status"]
 
 
 def deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All flat report columns, repeats served by later polls removed."""
     return rp.dedup_reports(inputs.vehicle_reports(spark, data_dir))
 
 
@@ -54,6 +55,7 @@ def hex_centroids(spark: SparkSession, data_dir: str, resolution: int = 11) -> D
 
 
 def hex_dwell_hotspots(spark: SparkSession, data_dir: str, resolution: int = 11) -> DataFrame:
+    """Where trains stand still, by hexagonal cell and trip instead of exact coordinates."""
     reports = rp.dedup_reports(inputs.vehicle_reports(spark, data_dir).select(
         "ingest_time", "id", "timestamp", "trip_id", "latitude", "longitude"))
     return rp.hex_dwell_hotspots(reports, resolution)
@@ -67,30 +69,37 @@ def visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_visit_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station visits per trip with arrival, departure, dwell time and report count."""
     return visits(spark, data_dir)
 
 
 def headway_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between consecutive train arrivals at each stop."""
     return rp.headway_per_stop(visits(spark, data_dir))
 
 
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running time between consecutive stations of each trip, per station pair."""
     return rp.segment_run_times(visits(spark, data_dir))
 
 
 def dwell_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits whose dwell is more than three deviations above the stop's mean."""
     return rp.dwell_anomalies(visits(spark, data_dir))
 
 
 def stop_dwell_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile dwell per stop from a mergeable quantile sketch."""
     return rp.stop_dwell_percentiles(visits(spark, data_dir))
 
 
 def busiest_stops_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The stops served by the most distinct trips, ranked."""
     return rp.busiest_stops(visits(spark, data_dir), k)
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip: vehicles, route, first and last report, reports and stations stopped at."""
     return rp.trip_summary(rp.dedup_reports(inputs.vehicle_reports(spark, data_dir).select(
         "ingest_time", "id", "timestamp", "trip_id", "route_id", "stop_id", "current_status")))
 
@@ -102,6 +111,7 @@ def vehicle_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_vehicle_reports(spark: SparkSession, data_dir: str, min_polls: int = 30) -> DataFrame:
+    """Reports served unchanged in many polls, a sign of lost communication."""
     return rp.stale_reports(inputs.vehicle_reports(spark, data_dir), min_polls)
 
 
@@ -116,11 +126,13 @@ def gps_fault_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports, mean occupancy and crowded share per stop and UTC hour of day."""
     return rp.stop_occupancy_profile(rp.dedup_reports(inputs.vehicle_reports(spark, data_dir).select(
         "ingest_time", "id", "timestamp", "trip_id", "stop_id", "occupancy_status")))
 
 
 def distinct_trains_per_stop_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports and distinct trains per stop and UTC hour."""
     return rp.distinct_trains_per_stop_hour(inputs.vehicle_reports(spark, data_dir))
 
 
