@@ -28,8 +28,8 @@ def scd_bucket():
 
 
 def build_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
-    """Decode bronze and overwrite the nested silver table at ``path``; returns the stored table."""
-    write_table(inputs.silver(bronze), path)
+    """Decode bronze and overwrite the nested silver table at ``path`` (by poll day); returns the stored table."""
+    write_table(inputs.with_ingest_date(inputs.silver(bronze)), path, partition_by=["ingest_date"])
     return read_table(spark, path)
 
 

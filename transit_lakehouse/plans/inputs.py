@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from transit_lakehouse.functions.decode import decode_feed
 from transit_lakehouse.operators import feed
@@ -35,3 +35,11 @@ def entities(bronze: DataFrame, extensions: bool = False, fill_defaults: bool =
 def silver(bronze: DataFrame, fill_defaults: bool = False) -> DataFrame:
     """Nested silver rows (13 columns) of a bronze frame."""
     return feed.vehicle_positions(feed.unpack_entities(entities(bronze, fill_defaults=fill_defaults)))
+
+
+def with_ingest_date(silver: DataFrame) -> DataFrame:
+    """Add ``ingest_date`` (the poll day), the partition column of stored silver.
+
+    Partitioning by poll day lets time-bounded reads skip whole folders.
+    """
+    return silver.withColumn("ingest_date", F.substring("ingest_time", 1, 10))

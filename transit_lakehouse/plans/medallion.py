@@ -19,7 +19,8 @@ def bronze_task(spark: SparkSession, landing: str, root: str) -> None:
 
 
 def silver_task(spark: SparkSession, root: str) -> None:
-    write_table(inputs.silver(read_table(spark, f"{root}/bronze")), f"{root}/silver")
+    silver = inputs.with_ingest_date(inputs.silver(read_table(spark, f"{root}/bronze")))
+    write_table(silver, f"{root}/silver", partition_by=["ingest_date"])
 
 
 def gold_task(spark: SparkSession, root: str) -> None:
