@@ -159,3 +159,17 @@ def test_rail_filter_is_case_sensitive(spark):
     df = spark.createDataFrame([(n,) for n in names], "generalname string")
     got = [r.generalname for r in stations.filter_rail_stations(df).collect()]
     assert sorted(got) == sorted(["CENTRAL STATION", "Z SKITUBE", "é STATION "])
+
+
+def test_scd1_stream_sink_keeps_latest_and_survives_replay(spark, tmp_path):
+    from transit_lakehouse.streaming.jobs import Scd1Sink
+
+    sink = Scd1Sink(str(tmp_path / "scd1"))
+    b0 = spark.createDataFrame([("1", "t1", "a"), ("2", "t1", "b")], "id string, ingest_time string, v string")
+    b1 = spark.createDataFrame([("1", "t0", "late"), ("2", "t3", "c"), ("3", "t2", None)],
+                               "id string, ingest_time string, v string")
+    sink(b0, 0)
+    sink(b1, 1)
+    sink(b1, 1)
+    got = sorted((r.id, r.ingest_time, r.v) for r in spark.read.parquet(str(tmp_path / "scd1" / "latest")).collect())
+    assert got == [("1", "t1", "a"), ("2", "t3", "c"), ("3", "t2", None)]

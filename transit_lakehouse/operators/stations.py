@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from transit_lakehouse.functions.hexgrid import wkt_point
-from transit_lakehouse.session import checkpoint_root
+from transit_lakehouse.session import checkpoint_root, checkpointed
 
 # Name patterns of stops that are not rail stations (case-sensitive LIKE patterns).
 NOT_RAIL_PATTERNS = ("%STOP%", "%skitube%")
@@ -52,55 +52,58 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * HAVERSINE_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def nearest_station(places: DataFrame, stations: DataFrame, start_cell_deg: float = 0.01,
-                    levels: int = 16) -> DataFrame:
-    """Each place's nearest station (ties: least ``objectid``) and distance, without an all-pairs join.
+def _unit_vector(lat: Column, lon: Column) -> list[Column]:
+    phi, lam = F.radians(lat), F.radians(lon)
+    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
 
-    Stations are bucketed in square lat/lon cells; a place is joined only to the
-    stations of its own and the eight neighbouring cells. A match is final when
-    its distance is below what any station outside that block could have; the
-    rest retry with cells twice as large. The last level puts every station in one
-    cell, so every place is resolved exactly.
+
+def nearest_station(places: DataFrame, stations: DataFrame, start_cell_deg: float = 0.01) -> DataFrame:
+    """Each place's nearest station (ties: least ``objectid``) and great-circle distance, exactly.
+
+    Points become unit vectors and stations are bucketed in cubes of side ``c``
+    (chord length); a place is joined only to the stations of the 27 cubes around
+    its own. Any station outside that block differs by more than ``c`` in some
+    coordinate, so its chord distance exceeds ``c``: a best match within ``c`` is
+    final. Places without one retry with cubes twice as large, until the cubes
+    span the whole sphere. No step joins all places with all stations.
 
     ``places`` needs ``latitude`` and ``longitude``; ``stations`` needs
     ``objectid``, ``generalname``, ``point_lat`` and ``point_lon``.
     """
     checkpoint_root(places.sparkSession)
-    st = stations.select("objectid", "generalname", F.col("point_lat").alias("s_lat"),
-                         F.col("point_lon").alias("s_lon")).dropDuplicates(["objectid", "s_lat", "s_lon"])
+    sx, sy, sz = _unit_vector(F.col("point_lat"), F.col("point_lon"))
+    st = (stations.select("objectid", "generalname", F.col("point_lat").alias("s_lat"),
+                          F.col("point_lon").alias("s_lon"), sx.alias("s_x"), sy.alias("s_y"), sz.alias("s_z"))
+          .dropDuplicates(["objectid", "s_lat", "s_lon"]))
+    px, py, pz = _unit_vector(F.col("latitude"), F.col("longitude"))
     pcols = places.columns
-    pending = places.withColumn("_pid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    pending = checkpointed(places.withColumn("_pid", F.monotonically_increasing_id())
+                           .withColumn("_x", px).withColumn("_y", py).withColumn("_z", pz))
+    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
+                        for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)])
     found = None
-    cell = start_cell_deg
-    for level in range(levels + 1):
-        final = level == levels or cell >= 180
-        if final:
-            s_cells = st.withColumn("_cx", F.lit(0)).withColumn("_cy", F.lit(0))
-            p_cells = pending.withColumn("_cx", F.lit(0)).withColumn("_cy", F.lit(0))
-        else:
-            s_cells = st.withColumn("_cx", F.floor(F.col("s_lon") / cell)).withColumn(
-                "_cy", F.floor(F.col("s_lat") / cell))
-            p_cells = pending.withColumn("_off", F.explode(F.array(*[
-                F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)
-            ]))).withColumn("_cx", F.floor(F.col("longitude") / cell) + F.col("_off.dx")).withColumn(
-                "_cy", F.floor(F.col("latitude") / cell) + F.col("_off.dy")).drop("_off")
-        cand = p_cells.join(s_cells, ["_cx", "_cy"]).withColumn(
-            "distance_m", haversine_m(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon")))
-        best = cand.groupBy("_pid").agg(F.min(F.struct("distance_m", "objectid", "generalname")).alias("_b"))
-        resolved = pending.join(best, "_pid").select(*pcols, "_pid", "_b.objectid", "_b.generalname",
-                                                      "_b.distance_m")
-        if not final:
-            # Anything outside the 3x3 block is at least one cell away in latitude or longitude.
-            lat_edge = F.radians(F.least(F.lit(89.9), F.abs(F.col("latitude")) + cell))
-            safe = F.lit(HAVERSINE_RADIUS_M * math.radians(cell)) * F.cos(lat_edge)
-            resolved = resolved.where(F.col("distance_m") <= safe)
+    cell = 2 * math.sin(math.radians(start_cell_deg) / 2)
+    while True:
+        s_cells = (st.withColumn("_cx", F.floor(F.col("s_x") / cell)).withColumn("_cy", F.floor(F.col("s_y") / cell))
+                   .withColumn("_cz", F.floor(F.col("s_z") / cell)))
+        p_cells = (pending.withColumn("_o", F.explode(offsets))
+                   .withColumn("_cx", F.floor(F.col("_x") / cell) + F.col("_o.a"))
+                   .withColumn("_cy", F.floor(F.col("_y") / cell) + F.col("_o.b"))
+                   .withColumn("_cz", F.floor(F.col("_z") / cell) + F.col("_o.c")).drop("_o"))
+        chord = F.sqrt(F.pow(F.col("_x") - F.col("s_x"), 2) + F.pow(F.col("_y") - F.col("s_y"), 2)
+                       + F.pow(F.col("_z") - F.col("s_z"), 2))
+        cand = p_cells.join(s_cells, ["_cx", "_cy", "_cz"]).select(
+            "_pid", chord.alias("_chord"), "objectid", "generalname",
+            haversine_m(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon")).alias("distance_m"))
+        best = cand.groupBy("_pid").agg(
+            F.min(F.struct("distance_m", "objectid", "generalname")).alias("_b"), F.min("_chord").alias("_chord"))
+        resolved = pending.join(best, "_pid").where(F.col("_chord") <= F.lit(cell)).select(
+            *pcols, "_pid", "_b.objectid", "_b.generalname", "_b.distance_m")
         # Reliable checkpoints keep each level's plan flat and survive lost executors.
-        resolved = resolved.checkpoint(eager=True)
+        resolved = checkpointed(resolved)
         found = resolved if found is None else found.unionByName(resolved)
-        if final:
-            break
-        pending = pending.join(resolved.select("_pid"), "_pid", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
+        pending = checkpointed(pending.join(resolved.select("_pid"), "_pid", "left_anti"))
+        if cell >= 2 or pending.isEmpty():
             break
         cell *= 2
     return found.drop("_pid")

@@ -126,10 +126,12 @@ def read_csv_table(spark: SparkSession, file_path: str, schema: T.StructType | N
 
 
 def load_csv_tables(spark: SparkSession, path: str, root: str | None = None,
-                    schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+                    schemas: dict[str, T.StructType] | None = None,
+                    database: str | None = None) -> dict[str, DataFrame]:
     """One table per headed CSV file in ``path``, named before the first dot of the file name.
 
-    With ``root`` each table is written (replaced) at ``root/<name>`` and read back.
+    With ``root`` each table is written (replaced) at ``root/<name>`` and read back;
+    with ``database`` as well it is registered as ``database.<name>`` in the catalog.
     """
     schemas = schemas or {}
     out = {}
@@ -139,6 +141,10 @@ def load_csv_tables(spark: SparkSession, path: str, root: str | None = None,
         if root:
             df.write.mode("overwrite").parquet(f"{root}/{name}")
             df = spark.read.parquet(f"{root}/{name}")
+            if database:
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+                spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+                spark.catalog.createTable(f"{database}.{name}", path=f"{root}/{name}", source="parquet")
         out[name] = df
     return out
 

@@ -176,10 +176,40 @@ class Scd2Sink:
          .partitionBy("_bucket", "_period").parquet(self.history))
 
 
+class Scd1Sink:
+    """``foreachBatch`` sink keeping the latest row per key (SCD type 1), stored by key bucket.
+
+    The batch's rows and the stored rows of the buckets it touches are merged, the
+    latest per key kept, and only those bucket partitions are overwritten; a
+    replayed batch leaves the same rows.
+    """
+
+    def __init__(self, root: str, keys=("id",), sequence_by: str = "ingest_time", buckets: int = SCD_BUCKETS):
+        self.latest = f"{root}/latest"
+        self.keys = list(keys)
+        self.sequence_by = sequence_by
+        self.buckets = buckets
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tagged = batch.withColumn("_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        touched = [r["_bucket"] for r in tagged.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        try:
+            merged = tagged.unionByName(read_table(spark, self.latest).where(F.col("_bucket").isin(touched)),
+                                        allowMissingColumns=True)
+        except AnalysisException:
+            merged = tagged
+        latest = checkpointed(scd.scd1_latest(merged, self.keys, self.sequence_by))
+        (latest.repartition("_bucket").write.mode("overwrite").option(*DYNAMIC).partitionBy("_bucket")
+         .parquet(self.latest))
+
+
 def stream_scd(spark: SparkSession, silver_path: str, root: str, keys=("id",),
-               sequence_by: str = "ingest_time") -> None:
-    """Maintain SCD type 2 history of a silver table read as a stream."""
-    sink = Scd2Sink(root, keys, sequence_by)
+               sequence_by: str = "ingest_time", scd_type: int = 2) -> None:
+    """Keep an SCD table current from a silver table read as a stream (type 2 history or type 1 latest)."""
+    sink = Scd2Sink(root, keys, sequence_by) if scd_type == 2 else Scd1Sink(root, keys, sequence_by)
     silver = stream_table(spark, silver_path)
     run_available(silver.writeStream.foreachBatch(sink), f"{root}/_checkpoint")
 
