@@ -77,7 +77,7 @@ def publish_documented(spark: SparkSession, tables: dict[str, DataFrame], config
             constraints.append({"table": t["table_name"], "name": name, "kind": "primary_key", "column": col})
     audit = checkpointed(quality.audit_constraints(tables, constraints))
     failing = {r.table_name for r in audit.where(F.col("violations") > 0).select("table_name").distinct().collect()}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_database'")
     for t in entries:
         name = t["table_name"]
         if name in failing:

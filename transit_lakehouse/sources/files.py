@@ -142,7 +142,7 @@ def load_csv_tables(spark: SparkSession, path: str, root: str | None = None,
             df.write.mode("overwrite").parquet(f"{root}/{name}")
             df = spark.read.parquet(f"{root}/{name}")
             if database:
-                spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_database'")
                 spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
                 spark.catalog.createTable(f"{database}.{name}", path=f"{root}/{name}", source="parquet")
         out[name] = df
