@@ -130,40 +130,41 @@ def _default_for(ftype, type_name, default):
 def converter(message: str = fs.ROOT, extensions: bool = False, fill_defaults: bool = False, keep=None):
     """A function turning a parsed message into a dict shaped like ``spark_type``.
 
-    Only the fields that are set are visited (``ListFields``); the others come
-    from a prepared template (NULL, an empty list, or the declared default).
-    ``keep`` (a :func:`feed_schema.keep_tree`) limits conversion to those fields.
+    ``keep`` (a :func:`feed_schema.keep_tree`) limits conversion to those fields;
+    the others are never touched, which is where decoding spends its time.
     """
-    template, dispatch = {}, {}
-    for fname, _num, label, ftype, type_name, default in fs.message_fields(message, extensions, keep):
+    ext_desc = _pool_and_classes()[2]
+    plan = []
+    for fname, num, label, ftype, type_name, default in fs.message_fields(message, extensions, keep):
+        ext = ext_desc.get((message, fname)) if num == fs.EXTENSION_NUMBER else None
         sub = (converter(type_name, extensions, fill_defaults, fs.subtree(keep, fname))
                if ftype == "message" else None)
         read = _scalar_reader(ftype, type_name)
         fill = _default_for(ftype, type_name, default) if (fill_defaults and ftype != "message") else None
-        template[fname] = [] if label == "repeated" else fill
-        dispatch[fname] = (label == "repeated", sub, read, fill)
+        plan.append((fname, label == "repeated", sub, read, fill, ext))
 
     def convert(msg):
-        out = dict(template)
-        for fd, value in msg.ListFields():
-            d = dispatch.get(fd.name)
-            if d is None:
-                continue
-            repeated, sub, read, fill = d
+        out = {}
+        for fname, repeated, sub, read, fill, ext in plan:
             if repeated:
+                values = msg.Extensions[ext] if ext is not None else getattr(msg, fname)
                 if sub is not None:
-                    out[fd.name] = [sub(v) for v in value]
+                    out[fname] = [sub(v) for v in values]
                 elif read is not None:
-                    out[fd.name] = [x for x in map(read, value) if x is not None]
+                    out[fname] = [x for x in map(read, values) if x is not None]
                 else:
-                    out[fd.name] = list(value)
-            elif sub is not None:
-                out[fd.name] = sub(value)
-            elif read is not None:
-                got = read(value)
-                out[fd.name] = fill if got is None else got
+                    out[fname] = list(values)
+            elif not (msg.HasExtension(ext) if ext is not None else msg.HasField(fname)):
+                out[fname] = fill
             else:
-                out[fd.name] = value
+                value = msg.Extensions[ext] if ext is not None else getattr(msg, fname)
+                if sub is not None:
+                    out[fname] = sub(value)
+                elif read is not None:
+                    got = read(value)
+                    out[fname] = fill if got is None else got
+                else:
+                    out[fname] = value
         return out
 
     return convert
