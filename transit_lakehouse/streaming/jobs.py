@@ -236,11 +236,12 @@ def stream_row_count(spark: SparkSession, silver_path: str, count_path: str, che
 
 
 class MedallionSink:
-    """``foreachBatch`` sink running bronze, silver and SCD history for one batch of landed rows.
+    """``foreachBatch`` sink running bronze, silver, SCD history and gold counts for one batch of landed rows.
 
-    Bronze and silver rows are stored under their batch id with dynamic partition
-    overwrite, each hop reading the previous hop's stored rows, so a replayed
-    batch replaces its own rows and nothing is counted twice.
+    Bronze and silver rows, and the batch's partial gold counts, are stored under
+    their batch id with dynamic partition overwrite, each hop reading the
+    previous hop's stored rows, so a replayed batch replaces its own rows and
+    nothing is counted twice.
     """
 
     def __init__(self, root: str):
@@ -250,12 +251,15 @@ class MedallionSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         this = F.col("_batch_id") == batch_id
-        (batch.select(*BRONZE_COLUMNS).withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option(*DYNAMIC).partitionBy("_batch_id").parquet(f"{self.root}/bronze"))
-        bronze = read_table(spark, f"{self.root}/bronze").where(this).select(*BRONZE_COLUMNS)
-        (inputs.silver(bronze).withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option(*DYNAMIC).partitionBy("_batch_id").parquet(f"{self.root}/silver"))
-        silver = read_table(spark, f"{self.root}/silver").where(this).drop("_batch_id")
+
+        def store(df: DataFrame, name: str) -> DataFrame:
+            (df.withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite").option(*DYNAMIC)
+             .partitionBy("_batch_id").parquet(f"{self.root}/{name}"))
+            return read_table(spark, f"{self.root}/{name}").where(this).drop("_batch_id")
+
+        bronze = store(batch.select(*BRONZE_COLUMNS), "bronze")
+        silver = store(inputs.silver(bronze), "silver")
+        store(gold.status_counts(silver), "gold_parts")
         self.scd(silver, batch_id)
 
 
@@ -263,11 +267,15 @@ def incremental_medallion(spark: SparkSession, landing: str, root: str) -> DataF
     """One run: new landing files through bronze, silver and SCD history; gold replaced.
 
     A single file stream with one checkpoint drives all hops, so a restart resumes
-    after the last committed batch and each landed file is processed once.
+    after the last committed batch and each landed file is processed once. Gold
+    is the sum of the per-batch partial counts, so refreshing it reads one small
+    row per group and batch instead of all silver.
     """
     stream = stream_files(spark, landing, f"{root}/_schemas/landing")
     run_available(stream.writeStream.foreachBatch(MedallionSink(root)), f"{root}/_checkpoints/medallion")
-    write_table(gold.status_counts(read_table(spark, f"{root}/silver")), f"{root}/gold")
+    parts = read_table(spark, f"{root}/gold_parts")
+    totals = parts.groupBy("current_status", "stop_id").agg(F.sum("total").alias("total"))
+    write_table(totals, f"{root}/gold")
     return read_table(spark, f"{root}/gold")
 
 
