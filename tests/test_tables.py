@@ -62,3 +62,30 @@ def test_csv_tables_keep_text_and_strip_marks(spark, tmp_path):
     lv = got["levels"]
     assert lv.columns == ["level_id", "level_index", "level_name"]
     assert sorted(tuple(r) for r in lv.collect()) == [("007", "-1.0", "Lower, east"), ("008", None, "Top")]
+
+
+def test_publish_documented_writes_passing_tables_with_comments(spark, tmp_path):
+    import json
+
+    from transit_lakehouse.plans.static_jobs import publish_documented
+
+    config = json.dumps({"catalogs": [{"catalog_name": "spark_catalog", "schemas": [{
+        "schema_name": "doc_test", "tables": [
+            {"table_name": "levels", "table_comment": "Levels of the \"main\" hall's floors",
+             "column_comments": {"level_id": "Id, e.g. 'L1'"},
+             "table_constraints": ["CONSTRAINT levels_pk PRIMARY KEY(level_id)"]},
+            {"table_name": "pathways", "table_comment": "Walkways",
+             "table_constraints": ["CONSTRAINT pathway_pk PRIMARY KEY(pathway_id)"]},
+        ]}]}]})
+    tables_ = {
+        "levels": spark.createDataFrame([("L1", "0"), ("L2", "1")], "level_id string, level_index string"),
+        # A repeated key and a NULL key: three violating rows.
+        "pathways": spark.createDataFrame([("P1",), ("P1",), (None,), ("P2",)], "pathway_id string"),
+    }
+    got = {r.constraint_name: (r.violations, r.published) for r in
+           publish_documented(spark, tables_, config, "doc_test", str(tmp_path / "pub")).collect()}
+    assert got == {"levels_pk": (0, True), "pathway_pk": (3, False)}
+    assert spark.catalog.tableExists("doc_test.levels") and not spark.catalog.tableExists("doc_test.pathways")
+    assert spark.catalog.getTable("doc_test.levels").description == "Levels of the \"main\" hall's floors"
+    cols = {c.name: c.description for c in spark.catalog.listColumns("doc_test.levels")}
+    assert cols["level_id"] == "Id, e.g. 'L1'"
