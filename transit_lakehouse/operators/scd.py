@@ -20,24 +20,30 @@ def _as_list(keys) -> list[str]:
 
 
 def next_in_sequence(df: DataFrame, keys: Sequence[str], sequence_by: str, name: str,
-                     bucket: Column | None = None) -> DataFrame:
+                     bucket: Column | None = None, distinct: bool = False) -> DataFrame:
     """Add ``name``: the next greater ``sequence_by`` of the same key (NULL for the last).
 
     With ``bucket`` (an expression of the sequence, e.g. its day) the window runs
     per ``(key, bucket)`` so one long-lived key is spread over many tasks; the last
     row of each bucket takes the first value of the key's next bucket, found with
-    a window over the one-row-per-bucket summary.
+    a window over the one-row-per-bucket summary. With ``distinct`` only one row
+    of each ``(key, sequence)`` is kept, inside the same window partitioning, so
+    the wide rows are shuffled once.
     """
-    if bucket is None:
-        w = Window.partitionBy(*keys).orderBy(sequence_by)
-        return df.withColumn(name, F.lead(sequence_by).over(w))
-    b = df.withColumn("_bucket", bucket)
+    b = df.withColumn("_bucket", bucket if bucket is not None else F.lit(0))
+    narrow = b.select(*keys, "_bucket", sequence_by)
     w = Window.partitionBy(*keys, "_bucket").orderBy(sequence_by)
+    if distinct:
+        b = b.withColumn("_prev", F.lag(sequence_by).over(w))
+        b = b.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(sequence_by))).drop("_prev")
     inner = b.withColumn(name, F.lead(sequence_by).over(w))
-    firsts = b.groupBy(*keys, "_bucket").agg(F.min(sequence_by).alias("_first"))
+    if bucket is None:
+        return inner.drop("_bucket")
+    # Bucket firsts need only the key columns (repeats do not change a minimum).
+    firsts = narrow.groupBy(*keys, "_bucket").agg(F.min(sequence_by).alias("_first"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     following = firsts.select(*keys, "_bucket", F.lead("_first").over(wb).alias("_next_bucket_first"))
-    joined = inner.join(following, [*keys, "_bucket"], "left") if keys else inner
+    joined = inner.join(following, [*keys, "_bucket"], "left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.col("_next_bucket_first"))).drop(
         "_bucket", "_next_bucket_first")
 
@@ -52,14 +58,16 @@ def scd2_history(changes: DataFrame, keys="id", sequence_by: str = "ingest_time"
     tracked columns changes (NULL equals NULL).
     """
     keys = _as_list(keys)
+    if not track:
+        hist = next_in_sequence(changes, keys, sequence_by, "end_at", bucket, distinct=True)
+        return hist.withColumn("start_at", F.col(sequence_by)).select(*changes.columns, "start_at", "end_at")
     one = changes.dropDuplicates([*keys, sequence_by])
-    if track:
-        w = Window.partitionBy(*keys).orderBy(sequence_by)
-        same = F.lit(True)
-        for c in track:
-            same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-        opened = one.withColumn("_open", F.coalesce(~same, F.lit(True)) | F.lag(sequence_by).over(w).isNull())
-        one = opened.where("_open").drop("_open")
+    w = Window.partitionBy(*keys).orderBy(sequence_by)
+    same = F.lit(True)
+    for c in track:
+        same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
+    opened = one.withColumn("_open", F.coalesce(~same, F.lit(True)) | F.lag(sequence_by).over(w).isNull())
+    one = opened.where("_open").drop("_open")
     hist = next_in_sequence(one, keys, sequence_by, "end_at", bucket)
     return hist.withColumn("start_at", F.col(sequence_by)).select(*one.columns, "start_at", "end_at")
 
