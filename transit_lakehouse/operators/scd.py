@@ -30,22 +30,22 @@ def next_in_sequence(df: DataFrame, keys: Sequence[str], sequence_by: str, name:
     of each ``(key, sequence)`` is kept, inside the same window partitioning, so
     the wide rows are shuffled once.
     """
-    b = df.withColumn("_bucket", bucket if bucket is not None else F.lit(0))
-    narrow = b.select(*keys, "_bucket", sequence_by)
-    w = Window.partitionBy(*keys, "_bucket").orderBy(sequence_by)
+    b = df.withColumn("_seq_bucket", bucket if bucket is not None else F.lit(0))
+    narrow = b.select(*keys, "_seq_bucket", sequence_by)
+    w = Window.partitionBy(*keys, "_seq_bucket").orderBy(sequence_by)
     if distinct:
-        b = b.withColumn("_prev", F.lag(sequence_by).over(w))
-        b = b.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(sequence_by))).drop("_prev")
+        b = b.withColumn("_seq_prev", F.lag(sequence_by).over(w))
+        b = b.where(F.col("_seq_prev").isNull() | (F.col("_seq_prev") != F.col(sequence_by))).drop("_seq_prev")
     inner = b.withColumn(name, F.lead(sequence_by).over(w))
     if bucket is None:
-        return inner.drop("_bucket")
+        return inner.drop("_seq_bucket")
     # Bucket firsts need only the key columns (repeats do not change a minimum).
-    firsts = narrow.groupBy(*keys, "_bucket").agg(F.min(sequence_by).alias("_first"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket")
-    following = firsts.select(*keys, "_bucket", F.lead("_first").over(wb).alias("_next_bucket_first"))
-    joined = inner.join(following, [*keys, "_bucket"], "left")
-    return joined.withColumn(name, F.coalesce(F.col(name), F.col("_next_bucket_first"))).drop(
-        "_bucket", "_next_bucket_first")
+    firsts = narrow.groupBy(*keys, "_seq_bucket").agg(F.min(sequence_by).alias("_seq_first"))
+    wb = Window.partitionBy(*keys).orderBy("_seq_bucket")
+    following = firsts.select(*keys, "_seq_bucket", F.lead("_seq_first").over(wb).alias("_seq_next_first"))
+    joined = inner.join(following, [*keys, "_seq_bucket"], "left")
+    return joined.withColumn(name, F.coalesce(F.col(name), F.col("_seq_next_first"))).drop(
+        "_seq_bucket", "_seq_next_first")
 
 
 def scd2_history(changes: DataFrame, keys="id", sequence_by: str = "ingest_time",
