@@ -48,27 +48,37 @@ def arrival_delay_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One example per arrival prediction with a later observed visit of that trip at that stop.
 
     Features: the feed's predicted delay, seconds until the predicted arrival,
-    stops ahead, hour of day, and the change of the predicted delay since the
-    previous poll. Label: the delay the train actually had at that stop.
+    stops ahead, hour of day, the change of the predicted delay since the
+    previous poll, and the delay the same trip actually had at its latest station
+    visit before the poll (from its reported positions; -1 fill when none).
+    Label: the delay the train actually had at that stop.
     """
     stus = feed.stop_time_updates(feed_jobs.trip_updates(spark, data_dir)).where(
         F.col("arrival_time").isNotNull() & F.col("arrival_delay").isNotNull() & F.col("trip_id").isNotNull()
         & F.col("stop_id").isNotNull())
-    preds = stus.select(
+    preds = checkpointed(stus.select(
         "trip_id", "stop_id", F.col("ingest_time").alias("predicted_at"), poll_epoch("ingest_time").alias("poll"),
         "arrival_time", F.col("arrival_delay").cast("double").alias("feed_delay"),
         F.col("pos").cast("double").alias("stops_ahead"),
-    ).dropDuplicates(["trip_id", "stop_id", "predicted_at"])
-    visits = report_jobs.visits(spark, data_dir).select("trip_id", "stop_id", "arrived")
+    ).dropDuplicates(["trip_id", "stop_id", "predicted_at"]))
+    visits = checkpointed(report_jobs.visits(spark, data_dir).select("trip_id", "stop_id", "arrived"))
+    # Delay each visit actually had: arrival against the schedule implied by the last prediction before it.
+    visit_delay = asof_join(visits, preds, ["trip_id", "stop_id"], "arrived", "poll",
+                            ["arrival_time", "feed_delay"]).where(F.col("arrival_time").isNotNull()).select(
+        "trip_id", F.col("arrived").alias("visit_at"),
+        (F.col("arrived") - (F.col("arrival_time") - F.col("feed_delay"))).cast("double").alias("recent_delay"))
     # The next visit at or after the poll: an as-of join on negated time.
     ahead = asof_join(preds.withColumn("_t", -F.col("poll")),
                       visits.withColumn("_t", -F.col("arrived")), ["trip_id", "stop_id"], "_t", "_t", ["arrived"])
+    ahead = asof_join(ahead.where(F.col("arrived").isNotNull()), visit_delay, ["trip_id"], "poll", "visit_at",
+                      ["recent_delay"])
     w = Window.partitionBy("trip_id", "stop_id").orderBy("poll")
-    return ahead.where(F.col("arrived").isNotNull()).select(
+    return ahead.select(
         "trip_id", "stop_id", "predicted_at", "poll", "feed_delay", "stops_ahead",
         (F.col("arrival_time") - F.col("poll")).cast("double").alias("lead_s"),
         utc_hour_of_day("poll").cast("double").alias("hour_of_day"),
         F.coalesce(F.col("feed_delay") - F.lag("feed_delay").over(w), F.lit(0.0)).alias("delay_trend"),
+        "recent_delay",
         (F.col("arrived") - (F.col("arrival_time") - F.col("feed_delay"))).cast("double").alias("actual_delay"),
     )
 
@@ -77,7 +87,7 @@ def arrival_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out arrival predictions: the feed's delay, the learned delay and the delay that happened."""
     ex = checkpointed(arrival_delay_examples(spark, data_dir))
     train, test = split_by_time(ex, "poll")
-    feats = ["feed_delay", "lead_s", "stops_ahead", "hour_of_day", "delay_trend"]
+    feats = ["feed_delay", "lead_s", "stops_ahead", "hour_of_day", "delay_trend", "recent_delay"]
     out = _fit_predict(train, test, feats, "actual_delay")
     return out.select("trip_id", "stop_id", "predicted_at", "feed_delay", "actual_delay",
                       F.col("prediction").alias("forecast_delay"),
