@@ -25,7 +25,9 @@ def jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "data_dir"] and runnable:
                 out[name] = fn
     return out
 
