@@ -42,6 +42,9 @@ def table_as_of(changes: DataFrame, version: int) -> DataFrame:
     upto = changes.where(F.col("_version") <= version)
     added = upto.where(F.col("_change_type").isin(*_ADDS)).select(*cols)
     removed = upto.where(F.col("_change_type").isin(*_REMOVES)).select(*cols)
+    # Versions made of inserts only need no multiset difference (a one-row probe decides).
+    if upto.where(F.col("_change_type").isin(*_REMOVES)).select("_version").limit(1).count() == 0:
+        return added
     return added.exceptAll(removed)
 
 
