@@ -97,12 +97,12 @@ def nearest_station(places: DataFrame, stations: DataFrame, start_cell_deg: floa
             haversine_m(F.col("latitude"), F.col("longitude"), F.col("s_lat"), F.col("s_lon")).alias("distance_m"))
         best = cand.groupBy("_pid").agg(
             F.min(F.struct("distance_m", "objectid", "generalname")).alias("_b"), F.min("_chord").alias("_chord"))
-        resolved = pending.join(best, "_pid").where(F.col("_chord") <= F.lit(cell)).select(
-            *pcols, "_pid", "_b.objectid", "_b.generalname", "_b.distance_m")
-        # Reliable checkpoints keep each level's plan flat and survive lost executors.
-        resolved = checkpointed(resolved)
+        # One reliable checkpoint per level keeps the plan flat and survives lost executors.
+        scored = checkpointed(pending.join(best, "_pid", "left"))
+        done = F.coalesce(F.col("_chord") <= F.lit(cell), F.lit(False))
+        resolved = scored.where(done).select(*pcols, "_pid", "_b.objectid", "_b.generalname", "_b.distance_m")
         found = resolved if found is None else found.unionByName(resolved)
-        pending = checkpointed(pending.join(resolved.select("_pid"), "_pid", "left_anti"))
+        pending = scored.where(~done).drop("_b", "_chord")
         if cell >= 2 or pending.isEmpty():
             break
         cell *= 2
