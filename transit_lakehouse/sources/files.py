@@ -38,15 +38,53 @@ def with_file_metadata(df: DataFrame) -> DataFrame:
     )
 
 
+def _same_spelling(c: Column) -> Column:
+    # File listings spell local paths file:///..., scan rows spell them file:/...; compare one spelling.
+    return F.regexp_replace(c, "^file:/+", "file:/")
+
+
+def empty_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Zero-length files of a ``binaryFile`` scan, which yield no row of their own.
+
+    A file source makes no input split for an empty file. Such files are found in
+    the scan's own file listing (already held by Spark on the driver) with a
+    left-anti join on the paths that did produce rows; only these anomalous files
+    are then stat-ed through the Hadoop file system for their modification time.
+    Rows are ``path, modificationTime, length (0), content (empty)``.
+    """
+    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string")
+    seen = files.select(_same_spelling(F.col("path")).alias("_key"))
+    missing = listed.join(seen, _same_spelling(listed["path"]) == seen["_key"], "left_anti")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stats = []
+    for row in missing.collect():
+        hp = jvm.org.apache.hadoop.fs.Path(row.path)
+        stats.append((row.path, hp.getFileSystem(conf).getFileStatus(hp).getModificationTime() // 1000))
+    return spark.createDataFrame(stats, "path string, _mtime long").select(
+        "path", F.timestamp_seconds("_mtime").alias("modificationTime"), F.lit(0).cast("bigint").alias("length"),
+        F.unhex(F.lit("")).alias("content"))
+
+
+def landed_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Every file below ``path`` as ``path, modificationTime, length, content``, empty files included."""
+    r = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    files = r.load(path)
+    return files.select("path", "modificationTime", "length", "content").unionByName(empty_files(spark, files))
+
+
 def ingest_raw_feed(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
     """One bronze row per landed feed response file: ``data``, ``source``, ``timestamp``.
 
     ``source`` defaults to the file's folder below ``path`` (e.g.
     ``rt/vehiclepos/<network>``). The poll time comes from the file name
     (``yyyyMMddTHHmmss``), else from the file's modification time; either way it
-    is written as a UTC ``yyyy-MM-ddTHH:mm:ss`` string. Bytes are kept unchanged.
+    is written as a UTC ``yyyy-MM-ddTHH:mm:ss`` string. Bytes are kept unchanged,
+    and an empty file gives a row with empty ``data``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = landed_files(spark, path)
     rel = relative_path(F.col("path"), path)
     folder = F.regexp_extract(rel, r"^(.*)/[^/]+$", 1)
     src = F.lit(source) if source is not None else F.when(folder != "", folder)

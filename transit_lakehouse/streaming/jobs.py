@@ -18,7 +18,7 @@ from transit_lakehouse.operators import gold, scd
 from transit_lakehouse.operators.reports import stop_activity_hourly
 from transit_lakehouse.plans import inputs
 from transit_lakehouse.session import checkpointed
-from transit_lakehouse.sources.files import relative_path
+from transit_lakehouse.sources.files import empty_files, relative_path
 from transit_lakehouse.sources.tables import read_table, write_table
 
 BRONZE_COLUMNS = ["data", "source", "timestamp"]
@@ -338,9 +338,31 @@ def stream_binary_files(spark: SparkSession, path: str, glob: str, max_files: in
 
 def camera_files_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                         glob: str = "*.png", max_files_per_trigger: int = 10000) -> None:
-    """Newly landed camera files (valid images or not) appended once each with their metadata."""
+    """Newly landed camera files (valid images or not) stored once each with their metadata.
+
+    Micro-batches are stored under their batch id with dynamic partition
+    overwrite, so a replay replaces itself. No file stream sees zero-length
+    files, so after the stream drains they are taken from the folder's listing
+    and stored in their own partition, which each run replaces.
+    """
+    def shape(df: DataFrame) -> DataFrame:
+        return df.select(
+            F.concat(F.lit("/"), relative_path(F.col("path"), landing)).alias("path"), "length",
+            F.col("modificationTime").alias("modification_time"), F.col("length").alias("file_size"), "content")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (shape(batch).withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite").option(*DYNAMIC)
+         .partitionBy("_batch_id").parquet(table_path))
+
     files = stream_binary_files(spark, landing, glob, max_files_per_trigger)
-    out = files.select(
-        F.concat(F.lit("/"), relative_path(F.col("path"), landing)).alias("path"), "length",
-        F.col("modificationTime").alias("modification_time"), "file_size", "content")
-    stream_append(out, table_path, checkpoint)
+    run_available(files.writeStream.foreachBatch(store), checkpoint)
+    scan = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+            .load(landing))
+    empties = empty_files(spark, scan)
+    (shape(empties).withColumn("_batch_id", F.lit(-1)).write.mode("overwrite").option(*DYNAMIC)
+     .partitionBy("_batch_id").parquet(table_path))
+
+
+def camera_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored camera file table without its batch partition column."""
+    return read_table(spark, table_path).drop("_batch_id")
