@@ -54,6 +54,7 @@ def test_hand_written_bytes_with_unknown_enum_and_unknown_field():
 
 
 def test_defects_are_classified():
+    # The byte strings below are made up for the test: cut short, or missing required fields.
     assert parse(None)[0] == "null"
     assert parse(b"")[0] == "empty"
     assert parse(b"\x0a\x05\x0a")[0] == "unparsable"
