@@ -66,16 +66,22 @@ def empty_files(spark: SparkSession, files: DataFrame) -> DataFrame:
         F.unhex(F.lit("")).alias("content"))
 
 
-def landed_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Every file below ``path`` as ``path, modificationTime, length, content``, empty files included."""
+def landed_files(spark: SparkSession, path: str, glob: str | None = None, include_empty: bool = True) -> DataFrame:
+    """Every file below ``path`` as ``path, modificationTime, length, content``, empty files included.
+
+    Finding empty files takes the scan's path listing into Python; for folders of
+    many millions of files pass ``include_empty=False`` (or ingest incrementally
+    with a file stream) when zero-length files need not become rows.
+    """
     r = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         r = r.option("pathGlobFilter", glob)
-    files = r.load(path)
-    return files.select("path", "modificationTime", "length", "content").unionByName(empty_files(spark, files))
+    files = r.load(path).select("path", "modificationTime", "length", "content")
+    return files.unionByName(empty_files(spark, files)) if include_empty else files
 
 
-def ingest_raw_feed(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
+def ingest_raw_feed(spark: SparkSession, path: str, source: str | None = None,
+                    include_empty: bool = True) -> DataFrame:
     """One bronze row per landed feed response file: ``data``, ``source``, ``timestamp``.
 
     ``source`` defaults to the file's folder below ``path`` (e.g.
@@ -84,7 +90,7 @@ def ingest_raw_feed(spark: SparkSession, path: str, source: str | None = None) -
     is written as a UTC ``yyyy-MM-ddTHH:mm:ss`` string. Bytes are kept unchanged,
     and an empty file gives a row with empty ``data``.
     """
-    files = landed_files(spark, path)
+    files = landed_files(spark, path, include_empty=include_empty)
     rel = relative_path(F.col("path"), path)
     folder = F.regexp_extract(rel, r"^(.*)/[^/]+$", 1)
     src = F.lit(source) if source is not None else F.when(folder != "", folder)
