@@ -164,3 +164,57 @@ def test_carriage_consist_counts(spark):
     want = sum(len((e.get("vehicle") or {}).get("[transit_realtime.consist]", []))
                for _, e in brute.entities(d))
     assert feed_jobs.carriage_consist(spark, d).count() == want
+
+
+def test_predicted_carriage_load_and_vehicle_attributes(spark):
+    d = _dir("sf0.01")
+    loads, attrs = [], []
+    for row, e in brute.entities(d):
+        tu = e.get("trip_update")
+        for s in (tu or {}).get("stop_time_update", []):
+            for c in s.get("[transit_realtime.carriage_seq_predictive_occupancy]", []):
+                loads.append((row["timestamp"], e["id"], tu.get("trip", {}).get("trip_id"),
+                              brute.as_int(s.get("stop_sequence")), s.get("stop_id"), c["position_in_consist"],
+                              c.get("name"), c.get("occupancy_status"), s.get("departure_occupancy_status")))
+        v = e.get("vehicle")
+        if v is not None:
+            vd = v.get("vehicle") or {}
+            ext = vd.get("[transit_realtime.tfnsw_vehicle_descriptor]") or {}
+            attrs.append((row["timestamp"], e["id"], vd.get("id"), vd.get("label"), ext.get("air_conditioned"),
+                          ext.get("wheelchair_accessible"), ext.get("vehicle_model"), ext.get("performing_prior_trip"),
+                          ext.get("special_vehicle_attributes"),
+                          (v.get("position") or {}).get("[transit_realtime.track_direction]")))
+    assert rows_of(feed_jobs.predicted_carriage_load(spark, d)) == _sorted(loads)
+    assert rows_of(feed_jobs.vehicle_attributes(spark, d)) == _sorted(attrs)
+
+
+def test_flat_feed_takes_the_vehicle_trip_whole(spark):
+    d = _dir("odd")
+    want = []
+    for row, e in brute.entities(d):
+        v = e.get("vehicle") or {}
+        trip = v.get("trip") if "trip" in v else (e.get("trip_update") or {}).get("trip", {})
+        trip = trip or {}
+        pos = v.get("position") or {}
+        want.append((row["timestamp"], e["id"], e.get("is_deleted"), trip.get("trip_id"),
+                     trip.get("schedule_relationship"), trip.get("start_time"), trip.get("start_date"),
+                     trip.get("route_id"), v.get("stop_id"), brute.as_float32(pos.get("latitude")),
+                     brute.as_float32(pos.get("longitude")), brute.as_float32(pos.get("bearing")),
+                     v.get("current_status"), brute.as_int(v.get("timestamp")), v.get("congestion_level"),
+                     v.get("occupancy_status")))
+    assert rows_of(feed_jobs.flat_feed_append(spark, d)) == _sorted(want)
+
+
+def test_hourly_counts_sum_to_gold_and_intervals_come_from_history(spark):
+    d = _dir("sf0.01")
+    silver = brute.silver_rows(d)
+    with_ts = collections.Counter((r[9], r[8]) for r in silver if r[10] is not None)
+    hourly = collections.Counter()
+    for r in feed_jobs.status_counts_hourly(spark, d).collect():
+        hourly[(r.current_status, r.stop_id)] += r.total
+        assert r.hour_start.minute == 0 and r.hour_start.second == 0
+    assert hourly == with_ts
+    hist = {(r.id, r.start_at, r.end_at) for r in feed_jobs.silver_scd2_job(spark, d).collect()}
+    got = feed_jobs.scd2_intervals(spark, d).collect()
+    assert {(r.id, r.start_at, r.end_at) for r in got} == {h for h in hist if h[0] in ("1", "2", "10")}
+    assert all(r.ingest_time == r.start_at for r in got)
