@@ -152,3 +152,18 @@ def test_dwell_percentiles_within_rank_error(spark):
             lo = xs.index(got) + 1
             hi = len(xs) - xs[::-1].index(got)
             assert lo <= rank + e and hi >= rank - e
+
+
+def test_dwell_by_hour_within_rank_error(spark):
+    groups = collections.defaultdict(list)
+    for _, stop, arrived, _, dwell, _ in _visits():
+        groups[(stop, (arrived % 86400) // 3600)].append(dwell)
+    got = report_jobs.stop_dwell_by_hour(spark, _dir()).collect()
+    assert {(r.stop_id, r.hour_of_day) for r in got} == set(groups)
+    for r in got:
+        xs = sorted(groups[(r.stop_id, r.hour_of_day)])
+        assert r.visits == len(xs) and abs(r.avg_dwell_s - sum(xs) / len(xs)) < 1e-9
+        e = max(1, 0.01 * len(xs))
+        for p, v in ((0.5, r.p50_s), (0.9, r.p90_s)):
+            rank = math.ceil(p * len(xs))
+            assert xs.index(v) + 1 <= rank + e and len(xs) - xs[::-1].index(v) >= rank - e

@@ -174,6 +174,20 @@ def stop_dwell_percentiles(visits: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+def stop_dwell_by_hour(visits: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Visits, mean, median and 90th percentile dwell per stop and UTC hour of day of arrival.
+
+    Timetables pad dwell per stop and time of day; the quantiles come from a
+    mergeable sketch per group, so a busy hub hour costs no more than any other.
+    """
+    return visits.groupBy("stop_id", utc_hour_of_day("arrived").alias("hour_of_day")).agg(
+        F.count("*").alias("visits"),
+        F.avg("dwell_s").alias("avg_dwell_s"),
+        F.percentile_approx("dwell_s", 0.5, accuracy).alias("p50_s"),
+        F.percentile_approx("dwell_s", 0.9, accuracy).alias("p90_s"),
+    )
+
+
 def busiest_stops(visits: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stops served by the most distinct trips; rank by trips desc, then stop_id."""
     trips = visits.select("stop_id", "trip_id").distinct().groupBy("stop_id").agg(F.count("*").alias("trips"))

@@ -93,6 +93,11 @@ def stop_dwell_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.stop_dwell_percentiles(visits(spark, data_dir))
 
 
+def stop_dwell_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dwell per stop and UTC hour of day: visits, mean, median and 90th percentile."""
+    return rp.stop_dwell_by_hour(visits(spark, data_dir))
+
+
 def busiest_stops_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The stops served by the most distinct trips, ranked."""
     return rp.busiest_stops(visits(spark, data_dir), k)
