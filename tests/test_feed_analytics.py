@@ -167,3 +167,38 @@ def test_dwell_by_hour_within_rank_error(spark):
         for p, v in ((0.5, r.p50_s), (0.9, r.p90_s)):
             rank = math.ceil(p * len(xs))
             assert xs.index(v) + 1 <= rank + e and len(xs) - xs[::-1].index(v) >= rank - e
+
+
+def test_trip_delay_propagation(spark):
+    preds = collections.defaultdict(list)
+    for row, e in brute.entities(_dir()):
+        tu = e.get("trip_update")
+        if tu is None:
+            continue
+        trip = tu.get("trip", {}).get("trip_id")
+        for s in tu.get("stop_time_update", []):
+            a = s.get("arrival") or {}
+            if trip is not None and s.get("stop_id") is not None and "time" in a and "delay" in a:
+                preds[(trip, s["stop_id"])].append((_epoch(row["timestamp"]), int(a["time"]), int(a["delay"])))
+    per_trip = collections.defaultdict(list)
+    for trip, stop, arrived, *_ in _visits():
+        cands = [p for p in preds.get((trip, stop), []) if p[0] <= arrived]
+        delay = None
+        if cands:
+            _, t, d = max(cands)
+            delay = arrived - (t - d)
+        per_trip[trip].append((arrived, stop, delay))
+    pairs = collections.defaultdict(list)
+    for visits in per_trip.values():
+        visits.sort()
+        for (_, s0, d0), (_, s1, d1) in zip(visits, visits[1:]):
+            if d0 is not None and d1 is not None:
+                pairs[(s0, s1)].append((d0, d1))
+    got = {(r.from_stop_id, r.to_stop_id): r for r in feed_jobs.trip_delay_propagation(spark, _dir()).collect()}
+    assert set(got) == set(pairs)
+    for k, xs in pairs.items():
+        r = got[k]
+        n = len(xs)
+        assert r.pairs == n
+        assert abs(r.avg_delay_from_s - sum(a for a, _ in xs) / n) < 1e-9
+        assert abs(r.avg_change_s - sum(b - a for a, b in xs) / n) < 1e-9

@@ -326,3 +326,47 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.where(F.col("predicted_at").isNotNull()).select(
         "trip_id", "stop_id", "arrived", "predicted_at", "predicted_arrival",
         (F.col("predicted_arrival") - F.col("arrived")).alias("error_s"))
+
+
+def visit_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station visit with the delay it actually had.
+
+    The delay is the arrival against the schedule implied by the last arrival
+    prediction made for that trip and stop at or before the arrival (an as-of
+    join); NULL when no such prediction carried a time and a delay.
+    """
+    from transit_lakehouse.plans import report_jobs
+
+    visits = report_jobs.visits(spark, data_dir).select("trip_id", "stop_id", "arrived")
+    preds = feed.stop_time_updates(trip_updates(spark, data_dir)).where(
+        F.col("arrival_time").isNotNull() & F.col("arrival_delay").isNotNull() & F.col("trip_id").isNotNull()
+        & F.col("stop_id").isNotNull()
+    ).select("trip_id", "stop_id", poll_epoch("ingest_time").alias("_poll"), "arrival_time", "arrival_delay")
+    matched = asof_join(visits, preds, ["trip_id", "stop_id"], "arrived", "_poll", ["arrival_time", "arrival_delay"])
+    return matched.select("trip_id", "stop_id", "arrived", (
+        F.col("arrived") - (F.col("arrival_time") - F.col("arrival_delay"))).alias("delay_s"))
+
+
+def trip_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delay at one station carries to the next station of the same trip, per station pair.
+
+    Consecutive visits of a trip (by arrival) whose delays are both known form a
+    pair; per (from_stop_id, to_stop_id): pairs, mean delay at each end, mean
+    change, and the correlation of the two delays (NULL when undefined).
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("trip_id").orderBy("arrived")
+    steps = visit_delays(spark, data_dir).select(
+        F.lag("stop_id").over(w).alias("from_stop_id"), F.col("stop_id").alias("to_stop_id"),
+        F.lag("delay_s").over(w).cast("double").alias("d_from"), F.col("delay_s").cast("double").alias("d_to"),
+    ).where(F.col("d_from").isNotNull() & F.col("d_to").isNotNull())
+    x, y = F.col("d_from"), F.col("d_to")
+    g = steps.groupBy("from_stop_id", "to_stop_id").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(x).alias("avg_delay_from_s"), F.avg(y).alias("avg_delay_to_s"),
+        F.avg(y - x).alias("avg_change_s"), F.covar_pop(x, y).alias("_cov"), F.var_pop(x).alias("_vx"),
+        F.var_pop(y).alias("_vy"))
+    # Pearson correlation; NULL when either delay does not vary (instead of a division by zero).
+    corr = F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy")))
+    return g.select("from_stop_id", "to_stop_id", "pairs", "avg_delay_from_s", "avg_delay_to_s", "avg_change_s",
+                    F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), corr).alias("delay_corr"))
