@@ -16,12 +16,14 @@ _SHIPPED_KEY = "spark.transit_lakehouse.shipped"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is only read here. When
-    it is unset (a local session, as in tests) a fresh folder is created and set,
-    so every job still has one place for checkpoints and written tables.
+    On a cluster this setting must point at shared storage; it is only read here,
+    and a cluster session without it is refused. In a local session (as in tests)
+    a fresh folder is created and set when it is missing.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="transit-lakehouse-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
@@ -47,21 +49,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per session.
 
-    Executor-side code (the protobuf decoder) imports ``transit_lakehouse``; the
-    package is zipped into the shared checkpoint folder and added with
-    ``addPyFile`` unless it was shipped before.
+    The package is zipped into a temporary folder of the driver and handed to
+    ``addPyFile``, which Spark itself serves to every executor.
     """
     if spark.conf.get(_SHIPPED_KEY, None) == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "pyfiles")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local_target:
-        # Non-local shared storage: workers are expected to have the package installed.
-        spark.conf.set(_SHIPPED_KEY, "true")
-        return
-    os.makedirs(local_target, exist_ok=True)
-    zpath = os.path.join(local_target, "transit_lakehouse.zip")
+    zpath = os.path.join(tempfile.mkdtemp(prefix="transit-lakehouse-pyfiles-"), "transit_lakehouse.zip")
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, dirnames, filenames in os.walk(pkg_dir):
             dirnames[:] = [d for d in dirnames if d != "__pycache__"]
