@@ -41,8 +41,9 @@ def shingle_sets(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(np.concatenate([[True], white, [True]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
     # A word's hash is a difference of prefix sums, with the place of its start divided out.
-    powers = np.cumprod(np.concatenate([[1], np.full(len(data), _P, dtype=np.uint64)]).astype(np.uint64))
-    inverse = np.cumprod(np.concatenate([[1], np.full(len(data), pow(int(_P), -1, 2**64), dtype=np.uint64)]).astype(np.uint64))
+    powers, inverse = np.ones((2, len(data) + 1), dtype=np.uint64)
+    powers[1:], inverse[1:] = _P, pow(int(_P), -1, 2**64)
+    powers, inverse = np.cumprod(powers), np.cumprod(inverse)
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE_VALUES[data] * powers[:-1], dtype=np.uint64)])
     hashes = _mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
     owner = np.searchsorted(ends_of_texts, starts, side="right")
@@ -80,7 +81,7 @@ def sketches(shingles: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     for turn in range(2 * size):
         if not len(open_sets):
             break
-        value = _mixed(shingles + np.uint64(turn + 1) * _P)
+        value = _mixed(shingles + np.uint64((turn + 1) * int(_P) % 2**64))
         bins = (value % np.uint64(size)).astype(np.int64) if turn < size else np.full(len(value), turn - size)
         value = _mixed(value)
         place = owner * size + bins
@@ -95,6 +96,17 @@ def sketches(shingles: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _set_keys(shingles: np.ndarray, counts: np.ndarray) -> list[bytes | None]:
+    """16 bytes per set, from two sums over its elements; None for an empty set."""
+    ends = np.cumsum(counts)
+    sums = []
+    for values in (shingles, _mixed(shingles ^ _P)):
+        total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
+        sums.append(total[ends] - total[ends - counts])
+    keys = np.column_stack(sums).astype(">u8").tobytes()
+    return [keys[16 * k: 16 * k + 16] if n else None for k, n in enumerate(counts)]
+
+
 def _parts(texts: list[str]) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``_BYTES`` each."""
     start = size = 0
@@ -118,28 +130,23 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
                 bands = np.zeros((b - a, BANDS), dtype=np.uint64)
                 for k in range(ROWS):
                     bands = _mixed(bands * _A + coords[:, :, k] + np.arange(BANDS, dtype=np.uint64))
-                # A sum and an exclusive or of the shingles tell sets apart.
-                ends = np.concatenate([[0], np.cumsum(counts)])
-                total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(shingles, dtype=np.uint64)])
-                other = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_mixed(shingles ^ _P), dtype=np.uint64)])
-                keys = [f"{x:016x}{y:016x}" if n else None for x, y, n in
-                        zip(total[ends[1:]] - total[ends[:-1]], other[ends[1:]] - other[ends[:-1]], counts)]
-                yield pd.DataFrame({"id": batch["id"].iloc[a:b], "n_shingles": counts, "set_key": keys,
+                yield pd.DataFrame({"id": batch["id"].iloc[a:b], "n_shingles": counts, "set_key": _set_keys(shingles, counts),
                                     "bands": list(bands.view(np.int64))})
 
-    return docs.mapInPandas(sketch, "id long, n_shingles long, set_key string, bands array<long>")
+    return docs.mapInPandas(sketch, "id long, n_shingles long, set_key binary, bands array<long>")
 
 
 def _shingled(docs: DataFrame, words: int) -> DataFrame:
-    """``id, shingles`` of each document."""
+    """``set_key, shingles`` of each document."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in _parts(texts):
                 shingles, counts = shingle_sets(texts[a:b], words)
-                yield pd.DataFrame({"id": batch["id"].iloc[a:b], "shingles": np.split(shingles.view(np.int64), np.cumsum(counts)[:-1])})
+                yield pd.DataFrame({"set_key": _set_keys(shingles, counts),
+                                    "shingles": np.split(shingles.view(np.int64), np.cumsum(counts)[:-1])})
 
-    return docs.mapInPandas(cut, "id long, shingles array<long>")
+    return docs.select("text").mapInPandas(cut, "set_key binary, shingles array<long>")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -155,50 +162,51 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     fall into one component, and only pairs of different components remain to be compared.
 
     A null text, and one without words, has no shingles and no links. Rows that repeat an id are
-    one document if their texts agree; otherwise they are linked as that id's versions. Each row
-    is returned. An empty table gives no rows.
+    documents of their own; each row is returned. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"),
+                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     sketched = checkpointed(_sketched(rows, words))
-    classes = sketched.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.min("n_shingles").alias("n"), F.min("bands").alias("bands"))
-    buckets = (classes.select("id", F.explode("bands").alias("bucket")).distinct())
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("pivot")).where("size > 1")
+    buckets = sketched.where("set_key IS NOT NULL").select(F.col("set_key").alias("node"), F.explode("bands").alias("bucket")).distinct()
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot")).where("size > 1")
     members = checkpointed(buckets.join(shared.select("bucket", "pivot"), "bucket"))
-    sets = checkpointed(_shingled(rows.join(members.select("id").distinct(), "id", "left_semi"), words)
-                        .dropDuplicates(["id"]))
-    links, tried = None, members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    components = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        found = checkpointed(_confirmed(tried, sets, percent))
-        links = found if links is None else links.unionByName(found)
+    candidates = (sketched.join(members.select(F.col("node").alias("set_key")).distinct(), "set_key", "left_semi")
+                  .groupBy("set_key").agg(F.min("id").alias("id")).select("id").distinct())
+    sets = checkpointed(_shingled(rows.join(candidates, "id", "left_semi"), words).dropDuplicates(["set_key"]))
+    components = _components(members, sets, percent)
+    placed = checkpointed(sketched.drop("bands").join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
+                          .withColumn("component", F.coalesce("component", "set_key")))
+    least = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("component_id"))
+    return (placed.join(least, "component", "left")
+            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+
+
+def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(node, component)`` by confirmed links between members ``(bucket, node, pivot)`` of one bucket."""
+    links = _confirmed(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")), sets, percent)
+    for turn in range(PIVOT_ROUNDS):
+        links = checkpointed(links)
         components = checkpointed(connected_components(links))
-        if turn == PIVOT_ROUNDS:
-            break
-        placed = members.join(components.withColumnRenamed("node", "id"), "id", "left").select(
-            "bucket", "id", F.coalesce("component", "id").alias("component"))
+        placed = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
         split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
         placed = placed.join(split, "bucket")
         if turn < PIVOT_ROUNDS - 1:  # the next pivot is the least member outside the first component
-            pivots = placed.where("component > least").groupBy("bucket").agg(F.min(F.struct("id", "component")).alias("p"))
-            pairs = placed.join(pivots, "bucket").where("component <> p.component").select(F.col("p.id").alias("x"), F.col("id").alias("y"))
+            pivots = placed.where("component > least").groupBy("bucket").agg(F.min(F.struct("node", "component")).alias("p"))
+            pairs = placed.join(pivots, "bucket").where("component <> p.component").select(F.col("p.node").alias("a"), F.col("node").alias("b"))
         else:
-            other = placed.select("bucket", F.col("id").alias("y"), F.col("component").alias("theirs"))
-            pairs = placed.join(other, "bucket").where("id < y AND component <> theirs").select(F.col("id").alias("x"), "y")
-        tried = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    keyed = classes.select("set_key", F.col("id").alias("node")).join(components, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component_id"))
-    return (sketched.drop("bands").join(keyed, "set_key", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+            other = placed.select("bucket", F.col("node").alias("b"), F.col("component").alias("theirs"))
+            pairs = placed.join(other, "bucket").where("node < b AND component <> theirs").select(F.col("node").alias("a"), "b")
+        links = links.unionByName(_confirmed(pairs, sets, percent))
+    return connected_components(links)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(F.least(F.size("x"), F.size("y")) * 100 >= F.greatest(F.size("x"), F.size("y")) * percent))
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b")
+    """The distinct pairs whose full sets are similar enough."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    x, y, shared = F.size("x"), F.size("y"), F.size(F.array_intersect("x", "y"))
+    return (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
+            .where((F.least(x, y) * 100 >= F.greatest(x, y) * percent) & (shared * 100 >= (x + y - shared) * percent))
+            .select("a", "b"))
