@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
@@ -94,3 +95,15 @@ def _linked_to_least(neighbours: DataFrame, moved: DataFrame) -> DataFrame:
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def least_linked(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each of the places 0 to n - 1 the least place that links ``x - y`` lead to."""
+    least, last = np.arange(n), None
+    while last is None or (last != least).any():
+        last = least.copy()
+        low = np.minimum(least[x], least[y])
+        np.minimum.at(least, x, low)
+        np.minimum.at(least, y, low)
+        least = least[least]
+    return least

@@ -8,13 +8,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from transit_lakehouse.llm.common import connected_components
+from transit_lakehouse.llm.common import connected_components, least_linked
 from transit_lakehouse.session import checkpointed, ship_package
 
 #: Sketch coordinates: 40 bands of 6 miss a pair at similarity 0.8 once in 200,000.
 BANDS, ROWS = 40, 6
-#: Rounds in which bucket members are compared with one pivot before all remaining pairs are.
-PIVOT_ROUNDS = 2
+#: Members of a group that one task compares with as many others.
+BLOCK = 128
 
 _P, _A, _B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -158,8 +158,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     Equal sets are one class first, so copies cost one row each. Classes that share a band of
     their sketches are candidates, and a link counts only if the full sets confirm it.
 
-    Within a bucket no list of all pairs is made: members are compared with a pivot, linked ones
-    fall into one component, and only pairs of different components remain to be compared.
+    No list of all pairs is made within a bucket. Its most central member is the pivot that all
+    others are compared with, and those linked to it are one component. The few that are not are
+    compared with the pivot's whole group, block by block inside tasks that return links only.
 
     A null text, and one without words, has no shingles and no links. Rows that repeat an id are
     documents of their own; each row is returned. An empty table gives no rows.
@@ -168,9 +169,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     sketched = checkpointed(_sketched(rows, words))
-    buckets = sketched.where("set_key IS NOT NULL").select(F.col("set_key").alias("node"), F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot")).where("size > 1")
-    members = checkpointed(buckets.join(shared.select("bucket", "pivot"), "bucket"))
+    classes = sketched.where("set_key IS NOT NULL").select("set_key", "bands").dropDuplicates(["set_key"])
+    buckets = classes.select(F.col("set_key").alias("node"), F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = checkpointed(buckets.join(shared, "bucket"))
     candidates = (sketched.join(members.select(F.col("node").alias("set_key")).distinct(), "set_key", "left_semi")
                   .groupBy("set_key").agg(F.min("id").alias("id")).select("id").distinct())
     sets = checkpointed(_shingled(rows.join(candidates, "id", "left_semi"), words).dropDuplicates(["set_key"]))
@@ -184,22 +186,55 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
 
 def _components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(node, component)`` by confirmed links between members ``(bucket, node, pivot)`` of one bucket."""
-    links = _confirmed(members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")), sets, percent)
-    for turn in range(PIVOT_ROUNDS):
-        links = checkpointed(links)
-        components = checkpointed(connected_components(links))
-        placed = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-        placed = placed.join(split, "bucket")
-        if turn < PIVOT_ROUNDS - 1:  # the next pivot is the least member outside the first component
-            pivots = placed.where("component > least").groupBy("bucket").agg(F.min(F.struct("node", "component")).alias("p"))
-            pairs = placed.join(pivots, "bucket").where("component <> p.component").select(F.col("p.node").alias("a"), F.col("node").alias("b"))
-        else:
-            other = placed.select("bucket", F.col("node").alias("b"), F.col("component").alias("theirs"))
-            pairs = placed.join(other, "bucket").where("node < b AND component <> theirs").select(F.col("node").alias("a"), "b")
-        links = links.unionByName(_confirmed(pairs, sets, percent))
-    return connected_components(links)
+    """``(node, component)`` by confirmed links between members ``(bucket, node, size)`` of one bucket."""
+    central = members.groupBy("node").agg(F.sum("size").alias("score"))
+    pivots = members.join(central, "node").groupBy("bucket").agg(F.max(F.struct("score", "node"))["node"].alias("pivot"))
+    stars = checkpointed(members.join(pivots, "bucket").select("pivot", "node").distinct())
+    linked = checkpointed(_confirmed(stars.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")), sets, percent))
+    both = linked.unionByName(linked.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    groups = stars.where("node <> pivot").join(
+        both.select(F.col("a").alias("pivot"), F.col("b").alias("node"), F.lit(True).alias("linked")), ["pivot", "node"], "left")
+    return connected_components(linked.unionByName(_links_of_others(groups, sets, percent)))
+
+
+def _links_of_others(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between members of a pivot's group of which one isn't linked to the pivot."""
+    sizes = groups.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if(F.col("linked").isNull()).alias("others"))
+    dealt = groups.join(sizes.where("n > 1 AND others > 0"), "pivot")
+
+    def blocks(n: str) -> F.Column:
+        return F.ceil(F.col(n) / BLOCK)
+
+    def every(n: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), blocks(n) - 1))
+
+    own = F.xxhash64("node")
+    asking = dealt.where("linked IS NULL").select("pivot", "node", F.pmod(own, blocks("others")).alias("x"), every("n").alias("y"), F.lit(True).alias("asks"))
+    asked = dealt.select("pivot", "node", every("others").alias("x"), F.pmod(own, blocks("n")).alias("y"), F.lit(False).alias("asks"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        ours, theirs = block[block["asks"]], block[~block["asks"]]
+        links = [np.empty((2, 0), dtype=np.int64)]
+        if len(ours) and len(theirs):
+            sizes = theirs["shingles"].map(len).to_numpy()
+            owner, shingles = np.repeat(np.arange(len(theirs)), sizes), np.concatenate(theirs["shingles"].to_list())
+            order = np.argsort(shingles)
+            owner, shingles = owner[order], shingles[order]
+            for at, own in enumerate(ours["shingles"]):
+                first, last = (np.searchsorted(shingles, own, side=side) for side in ("left", "right"))
+                times = last - first
+                found = owner[np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)]
+                common = np.bincount(found, minlength=len(theirs))
+                alike = np.flatnonzero(common * 100 >= (sizes + len(own) - common) * percent)
+                links.append(np.stack([np.full(len(alike), len(theirs) + at), alike]))
+        # One link per node keeps the components, so a tight group gives no list of pairs.
+        nodes = np.array([*theirs["node"], *ours["node"]], dtype=object)
+        least = least_linked(len(nodes), *np.concatenate(links, axis=1))
+        moved = least != np.arange(len(nodes))
+        return pd.DataFrame({"a": nodes[moved], "b": nodes[least[moved]]})
+
+    rows = asking.unionByName(asked).join(sets.withColumnRenamed("set_key", "node"), "node")
+    return rows.groupBy("pivot", "x", "y").applyInPandas(compare, "a binary, b binary")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

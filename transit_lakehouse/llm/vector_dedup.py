@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from transit_lakehouse.llm.common import connected_components
+from transit_lakehouse.llm.common import connected_components, least_linked
 from transit_lakehouse.llm.vectors import matrix, usable_vectors
 from transit_lakehouse.session import checkpointed, ship_package
 
@@ -141,17 +141,8 @@ class _Join:
 
     def components(self) -> np.ndarray:
         """The least place linked to each place."""
-        least = np.arange(len(self.units))
-        if self.edges:
-            x, y = np.concatenate(self.edges, axis=1)
-            last = None
-            while last is None or (last != least).any():
-                last = least.copy()
-                low = np.minimum(least[x], least[y])
-                np.minimum.at(least, x, low)
-                np.minimum.at(least, y, low)
-                least = least[least]
-        return least
+        x, y = np.concatenate(self.edges, axis=1) if self.edges else np.empty((2, 0), dtype=np.int64)
+        return least_linked(len(self.units), x, y)
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, id_col: str = "vec_id",
