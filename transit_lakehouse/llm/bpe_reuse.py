@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -82,6 +83,12 @@ class ChunkEncoder:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
+@cache
+def _encoder(tokenizer_file: str) -> ChunkEncoder:
+    """One encoder per Python worker, so that the tasks it runs in turn share what they encode."""
+    return ChunkEncoder(tokenizer_file)
+
+
 def _least_chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys = [min((hash_chunk(c) for c in content_chunks(t)), default=0) for t in batch["text"]]
@@ -103,7 +110,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     as empty and gives no ids; repeated rows are kept; an empty table gives no rows.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start: start + 500]

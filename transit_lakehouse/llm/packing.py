@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from transit_lakehouse.llm.common import ranked
-from transit_lakehouse.llm.tokens import WordMemo, byte_level_encoder
+from transit_lakehouse.llm.tokens import byte_level_memo
 from transit_lakehouse.session import checkpointed, ship_package
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -24,7 +24,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int, id_col: str = "
     is empty (one separator), a null id stays null, repeated rows are documents of their own.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = WordMemo(byte_level_encoder(rank_file))
+        memo = byte_level_memo(rank_file)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):
@@ -47,8 +47,14 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int,
     From the longest length down, one, two or three other lengths that fill its gap exactly are
     looked up and used as often as all of them last. What finds no exact complement is filled
     up with the longest lengths that still fit. Every step uses up some length, so the plan's
-    size depends on the capacity, never on the number of documents.
+    size depends on the capacity, never on the number of documents. With few documents exact
+    complements can use up short pieces that others need, so the plan without them is made as
+    well, and the one with fewer sequences counts.
     """
+    return min((_plan(counts, capacity, exact) for exact in (True, False)), key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(counts: dict[int, int], capacity: int, exact: bool) -> list[tuple[tuple[int, ...], int]]:
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -60,7 +66,7 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int,
         left[parts] -= need * times
         plan.append((lengths, times))
 
-    for longest in range(capacity, 0, -1):
+    for longest in range(capacity, 0, -1) if exact else ():
         while left[longest]:
             left[longest] -= 1  # the one whose gap is to be filled
             rest = _exact(left, capacity - longest)

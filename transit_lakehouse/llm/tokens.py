@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 
@@ -55,3 +56,9 @@ class WordMemo:
                 self.known, new = {}, list(set(words))
             self.known.update(zip(new, (np.asarray(i, dtype="<u4").tobytes() for i in self.encode(new))))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)) if words != [""] else b"", dtype="<u4")
+
+
+@cache
+def byte_level_memo(rank_file: str) -> WordMemo:
+    """One memory per Python worker, so that the tasks it runs in turn share what they encode."""
+    return WordMemo(byte_level_encoder(rank_file))

@@ -50,8 +50,7 @@ class BinaryCodes:
         scores = sample[queries] @ sample.T
         scores[np.arange(len(queries)), queries] = -np.inf
         near = np.argsort(-scores, axis=1)[:, : min(k, len(sample) - 1)]
-        bits = codes.encode(sample)
-        apart = _DISTANCE[bits[queries][:, None] ^ bits[near]].sum(-1, dtype=np.int64)
+        apart = _DISTANCE[codes.encode(sample[queries], query=True)[:, None] ^ codes.encode(sample)[near]].sum(-1, dtype=np.int64)
         codes.radius = int(np.quantile(apart, recall)) if apart.size else BITS
         return codes
 
@@ -60,6 +59,8 @@ class BinaryCodes:
         return np.column_stack([vectors, np.sqrt(np.maximum(self.largest**2 - (vectors**2).sum(1), 0))])
 
     def encode(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
+        if query:  # a query's length doesn't change its order of rows
+            vectors = vectors * (self.largest / np.linalg.norm(vectors, axis=1, keepdims=True))
         lifted = np.column_stack([vectors, np.zeros(len(vectors))]) if query else self._lifted(vectors)
         return np.packbits((lifted - self.mean) @ self.rotation > 0, axis=1)
 
