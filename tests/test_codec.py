@@ -120,3 +120,20 @@ def test_encode_decode_round_trip(rows):
             assert v is None
         else:
             assert v["current_status"] == status and v["timestamp"] == ts
+
+
+def test_text_that_is_not_utf8_keeps_its_rows(spark):
+    """The second blob's stop id holds a byte that was corrupted for this test."""
+    from transit_lakehouse.functions.decode import classify_blobs, decode_feed
+
+    header = _len(1, b"2.0") + _field(3, 0, _varint(1700000000))
+
+    def blob(stop: bytes) -> bytes:
+        position = _field(1, 5, bytes.fromhex("0000c0c1")) + _field(2, 5, bytes.fromhex("00001643"))
+        return _len(1, header) + _len(2, _len(1, b"7") + _len(4, _len(2, position) + _len(7, stop)))
+
+    bronze = spark.createDataFrame([(blob(b"S1"), "f", "2024-03-04T10:00:00"), (blob(b"S\xff2"), "f", "2024-03-04T10:00:10")],
+                                   "data binary, source string, timestamp string")
+    stops = decode_feed(bronze).selectExpr("proto.entity[0].vehicle.stop_id").collect()
+    assert sorted(r[0] for r in stops) == ["S1", "S\ufffd2"]
+    assert [r[0] for r in classify_blobs(bronze).select("class").collect()] == ["ok", "ok"]

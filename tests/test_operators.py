@@ -138,10 +138,11 @@ def test_nearest_station_is_exact(spark):
     places = [(-34 + rnd.uniform(0, 1), 150 + rnd.uniform(0, 1)) for _ in range(50)] + [(10.0, -20.0)]
     places.append((st_rows[3].point_lat, st_rows[3].point_lon))
     sdf = spark.createDataFrame(st_rows)
-    pdf = spark.createDataFrame(places, "latitude double, longitude double")
-    got = {(r.latitude, r.longitude): (r.objectid, r.distance_m)
-           for r in stations.nearest_station(pdf, sdf).collect()}
-    assert len(got) == len(places)
+    pdf = spark.createDataFrame([*places, places[0], (None, 150.0), (None, None)], "latitude double, longitude double")
+    rows = stations.nearest_station(pdf, sdf).collect()
+    assert len(rows) == len(places) + 3
+    got = {(r.latitude, r.longitude): (r.objectid, r.distance_m) for r in rows}
+    assert got[None, 150.0] == got[None, None] == (None, None)
     for lat, lon in places:
         best = min((_hav(lat, lon, s.point_lat, s.point_lon), s.objectid) for s in st_rows)
         assert got[(lat, lon)][0] == best[1]

@@ -35,7 +35,21 @@ def test_hourly_sink_replaces_updated_groups(spark, tmp_path):
     h = dt.datetime(2024, 3, 4, 10)
     sink(spark.createDataFrame([(h, "S1", 1, 2), (h, None, None, 1)], schema), 0)
     # Update mode: the batch carries new totals for the groups it changed, including a late older hour.
-    sink(spark.createDataFrame([(h, "S1", 1, 5), (h - dt.timedelta(days=1), "S1", 1, 1)], schema), 1)
+    sink(spark.createDataFrame([(h, "S1", 1, 5), (h - dt.timedelta(days=1), "S1", 1, 1), (h, None, None, 4)], schema), 1)
     got = sorted((r.hour_start, r.stop_id or "", r.current_status or -1, r.reports)
                  for r in spark.read.parquet(path).collect())
-    assert got == [(h - dt.timedelta(days=1), "S1", 1, 1), (h, "", -1, 1), (h, "S1", 1, 5)]
+    assert got == [(h - dt.timedelta(days=1), "S1", 1, 1), (h, "", -1, 4), (h, "S1", 1, 5)]
+
+
+def test_scd2_sink_leaves_days_of_absent_keys_alone(spark, tmp_path):
+    root = tmp_path / "scd"
+    sink = Scd2Sink(str(root), buckets=1)
+    schema = "id string, ingest_time string, v int"
+    sink(spark.createDataFrame([("retired", "2020-01-01T00:00:00", 1), ("1", "2024-03-04T10:00:00", 1)], schema), 0)
+    old = root / "history" / "_bucket=0" / "_period=2020-01-01"
+    before = sorted(p.name for p in old.iterdir())
+    sink(spark.createDataFrame([("1", "2024-03-05T09:00:00", 2)], schema), 1)
+    assert sorted(p.name for p in old.iterdir()) == before
+    got = sorted((r.id, r.start_at, r.end_at) for r in scd_history(spark, str(root)).collect())
+    assert got == [("1", "2024-03-04T10:00:00", "2024-03-05T09:00:00"), ("1", "2024-03-05T09:00:00", None),
+                   ("retired", "2020-01-01T00:00:00", None)]

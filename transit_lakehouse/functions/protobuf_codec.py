@@ -113,6 +113,8 @@ def _scalar_reader(ftype: str, type_name: str | None):
     if ftype == "enum":
         names = dict((num, nm) for nm, num in fs.enum_values(type_name))
         return names.get
+    if ftype == "string":  # proto2 parsers let text pass that isn't UTF-8, and return its bytes
+        return lambda v: v if isinstance(v, str) else v.decode("utf-8", "replace")
     if ftype == "uint64":
         return lambda v: v if v <= _LONG_MAX else None
     return None

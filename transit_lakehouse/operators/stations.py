@@ -68,8 +68,18 @@ def nearest_station(places: DataFrame, stations: DataFrame, start_cell_deg: floa
     span the whole sphere. No step joins all places with all stations.
 
     ``places`` needs ``latitude`` and ``longitude``; ``stations`` needs
-    ``objectid``, ``generalname``, ``point_lat`` and ``point_lon``.
+    ``objectid``, ``generalname``, ``point_lat`` and ``point_lon``. Each distinct
+    position is searched once. Places without a position keep their row, with a
+    NULL station and distance.
     """
+    positions = places.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "latitude", "longitude").distinct()
+    found = _nearest_to_positions(positions, stations, start_cell_deg)
+    return places.join(found, ["latitude", "longitude"], "left").select(
+        *places.columns, "objectid", "generalname", "distance_m")
+
+
+def _nearest_to_positions(places: DataFrame, stations: DataFrame, start_cell_deg: float) -> DataFrame:
     checkpoint_root(places.sparkSession)
     sx, sy, sz = _unit_vector(F.col("point_lat"), F.col("point_lon"))
     st = (stations.select("objectid", "generalname", F.col("point_lat").alias("s_lat"),

@@ -60,13 +60,18 @@ def update_where(changes: DataFrame, predicate: Column, assignments: Mapping[str
 
 
 def restore_version(changes: DataFrame, version: int, new_version: int | None = None) -> DataFrame:
-    """Changes that bring back the state of ``version`` as a new version; history is kept."""
+    """Changes that bring back the state of ``version`` as a new version; history is kept.
+
+    Only changes made after ``version`` are read: what they removed and did not add
+    again returns, and what they added and did not remove again goes.
+    """
     current_version = latest_version(changes)
     new_version = current_version + 1 if new_version is None else new_version
-    target = table_as_of(changes, version)
-    current = table_as_of(changes, current_version)
-    ins = tag(target.exceptAll(current), new_version, "RESTORE", "insert")
-    dels = tag(current.exceptAll(target), new_version, "RESTORE", "delete")
+    later, cols = changes.where(F.col("_version") > version), data_columns(changes)
+    added = later.where(F.col("_change_type").isin(*_ADDS)).select(*cols)
+    removed = later.where(F.col("_change_type").isin(*_REMOVES)).select(*cols)
+    ins = tag(removed.exceptAll(added), new_version, "RESTORE", "insert")
+    dels = tag(added.exceptAll(removed), new_version, "RESTORE", "delete")
     return ins.unionByName(dels)
 
 

@@ -298,7 +298,13 @@ def alert_affected_trains(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("stop_id").isNotNull())
     reports = inputs.vehicle_reports(spark, data_dir).where(
         F.col("stop_id").isNotNull() & F.col("timestamp").isNotNull()).select("stop_id", "timestamp", "id")
-    hits = alert_stops.join(reports, "stop_id").where(
+    # The day is part of the join key, so a busy stop's reports meet only the alerts of their day.
+    first, last = reports.agg(F.min("timestamp"), F.max("timestamp")).first()
+    day = lambda seconds: F.floor(seconds / 86400)
+    from_day = day(F.greatest("active_start", F.lit(first)))
+    to_day = day(F.least("active_end", F.lit(last)))
+    alert_days = alert_stops.where(from_day <= to_day).withColumn("day", F.explode(F.sequence(from_day, to_day)))
+    hits = alert_days.join(reports.withColumn("day", day(F.col("timestamp"))), ["stop_id", "day"]).where(
         (F.col("timestamp") >= F.col("active_start")) & (F.col("timestamp") < F.col("active_end")))
     per_alert = hits.groupBy("alert_id").agg(F.count(F.lit(1)).alias("reports"),
                                              F.countDistinct("id").alias("trains"))

@@ -66,22 +66,16 @@ def empty_files(spark: SparkSession, files: DataFrame) -> DataFrame:
         F.unhex(F.lit("")).alias("content"))
 
 
-def landed_files(spark: SparkSession, path: str, glob: str | None = None, include_empty: bool = True) -> DataFrame:
-    """Every file below ``path`` as ``path, modificationTime, length, content``, empty files included.
-
-    Finding empty files takes the scan's path listing into Python; for folders of
-    many millions of files pass ``include_empty=False`` (or ingest incrementally
-    with a file stream) when zero-length files need not become rows.
-    """
+def landed_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Every file below ``path`` as ``path, modificationTime, length, content``, empty files included."""
     r = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         r = r.option("pathGlobFilter", glob)
     files = r.load(path).select("path", "modificationTime", "length", "content")
-    return files.unionByName(empty_files(spark, files)) if include_empty else files
+    return files.unionByName(empty_files(spark, files))
 
 
-def ingest_raw_feed(spark: SparkSession, path: str, source: str | None = None,
-                    include_empty: bool = True) -> DataFrame:
+def ingest_raw_feed(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
     """One bronze row per landed feed response file: ``data``, ``source``, ``timestamp``.
 
     ``source`` defaults to the file's folder below ``path`` (e.g.
@@ -90,7 +84,7 @@ def ingest_raw_feed(spark: SparkSession, path: str, source: str | None = None,
     is written as a UTC ``yyyy-MM-ddTHH:mm:ss`` string. Bytes are kept unchanged,
     and an empty file gives a row with empty ``data``.
     """
-    files = landed_files(spark, path, include_empty=include_empty)
+    files = landed_files(spark, path)
     rel = relative_path(F.col("path"), path)
     folder = F.regexp_extract(rel, r"^(.*)/[^/]+$", 1)
     src = F.lit(source) if source is not None else F.when(folder != "", folder)
@@ -153,10 +147,11 @@ def list_files(spark: SparkSession, path: str, glob: str | None = None) -> list[
 def read_csv_table(spark: SparkSession, file_path: str, schema: T.StructType | None = None) -> DataFrame:
     """A headed CSV file; every value is text unless a schema is given. Empty fields read NULL.
 
-    A UTF-8 byte-order mark and carriage returns at line ends are not part of any
+    One record per line, so that a large file is read by many tasks. A UTF-8
+    byte-order mark and carriage returns at line ends are not part of any
     name or value.
     """
-    r = spark.read.option("header", "true").option("multiLine", "true").option("encoding", "UTF-8")
+    r = spark.read.option("header", "true").option("encoding", "UTF-8")
     if schema is not None:
         r = r.schema(schema).option("enforceSchema", "true")
     df = r.csv(file_path)

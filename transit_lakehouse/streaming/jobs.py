@@ -110,8 +110,8 @@ class Scd2Sink:
     Raw changes are stored under ``(key bucket, period, batch id)`` with dynamic
     partition overwrite, so a replayed batch replaces itself. History is stored
     under ``(key bucket, period of start_at)``. For each key bucket a batch
-    touches, only the periods from the version in force at the batch's earliest
-    sequence value onwards are recomputed from raw changes and overwritten:
+    touches, only the periods from the oldest version in force, among the batch's
+    own keys, at its earliest sequence value are recomputed from raw changes and overwritten:
     versions that started earlier cannot change, because every new row comes
     after them. A late row therefore splits the interval it falls into, and the
     work per batch grows with the data since its earliest row, not with all history.
@@ -132,7 +132,7 @@ class Scd2Sink:
     def bucket(self):
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
-    def _cutoffs(self, spark: SparkSession, earliest: dict) -> dict:
+    def _cutoffs(self, spark: SparkSession, earliest: dict, stored: DataFrame) -> dict:
         """Per touched bucket, the first period whose history can change."""
         cut = {b: None for b in earliest}
         try:
@@ -144,6 +144,8 @@ class Scd2Sink:
             in_force = F.lit(False)
             for b, t in earliest.items():
                 in_force = in_force | ((F.col("_bucket") == b) & (seq <= F.lit(t)))
+            arrived = stored.select(*(F.col(k).alias(f"_new_{k}") for k in self.keys)).distinct()
+            hist = hist.join(arrived, [hist[k].eqNullSafe(arrived[f"_new_{k}"]) for k in self.keys], "left_semi")
             starts = (hist.where(F.col("_bucket").isin(list(earliest)) & in_force)
                       .groupBy("_bucket", *self.keys).agg(F.max(seq).alias("_v"))
                       .groupBy("_bucket").agg(F.min(self.period(F.col("_v"))).alias("_p")))
@@ -156,23 +158,23 @@ class Scd2Sink:
         seq = F.col(self.sequence_by)
         tagged = (batch.withColumn("_bucket", self.bucket()).withColumn("_period", self.period(seq))
                   .withColumn("_batch_id", F.lit(batch_id)))
-        # One file per written partition: rows are clustered on the partition columns first.
-        (tagged.repartition("_bucket", "_period").write.mode("overwrite").option(*DYNAMIC)
+        # Clustered on the partition columns, so each gets few files; large ones are split over tasks.
+        (tagged.hint("rebalance", F.col("_bucket"), F.col("_period")).write.mode("overwrite").option(*DYNAMIC)
          .partitionBy("_bucket", "_period", "_batch_id").parquet(self.changes))
         stored = read_table(spark, self.changes).where(F.col("_batch_id") == batch_id)
         earliest = {r["_bucket"]: r["_t"] for r in
                     stored.groupBy("_bucket").agg(F.min(seq).alias("_t")).collect()}
         if not earliest:
             return
-        cutoffs = self._cutoffs(spark, earliest)
+        cutoffs = self._cutoffs(spark, earliest, stored)
         window = F.lit(False)
         for b, t in earliest.items():
             first = cutoffs[b] if cutoffs[b] is not None else None
             lower = F.lit(first) if first is not None else self.period(F.lit(t))
             window = window | ((F.col("_bucket") == b) & (F.col("_period") >= lower))
         changes = read_table(spark, self.changes).where(window).drop("_batch_id", "_period")
-        hist = scd.scd2_history(changes, self.keys, self.sequence_by).withColumn("_period", self.period(seq))
-        (hist.repartition("_bucket", "_period").write.mode("overwrite").option(*DYNAMIC)
+        hist = scd.scd2_history(changes, self.keys, self.sequence_by, bucket=self.period(seq)).withColumn("_period", self.period(seq))
+        (hist.hint("rebalance", F.col("_bucket"), F.col("_period")).write.mode("overwrite").option(*DYNAMIC)
          .partitionBy("_bucket", "_period").parquet(self.history))
 
 
@@ -302,7 +304,12 @@ class HourlyActivitySink:
         except AnalysisException:
             old = None
         keys = ["hour_start", "stop_id", "current_status"]
-        merged = upd if old is None else old.join(upd.select(*keys), keys, "left_anti").unionByName(upd)
+        if old is None:
+            merged = upd
+        else:  # NULL stops and statuses are groups of their own, so NULL must equal NULL
+            new = upd.select(*(F.col(k).alias(f"_{k}") for k in keys))
+            same = [old[k].eqNullSafe(new[f"_{k}"]) for k in keys]
+            merged = old.join(new, same, "left_anti").unionByName(upd)
         checkpointed(merged).write.mode("overwrite").option(*DYNAMIC).partitionBy("day").parquet(self.path)
 
 
