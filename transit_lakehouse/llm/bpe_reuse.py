@@ -33,7 +33,7 @@ def content_chunks(text: str, one_in: int = 256) -> list[bytes]:
 class ChunkEncoder:
     """Encodes documents chunk by chunk; a chunk met before is not encoded again."""
 
-    def __init__(self, tokenizer_file: str, limit: int = 100_000):
+    def __init__(self, tokenizer_file: str, limit: int = 10_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -73,8 +73,7 @@ class ChunkEncoder:
     def _agree(self, left: bytes, right: bytes) -> bool:
         end = left[left.rfind(b" ", 0, -1) + 1:].decode()
         start = right[: right.find(b" ", 1) if b" " in right[1:] else len(right)].decode()
-        together, first, second = self._encode([end + start, end, start])
-        return together == first + second
+        return self._encode([end + start])[0] == [*self.words.ids(end), *self.words.ids(start)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text the tokenizer gives for ``ids``, special tokens included."""

@@ -39,11 +39,12 @@ class WordMemo:
 
     The tokenizers in use never merge across a space between two words, so a text's ids are its
     words' ids in a row (each word with the space before it). Texts with runs of white space that
-    start with a space are encoded whole. At ``limit`` words the memory starts afresh.
+    start with a space are encoded whole. At ``limit`` words a new memory begins, and of the one
+    before only words that are met again stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], limit: int = 1_000_000):
-        self.encode, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 250_000):
+        self.encode, self.limit, self.known, self.before = encode, limit, {}, {}
 
     def ids(self, text: str) -> np.ndarray:
         """The text's token ids as little-endian unsigned 32-bit integers."""
@@ -53,7 +54,9 @@ class WordMemo:
         new = list(set(words).difference(self.known)) if words != [""] else []
         if new:
             if len(self.known) > self.limit:
-                self.known, new = {}, list(set(words))
+                self.before, self.known, new = self.known, {}, list(set(words))
+            self.known.update((word, self.before[word]) for word in new if word in self.before)
+            new = [word for word in new if word not in self.known]
             self.known.update(zip(new, (np.asarray(i, dtype="<u4").tobytes() for i in self.encode(new))))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)) if words != [""] else b"", dtype="<u4")
 
