@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", id_col: str = "page_id",
-                   url_col: str = "url", html_col: str = "html", records_per_file: int = 5000) -> None:
+                   url_col: str = "url", html_col: str = "html", records_per_file: int = 5000, compression: str = "gzip") -> None:
     """Write one WARC record per page below ``path``, equal payloads once.
 
     Of pages with equal payloads of at least ``LEAST_BYTES`` the one with the least id becomes
@@ -26,7 +27,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     with partial minima, so any number of copies is fine. Every record gets headers of its own:
     id, date, digest and length. ``date`` is the crawl time in WARC form. A null page is empty,
     a null url leaves its header out, line breaks in a url are percent-encoded, and an empty
-    table writes no records. ``path`` must not exist.
+    table writes no records. ``path`` must not exist. With ``gzip`` each file is compressed as
+    a whole, so it is read from its start; ``none`` writes plain archives for tools that seek.
     """
     payload = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
@@ -53,7 +55,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         line("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes"))), F.lit("\r\n"),
         F.when(revisit, "").otherwise(F.col("payload")))
     # A record ends with two line breaks, which is what the text writer puts between rows.
-    rows.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path)
+    rows.select(record).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).option(
+        "compression", compression).text(path)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -78,9 +81,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         names = [f.split()[0] for f in _RECORD.split(", ")]
         types = [pa.string()] * 5 + [pa.binary()]
         for batch in batches:
-            for data in batch.column(0):
+            for content in batch.column(0):
+                data = content.as_py()
+                data = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
                 rows: list[tuple] = []
-                for h, block in parse_records(data.as_py()):
+                for h, block in parse_records(data):
                     rows.append((page(h.get("warc-record-id")), page(h.get("warc-refers-to")), h["warc-type"],
                                  h.get("warc-target-uri"), h.get("warc-payload-digest", "").removeprefix("sha256:"), block))
                     if len(rows) == 1000:
