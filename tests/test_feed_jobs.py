@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import re
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests import brute
 from tests.compare import norm, rows_of
 from tests.conftest import data_root
 from transit_lakehouse.plans import feed_jobs
+from transit_lakehouse.sources.tables import append_evolving
 
 SCALES = ["sf0.01", "odd"]
 
@@ -93,14 +95,9 @@ def test_alert_texts(spark, scale):
 
 def test_decode_with_defaults_fills_status_of_present_vehicles(spark):
     d = _dir("odd")
-    plain = {r.current_status: r.reports for r in
-             feed_jobs.silver_decode_job(spark, d).groupBy("current_status").count()
-             .withColumnRenamed("count", "reports").collect()}
-    filled = {r.current_status: r.reports for r in feed_jobs.decode_with_defaults(spark, d).collect()}
-    assert sum(plain.values()) == sum(filled.values())
-    with_vehicle = sum(1 for _, e in brute.entities(d) if "vehicle" in e)
-    assert sum(v for k, v in filled.items() if k is not None) == with_vehicle
-    assert filled.get("IN_TRANSIT_TO", 0) >= plain.get("IN_TRANSIT_TO", 0)
+    want = collections.Counter(e["vehicle"].get("current_status", "IN_TRANSIT_TO") if "vehicle" in e else None
+                               for _, e in brute.entities(d))
+    assert {r.current_status: r.reports for r in feed_jobs.decode_with_defaults(spark, d).collect()} == want
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -142,10 +139,13 @@ def test_schema_evolution_counts(spark):
 
 def test_expectation_metrics_add_up(spark):
     d = _dir("odd")
-    n = len(brute.silver_rows(d))
-    rows = feed_jobs.expectation_metrics(spark, d).collect()
-    assert {r.name for r in rows} == {"valid_id", "has_position", "known_status"}
-    assert all(r.passed_records + r.failed_records == n for r in rows)
+    rows = brute.silver_rows(d)
+    passed = {"valid_id": sum(bool(re.fullmatch("0|[1-9][0-9]*", r[1])) for r in rows),
+              "has_position": sum(r[5] is not None and r[6] is not None for r in rows),
+              "known_status": sum(r[9] is not None for r in rows)}
+    got = feed_jobs.expectation_metrics(spark, d).collect()
+    assert {r.name: (r.passed_records, r.failed_records) for r in got} == {
+        name: (n, len(rows) - n) for name, n in passed.items()}
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -159,11 +159,12 @@ def test_cancelled_trips_bundle(spark, scale):
     assert rows_of(feed_jobs.cancelled_trips_bundle(spark, _dir(scale))) == _sorted(want)
 
 
-def test_carriage_consist_counts(spark):
+def test_carriage_consist(spark):
     d = _dir("sf0.01")
-    want = sum(len((e.get("vehicle") or {}).get("[transit_realtime.consist]", []))
-               for _, e in brute.entities(d))
-    assert feed_jobs.carriage_consist(spark, d).count() == want
+    fields = ["position_in_consist", "name", "occupancy_status", "quiet_carriage", "toilet", "luggage_rack"]
+    want = [(row["timestamp"], e["id"], e["vehicle"].get("trip", {}).get("trip_id"), *(c.get(f) for f in fields))
+            for row, e in brute.entities(d) for c in e.get("vehicle", {}).get("[transit_realtime.consist]", [])]
+    assert want and rows_of(feed_jobs.carriage_consist(spark, d)) == _sorted(want)
 
 
 def test_predicted_carriage_load_and_vehicle_attributes(spark):
@@ -218,3 +219,19 @@ def test_hourly_counts_sum_to_gold_and_intervals_come_from_history(spark):
     got = feed_jobs.scd2_intervals(spark, d).collect()
     assert {(r.id, r.start_at, r.end_at) for r in got} == {h for h in hist if h[0] in ("1", "2", "10")}
     assert all(r.ingest_time == r.start_at for r in got)
+
+
+def test_reruns_at_one_location_replace_silver_and_gold_and_append_flat_rows(spark, tmp_path):
+    d, place = _dir("odd"), str(tmp_path / "tables")
+    for _ in range(2):
+        silver = feed_jobs.silver_decode_job(spark, d, place, "silver_of_test")
+        gold = feed_jobs.gold_status_job(spark, d, place, "gold_of_test")
+    assert spark.table("silver_of_test").count() == silver.count()
+    assert rows_of(spark.table("gold_of_test").select(gold.columns)) == rows_of(gold)
+
+    flat = str(tmp_path / "flat")
+    once = feed_jobs.flat_feed_append(spark, d, flat, "flat_of_test").count()
+    append_evolving(spark.createDataFrame([("x", 1)], "id string, platform int"), flat)
+    feed_jobs.flat_feed_append(spark, d, flat, "flat_of_test")
+    table = spark.table("flat_of_test")
+    assert table.count() == 2 * once + 1 and table.where("platform = 1").count() == 1

@@ -91,3 +91,25 @@ def test_publish_documented_writes_passing_tables_with_comments(spark, tmp_path)
     assert spark.catalog.getTable("doc_test.levels").description == "Levels of the \"main\" hall's floors"
     cols = {c.name: c.description for c in spark.catalog.listColumns("doc_test.levels")}
     assert cols["level_id"] == "Id, e.g. 'L1'"
+
+
+def test_registering_a_table_never_drops_a_managed_one(spark, tmp_path):
+    df = spark.createDataFrame([(1,)], "n int")
+    df.write.parquet(str(tmp_path / "t"))
+    df.write.saveAsTable("managed_of_test")
+    with pytest.raises(ValueError, match="not an external table"):
+        tables.register_table(spark, "managed_of_test", str(tmp_path / "t"))
+    assert spark.table("managed_of_test").count() == 1
+
+
+def test_geojson_keeps_all_properties(spark, tmp_path):
+    path = tmp_path / "stations.geojson"
+    path.write_text("""{"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"objectid": 1, "generalname": "A", "lifts": 2}, "geometry": null},
+        {"type": "Feature", "properties": {"objectid": 2, "operator": "B"},
+         "geometry": {"type": "Point", "coordinates": [151.2, -33.9]}}]}""")
+    rows = {r.objectid: r for r in files.station_attributes(files.read_geojson(spark, str(path))).collect()}
+    assert (rows[1].generalname, rows[1].lifts, rows[1].operator, rows[1].geometry) == ("A", 2, None, None)
+    assert rows[2].operator == "B" and "Point" in rows[2].geometry
+    path.write_text('{"type": "FeatureCollection", "features": []}')
+    assert files.read_geojson(spark, str(path)).count() == 0

@@ -1,9 +1,11 @@
-"""Run one job over a lakehouse folder and write its result as Parquet.
+"""Run one job and write its result as Parquet to a new folder.
 
-    python -m transit_lakehouse JOB DATA_DIR OUTPUT [--list]
+    python -m transit_lakehouse JOB INPUT OUTPUT [--tables FOLDER] [--list]
 
-``DATA_DIR`` holds the landed tables (``feed_polls.parquet``,
-``vehicle_reports.parquet``, ``event_log.parquet``, ...). Session settings
+For most jobs ``INPUT`` is a folder with the landed tables (``feed_polls.parquet``,
+``vehicle_reports.parquet``, ``event_log.parquet``, ...). File and streaming jobs read a
+landing folder or a file instead and keep their tables, and a stream its progress, below
+``--tables``; run them again with the same folder to go on from there. Session settings
 (master, ``spark.checkpoint.dir``, shuffle partitions) come from
 ``spark-submit`` or the environment as usual.
 """
@@ -15,7 +17,34 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from transit_lakehouse.plans import event_jobs, feed_jobs, forecast_jobs, report_jobs
+from transit_lakehouse.plans import (camera_jobs, event_jobs, feed_jobs, forecast_jobs, medallion, report_jobs,
+                                     static_jobs, station_jobs)
+from transit_lakehouse.sources.files import load_csv_tables
+from transit_lakehouse.streaming import jobs as streams
+
+
+def timetable_audit(spark: SparkSession, csv_folder: str, root: str):
+    """Load headed timetable CSV files into tables and audit their keys and rules."""
+    return static_jobs.audit_timetable(load_csv_tables(spark, csv_folder, root=root))
+
+
+def camera_stream(spark: SparkSession, landing: str, root: str):
+    """Take newly landed camera images into a table of files, each once."""
+    streams.camera_files_stream(spark, landing, f"{root}/camera_files", f"{root}/_checkpoints/camera_files")
+    return streams.camera_files(spark, f"{root}/camera_files")
+
+
+def scd_stream(spark: SparkSession, silver: str, root: str):
+    """Bring the type 2 history of a growing silver table up to date."""
+    streams.stream_scd(spark, silver, root)
+    return streams.scd_history(spark, root)
+
+
+#: Jobs of (spark, landed files or table, folder of kept tables).
+TABLE_JOBS = {job.__name__: job for job in (medallion.batch_medallion, station_jobs.station_medallion, timetable_audit,
+                                            streams.incremental_medallion, camera_stream, scd_stream)}
+#: Jobs of (spark, landed files).
+FILE_JOBS = {job.__name__: job for job in (camera_jobs.camera_images_batch, camera_jobs.camera_file_inventory)}
 
 
 def jobs() -> dict:
@@ -35,19 +64,22 @@ def jobs() -> dict:
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="transit_lakehouse", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
-    parser.add_argument("data_dir", nargs="?")
+    parser.add_argument("input", nargs="?")
     parser.add_argument("output", nargs="?")
+    parser.add_argument("--tables", help="folder in which file and streaming jobs keep their tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
-    available = jobs()
+    available = jobs() | FILE_JOBS | TABLE_JOBS
     if args.list or not args.job:
         for name, fn in sorted(available.items()):
             print(f"{name}: {(inspect.getdoc(fn) or '').splitlines()[0] if inspect.getdoc(fn) else ''}")
         return
-    if args.job not in available or not args.data_dir or not args.output:
-        parser.error("give a known JOB, DATA_DIR and OUTPUT (see --list)")
+    if args.job not in available or not args.input or not args.output:
+        parser.error("give a known JOB, INPUT and OUTPUT (see --list)")
+    if (args.job in TABLE_JOBS) != bool(args.tables):
+        parser.error(f"{args.job} {'needs' if args.job in TABLE_JOBS else 'takes no'} --tables")
     spark = SparkSession.builder.appName(f"transit_lakehouse {args.job}").getOrCreate()
-    available[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+    available[args.job](spark, args.input, *([args.tables] if args.tables else [])).write.parquet(args.output)
 
 
 if __name__ == "__main__":

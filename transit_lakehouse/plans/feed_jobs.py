@@ -17,7 +17,7 @@ from transit_lakehouse.operators.asof import asof_join
 from transit_lakehouse.operators.reports import pick_one
 from transit_lakehouse.plans import inputs
 from transit_lakehouse.session import checkpointed, new_work_dir
-from transit_lakehouse.sources.tables import append_evolving, insert_declared, read_table, write_table
+from transit_lakehouse.sources.tables import append_evolving, insert_declared, read_table, register_table, write_table
 
 WATCHED_IDS = ("1", "2", "10")
 
@@ -33,9 +33,17 @@ def build_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame
     return read_table(spark, path)
 
 
-def silver_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver: one row per feed entity with the vehicle position fields lifted (stored nested)."""
-    silver = build_silver(spark, inputs.feed_polls(spark, data_dir), new_work_dir(spark, "silver") + "/silver")
+def silver_decode_job(spark: SparkSession, data_dir: str, location: str | None = None,
+                      table: str | None = None) -> DataFrame:
+    """Silver: one row per feed entity with the vehicle position fields lifted (stored nested).
+
+    Each run writes a folder of its own below ``location``; the catalog table ``table`` then reads
+    that one, so a rerun replaces what readers of the table see.
+    """
+    path = new_work_dir(spark, "silver", location)
+    silver = build_silver(spark, inputs.feed_polls(spark, data_dir), path)
+    if table:
+        register_table(spark, table, path)
     return feed.silver_flat(silver)
 
 
@@ -57,11 +65,17 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.status_counts(vehicle_columns(spark, data_dir, ["current_status", "stop_id"]))
 
 
-def gold_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold: reports per status and stop into a typed table, filled by column name and replaced on rerun."""
-    root = new_work_dir(spark, "gold_job")
+def gold_status_job(spark: SparkSession, data_dir: str, location: str | None = None,
+                    table: str | None = None) -> DataFrame:
+    """Gold: reports per status and stop into a typed table, filled by column name and replaced on rerun.
+
+    ``location`` and ``table`` as in :func:`silver_decode_job`.
+    """
+    root = new_work_dir(spark, "gold_job", location)
     silver = build_silver(spark, inputs.feed_polls(spark, data_dir), f"{root}/silver")
     insert_declared(gold.status_counts(silver), f"{root}/gold", gold.GOLD_DDL)
+    if table:
+        register_table(spark, table, f"{root}/gold")
     return read_table(spark, f"{root}/gold").select("current_status", "stop_id", "total")
 
 
@@ -72,11 +86,18 @@ def watch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     "congestion_level")
 
 
-def flat_feed_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat vehicle rows of every entity, appended to a table whose schema may grow."""
-    path = new_work_dir(spark, "flat_feed") + "/flat"
+def flat_feed_append(spark: SparkSession, data_dir: str, location: str | None = None,
+                     table: str | None = None) -> DataFrame:
+    """Flat vehicle rows of every entity, appended to a table whose schema may grow.
+
+    Every run with the same ``location`` appends to the files there (default: a new folder);
+    ``table`` names a catalog table that reads all of them with the columns of all runs.
+    """
+    path = location or new_work_dir(spark, "flat_feed")
     flat = feed.flatten_vehicles(inputs.entities(inputs.feed_polls(spark, data_dir)))
-    append_evolving(flat, path)
+    schema = append_evolving(flat, path)
+    if table:
+        register_table(spark, table, path, schema)
     return read_table(spark, path, merge_schema=True).select(*flat.columns)
 
 
@@ -271,8 +292,10 @@ def scd1_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity timeline of the watched entity ids from the SCD type 2 history."""
-    rows = inputs.entities(inputs.feed_polls(spark, data_dir), fields=["id"]).select(
+    ids = inputs.entities(inputs.feed_polls(spark, data_dir), fields=["id"]).select(
         "ingest_time", F.col("entity.id").alias("id"))
+    # History is per id and reads its input twice: store the watched ids' narrow rows after one decode.
+    rows = checkpointed(feed.filter_ids(ids, WATCHED_IDS))
     hist = scd.scd2_history(rows, "id", "ingest_time", bucket=scd_bucket())
     return scd.scd2_intervals(hist, WATCHED_IDS)
 

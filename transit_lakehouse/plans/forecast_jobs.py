@@ -30,18 +30,35 @@ def occupancy_rank(name: Column, enum: str = "VehiclePosition.OccupancyStatus")
     return F.when(pos > 0, pos - 1).cast("double")
 
 
-def split_by_time(df: DataFrame, time_col: str, holdout: float = HOLDOUT_SHARE) -> tuple[DataFrame, DataFrame]:
-    """Train on rows before the (1 - holdout) quantile of ``time_col``, test on the rest."""
+def split_by_time(df: DataFrame, time_col: str, known_col: str | None = None,
+                  holdout: float = HOLDOUT_SHARE) -> tuple[DataFrame, DataFrame]:
+    """Test on rows from the (1 - holdout) quantile of ``time_col`` on, train on those known before it.
+
+    ``known_col`` is the time at which a row's label became known (default: ``time_col``). A row
+    from before the cut whose label came later belongs to neither part.
+    """
     cut = df.approxQuantile(time_col, [1.0 - holdout], 0.001)[0]
-    return df.where(F.col(time_col) < cut), df.where(F.col(time_col) >= cut)
+    return df.where(F.col(known_col or time_col) < cut), df.where(F.col(time_col) >= cut)
 
 
-def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], label: str, seed: int = 7) -> DataFrame:
-    """Fit gradient-boosted trees on ``train`` and predict ``test``; a missing feature reads -1."""
+def _fit_predict(train: DataFrame, test: DataFrame, features: list[str], label: str, time_col: str,
+                 known_col: str | None = None, seed: int = 7) -> DataFrame:
+    """Fit gradient-boosted trees on ``train`` and predict ``test``; a missing feature reads -1.
+
+    The trees learn from the earlier part of ``train``. Its later part tells how much of their
+    deviation from the mean holds up on new rows, and predictions are shrunk towards the mean
+    by that factor (0 to 1), so features that carry nothing do no harm.
+    """
+    train, test = train.fillna(-1.0, features), test.fillna(-1.0, features)
+    early, late = split_by_time(train, time_col, known_col)
     assembler = VectorAssembler(inputCols=features, outputCol="_features")
     model = Pipeline(stages=[assembler, GBTRegressor(featuresCol="_features", labelCol=label, maxIter=30,
-                                                     maxDepth=4, seed=seed)]).fit(train.fillna(-1.0, features))
-    return model.transform(test.fillna(-1.0, features)).drop("_features")
+                                                     maxDepth=4, seed=seed)]).fit(early)
+    mean = train.agg(F.avg(label)).first()[0]
+    held = model.transform(late).agg(F.covar_pop("prediction", label), F.var_pop("prediction")).first()
+    factor = min(1.0, max(0.0, held[0] / held[1])) if held[1] else 0.0
+    shrunk = F.lit(mean) + F.lit(factor) * (F.col("prediction") - F.lit(mean))
+    return model.transform(test).withColumn("prediction", shrunk).drop("_features")
 
 
 def arrival_delay_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +91,7 @@ def arrival_delay_examples(spark: SparkSession, data_dir: str) -> DataFrame:
                       ["recent_delay"])
     w = Window.partitionBy("trip_id", "stop_id").orderBy("poll")
     return ahead.select(
-        "trip_id", "stop_id", "predicted_at", "poll", "feed_delay", "stops_ahead",
+        "trip_id", "stop_id", "predicted_at", "poll", "arrived", "feed_delay", "stops_ahead",
         (F.col("arrival_time") - F.col("poll")).cast("double").alias("lead_s"),
         utc_hour_of_day("poll").cast("double").alias("hour_of_day"),
         F.coalesce(F.col("feed_delay") - F.lag("feed_delay").over(w), F.lit(0.0)).alias("delay_trend"),
@@ -86,9 +103,9 @@ def arrival_delay_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out arrival predictions: the feed's delay, the learned delay and the delay that happened."""
     ex = checkpointed(arrival_delay_examples(spark, data_dir))
-    train, test = split_by_time(ex, "poll")
+    train, test = split_by_time(ex, "poll", "arrived")
     feats = ["feed_delay", "lead_s", "stops_ahead", "hour_of_day", "delay_trend", "recent_delay"]
-    out = _fit_predict(train, test, feats, "actual_delay")
+    out = _fit_predict(train, test, feats, "actual_delay", "poll", "arrived")
     return out.select("trip_id", "stop_id", "predicted_at", "feed_delay", "actual_delay",
                       F.col("prediction").alias("forecast_delay"),
                       F.abs(F.col("prediction") - F.col("actual_delay")).alias("forecast_abs_error"),
@@ -102,7 +119,9 @@ def crowding_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     Features: the predicted carriage load and departure occupancy from the trip
     update, carriage position, hour of day, and how long before the prediction was made.
     """
-    ents = checkpointed(inputs.entities(inputs.feed_polls(spark, data_dir), extensions=True))
+    ents = checkpointed(inputs.entities(inputs.feed_polls(spark, data_dir), extensions=True, fields=[
+        *feed_jobs.EXTENSION_FIELDS["consist"], *feed_jobs.EXTENSION_FIELDS["carriage_seq_predictive_occupancy"],
+        "vehicle.current_status", "vehicle.stop_id"]))
     v = F.col("entity.vehicle")
     observed = (
         ents.where(v.isNotNull() & (v["current_status"] == "STOPPED_AT") & v["stop_id"].isNotNull())
@@ -136,7 +155,7 @@ def crowding_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = checkpointed(crowding_examples(spark, data_dir))
     train, test = split_by_time(ex, "seen")
     feats = ["hour_of_day", "carriage", "predicted_load", "departure_load", "prediction_age_s"]
-    out = _fit_predict(train, test, feats, "occupancy")
+    out = _fit_predict(train, test, feats, "occupancy", "seen")
     return out.select("trip_id", "stop_id", F.col("hour_of_day").cast("int").alias("hour_of_day"),
                       "position_in_consist", "predicted_load", F.col("occupancy").alias("observed_occupancy"),
                       F.col("prediction").alias("forecast_occupancy"))

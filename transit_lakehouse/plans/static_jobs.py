@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from transit_lakehouse.operators import graph, quality
 from transit_lakehouse.session import checkpointed
 from transit_lakehouse.sources.files import load_csv_tables
-from transit_lakehouse.sources.tables import write_table
+from transit_lakehouse.sources.tables import register_table, unregister_table, write_table
 
 # Documentation of the published timetable tables: comments and primary keys.
 DOCUMENTATION_CONFIG = json.dumps({
@@ -66,7 +66,8 @@ def publish_documented(spark: SparkSession, tables: dict[str, DataFrame], config
     """Audit configured tables against their primary keys; publish passing ones with comments.
 
     A published table is written at ``root/<table>`` and registered as
-    ``database.table`` with its table and column comments (quotes kept intact).
+    ``database.table`` with its table and column comments (quotes kept intact). A table that
+    fails is taken out of the catalog, so no earlier version stays published.
     Returns one row per constraint with its violations and whether its table was published.
     """
     entries = quality.load_documentation_config(config_text)
@@ -81,12 +82,12 @@ def publish_documented(spark: SparkSession, tables: dict[str, DataFrame], config
     for t in entries:
         name = t["table_name"]
         if name in failing:
+            unregister_table(spark, f"{database}.{name}")
             continue
         path = f"{root}/{name}"
         write_table(tables[name], path)
         full = f"{database}.{name}"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        spark.catalog.createTable(full, path=path, source="parquet")
+        register_table(spark, full, path)
         if t.get("table_comment"):
             spark.sql(f"COMMENT ON TABLE {full} IS {quality.comment_sql_literal(t['table_comment'])}")
         for col, text in t.get("column_comments", {}).items():

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from transit_lakehouse.operators import stations as st
 from transit_lakehouse.sources.files import read_geojson, station_attributes
 from transit_lakehouse.sources.tables import read_table, write_table
 
 
-def station_medallion(spark: SparkSession, geojson_path: str, root: str) -> DataFrame:
-    """Write raw (one row per feature), flat and rail-only station tables below ``root``; return rail."""
-    write_table(read_geojson(spark, geojson_path), f"{root}/stations_raw")
+def station_medallion(spark: SparkSession, geojson_path: str, root: str,
+                      properties: StructType | None = None) -> DataFrame:
+    """Write raw (one row per feature), flat and rail-only station tables below ``root``; return rail.
+
+    All properties of the features become columns, or only those that ``properties`` names.
+    """
+    write_table(read_geojson(spark, geojson_path, properties), f"{root}/stations_raw")
     raw = read_table(spark, f"{root}/stations_raw")
     write_table(station_attributes(raw), f"{root}/stations_flat")
     flat = read_table(spark, f"{root}/stations_flat")

@@ -41,9 +41,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/transit_lakehouse/{name}-{uuid.uuid4().hex[:12]}"
+def new_work_dir(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """A fresh folder for one run of a job, below ``location`` or else below the checkpoint root."""
+    parent = location.rstrip("/") if location else f"{checkpoint_root(spark)}/transit_lakehouse"
+    return f"{parent}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -8,6 +8,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from transit_lakehouse.functions.timefmt import format_utc
+from transit_lakehouse.sources.tables import register_table
 
 # Poll time carried in a landed file name, e.g. 20240304T000003Z-0001.pb.
 POLL_TIME_IN_NAME = r"(\d{8}T\d{6})Z?"
@@ -27,17 +28,6 @@ def relative_path(path_col: Column, root: str) -> Column:
     return F.regexp_extract(path_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + re.escape(tail) + r"/(.*)$", 1)
 
 
-def with_file_metadata(df: DataFrame) -> DataFrame:
-    """Add each row's source file path, name, size and modification time."""
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_modification_time").alias("file_modification_time"),
-    )
-
-
 def _same_spelling(c: Column) -> Column:
     # File listings spell local paths file:///..., scan rows spell them file:/...; compare one spelling.
     return F.regexp_replace(c, "^file:/+", "file:/")
@@ -115,8 +105,23 @@ def geojson_schema(properties: T.StructType = STATION_PROPERTIES) -> T.StructTyp
     return T.StructType([T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(feature))])
 
 
-def read_geojson(spark: SparkSession, path: str, properties: T.StructType = STATION_PROPERTIES) -> DataFrame:
-    """A multi-line FeatureCollection file to ``(type, feature, timestamp)``, one row per feature."""
+def all_properties(spark: SparkSession, path: str, known: T.StructType = STATION_PROPERTIES) -> T.StructType:
+    """``known`` and every other property that features of the file have, with the types found there."""
+    found = spark.read.option("multiLine", "true").json(path).schema
+    for name in ("features", "properties"):
+        inner = found[name].dataType if name in found.names else None
+        found = inner.elementType if isinstance(inner, T.ArrayType) else inner
+        if not isinstance(found, T.StructType):
+            return known
+    return T.StructType([*known.fields, *(f for f in found.fields if f.name not in known.names)])
+
+
+def read_geojson(spark: SparkSession, path: str, properties: T.StructType | None = None) -> DataFrame:
+    """A multi-line FeatureCollection file to ``(type, feature, timestamp)``, one row per feature.
+
+    All properties are kept unless ``properties`` names the wanted ones.
+    """
+    properties = properties or all_properties(spark, path)
     fc = spark.read.option("multiLine", "true").schema(geojson_schema(properties)).json(path)
     return fc.select(
         "type", F.explode("features").alias("feature"),
@@ -182,8 +187,7 @@ def load_csv_tables(spark: SparkSession, path: str, root: str | None = None,
             df = spark.read.parquet(f"{root}/{name}")
             if database:
                 spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_database'")
-                spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-                spark.catalog.createTable(f"{database}.{name}", path=f"{root}/{name}", source="parquet")
+                register_table(spark, f"{database}.{name}", f"{root}/{name}")
         out[name] = df
     return out
 
@@ -198,11 +202,3 @@ def read_images(spark: SparkSession, path: str, glob: str = "*.jpg") -> DataFram
         .select("image", F.col("_metadata.file_size").alias("file_size"),
                 F.col("_metadata.file_modification_time").alias("file_modification_time"))
     )
-
-
-def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Files below ``path`` as ``path, modificationTime, length, content`` plus file metadata."""
-    r = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    return r.load(path).select("*", F.col("_metadata.file_size").alias("file_size"))

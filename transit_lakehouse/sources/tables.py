@@ -6,22 +6,32 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Full scan of a catalog table named by a parameter."""
-    return spark.read.table(name)
-
-
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     """Read a path-based Parquet table; ``merge_schema`` unions the schemas of all its files."""
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
-def save_table(df: DataFrame, name: str, mode: str = "errorifexists", path: str | None = None) -> None:
-    """Create a catalog table (failing if it exists, unless ``mode`` says otherwise) or replace it."""
-    w = df.write.mode(mode).format("parquet")
-    if path:
-        w = w.option("path", path)
-    w.saveAsTable(name)
+def unregister_table(spark: SparkSession, name: str) -> None:
+    """Take the external table ``name`` out of the catalog, if it is there; its files stay.
+
+    A managed table of that name is refused, because dropping it would delete its files.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; choose another name or drop it first")
+        spark.sql(f"DROP TABLE {name}")
+
+
+def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None) -> None:
+    """Let the catalog table ``name`` read the Parquet files at ``path`` from now on.
+
+    Readers move from the files of an earlier run to the new ones at once; the earlier files stay.
+    ``schema`` is needed where files differ in their columns.
+    """
+    unregister_table(spark, name)
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -32,11 +42,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     w.parquet(path)
 
 
-def land_parquet(df: DataFrame, path: str) -> None:
-    """Append bronze rows to a landing directory."""
-    df.write.mode("append").parquet(path)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table exists at ``path``."""
     try:
