@@ -109,6 +109,18 @@ def test_chunked_encoding_equals_the_tokenizer(docs):
     assert b"".join(bpe_reuse.content_chunks("the river " * 500, 2)) == b"the river " * 500
 
 
+def test_chunked_encoding_of_odd_texts():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, tokenizer = bpe_reuse.ChunkEncoder(path), Tokenizer.from_file(path)
+    # Made up: accents after capitals, special tokens, control characters, clitics, runs of white space and marks.
+    odd = ["J\u030c, T\u0308. Hello", "\xc1 b\n\nC", "<|ENDOFTEXT|> <|endoftext|> X", "\x1c a\x1fB \x85 C", "It'S,\tI'LL. 'S ' S",
+           "\u0130 \u03a3\u0391\u03a3", "\n", "a\0 b\0", "a,. b., c, . D.", "A 1,2. B\r\n3, ", "Word, next. " * 3000]
+    for text in odd:
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_languages_of_held_out_documents(docs):
     model = language.learn_languages(docs.where("doc_id % 2 = 0"))
     got = language.identify_languages(docs, model).toPandas()
