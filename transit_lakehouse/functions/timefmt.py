@@ -6,7 +6,7 @@ epoch seconds. Every conversion here reads or writes UTC explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, functions as F
 
 POLL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -23,11 +23,6 @@ def format_utc(ts: str | Column) -> Column:
     return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), POLL_TIME_FORMAT)
 
 
-def stamp_ingest_time(df: DataFrame, column: str, name: str = "timestamp") -> DataFrame:
-    """Add ``name``: the instant in ``column`` as a UTC ISO string that sorts in time order."""
-    return df.withColumn(name, format_utc(column))
-
-
 def hour_start(epoch_seconds: str | Column) -> Column:
     """Epoch seconds truncated to the UTC hour, as a timestamp."""
     c = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds

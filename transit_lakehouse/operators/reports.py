@@ -56,15 +56,11 @@ def dedup_reports(flat: DataFrame, keys: Sequence[str] = ("timestamp", "trip_id"
 
 def dwell_hotspots(reports: DataFrame, keys: Sequence[str] = ("latitude", "longitude", "trip_id"),
                    min_reports: int = 3) -> DataFrame:
-    """Groups of identical position and trip with at least ``min_reports`` rows, largest first.
+    """Groups of identical position and trip with at least ``min_reports`` rows, in no order.
 
     ``count`` reads as minutes waited under one report a minute.
     """
-    return (
-        reports.groupBy(*keys).count()
-        .where(F.col("count") >= min_reports)
-        .orderBy(F.col("count").desc(), *[F.col(k).asc_nulls_first() for k in keys])
-    )
+    return reports.groupBy(*keys).count().where(F.col("count") >= min_reports)
 
 
 def hex_dwell_hotspots(reports: DataFrame, resolution: int = 11, min_reports: int = 3) -> DataFrame:

@@ -39,12 +39,6 @@ def map_station_layer(rail: DataFrame) -> DataFrame:
         "geom_wkt", wkt_point("point_lon", "point_lat"))
 
 
-def map_layers(stations: DataFrame, dwell: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Map-ready station and wait layers."""
-    waits = dwell.select("latitude", "longitude", "trip_id", F.col("count").alias("mins_wait"))
-    return map_station_layer(stations), waits
-
-
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)

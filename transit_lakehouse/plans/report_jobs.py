@@ -26,17 +26,20 @@ def report_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.dedup_reports(inputs.vehicle_reports(spark, data_dir).select(*REPORT_COLUMNS))
 
 
-def dwell_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions a trip reported more than twice, largest first."""
+def _waits(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = rp.dedup_reports(inputs.vehicle_reports(spark, data_dir).select(
         "ingest_time", "id", "timestamp", "trip_id", "latitude", "longitude"))
     return rp.dwell_hotspots(reports)
 
 
+def dwell_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions a trip reported more than twice, largest first."""
+    return rp.ordered(_waits(spark, data_dir), F.col("count").desc())
+
+
 def map_wait_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map layer of where trains waited, with the wait in minutes (one report a minute)."""
-    return dwell_hotspots(spark, data_dir).select("latitude", "longitude", "trip_id",
-                                                  F.col("count").alias("mins_wait"))
+    return _waits(spark, data_dir).select("latitude", "longitude", "trip_id", F.col("count").alias("mins_wait"))
 
 
 def hex_cells(spark: SparkSession, data_dir: str, resolution: int = 11) -> DataFrame:

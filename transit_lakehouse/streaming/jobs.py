@@ -222,14 +222,15 @@ def scd_history(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ gold and counts
 
-def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
-    """Replace gold with the reports per status and stop of all silver rows."""
-    write_table(gold.status_counts(read_table(spark, silver_path)), gold_path)
+def refresh_gold(spark: SparkSession, parts_path: str, gold_path: str) -> None:
+    """Replace gold with the reports per status and stop, summed over the counts of all batches."""
+    parts = read_table(spark, parts_path)
+    write_table(parts.groupBy("current_status", "stop_id").agg(F.sum("total").alias("total")), gold_path)
 
 
 def stream_row_count(spark: SparkSession, silver_path: str, count_path: str, checkpoint: str) -> None:
     """Running count of silver rows, kept as streaming state and written as a one-row table."""
-    counts = stream_table(spark, silver_path).groupBy().agg(F.count(F.lit(1)).alias("count"))
+    counts = gold.row_count(stream_table(spark, silver_path))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(count_path)
@@ -275,9 +276,7 @@ def incremental_medallion(spark: SparkSession, landing: str, root: str) -> DataF
     """
     stream = stream_files(spark, landing, f"{root}/_schemas/landing")
     run_available(stream.writeStream.foreachBatch(MedallionSink(root)), f"{root}/_checkpoints/medallion")
-    parts = read_table(spark, f"{root}/gold_parts")
-    totals = parts.groupBy("current_status", "stop_id").agg(F.sum("total").alias("total"))
-    write_table(totals, f"{root}/gold")
+    refresh_gold(spark, f"{root}/gold_parts", f"{root}/gold")
     return read_table(spark, f"{root}/gold")
 
 
