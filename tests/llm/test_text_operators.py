@@ -160,6 +160,17 @@ def test_main_text(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got)
 
 
+def test_main_text_in_marked_wrappers():
+    story = "<h1>Head</h1>" + "<p>A part of the story with quite a few words in it, and then some more.</p>" * 4
+    want = "\n".join(["Head", *["A part of the story with quite a few words in it, and then some more."] * 4])
+    menu, side = "<nav><a href='/'>Home</a></nav>", "<div class='sidebar'>Side</div>"
+    comments = "<div id='comments'>" + "<div class='comment'><p>A reader says a word or two about it.</p></div>" * 20 + "</div>"
+    for body in (f"<article>{story}</article>", f"<div>{story}</div>"):
+        assert html_text.main_text(f"<body><div class='site has-sidebar'>{menu}{body}{side}</div><footer>End</footer>") == want
+        assert html_text.main_text(f"<body><form id='aspnetForm'><input type='hidden'>{menu}{body}{side}</form>") == want
+        assert html_text.main_text(f"<body>{menu}{body}{comments}<form class='search'>Find</form>") == want
+
+
 def test_archives_hold_equal_payloads_once(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     rows = [(7, "u7", long), (3, None, long), (5, "a\r\nb", "short"), (6, "u6", "short"), (8, "u8", None), (9, "u9", long + "!")]

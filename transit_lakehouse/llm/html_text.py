@@ -15,9 +15,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data dfn em font i kbd mark q s samp small span strike strong sub sup "
              "time tt u var wbr br img".split())
 #: Elements that never belong to the main text.
-OUTSIDE = set("head script style noscript template nav footer aside form button select textarea iframe svg canvas "
+OUTSIDE = set("head script style noscript template nav footer aside button select textarea iframe svg canvas "
               "object dialog menu".split())
-#: Words in a class, id or role that mark menus, adverts, notices and the like.
+#: Words in a class, id or role that mark menus, adverts, notices and the like, unless the element holds the text.
 OUTSIDE_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
                     "consent contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter "
                     "notice pagination popup promo promotion recommended related respond search share sharing sidebar "
@@ -38,8 +38,11 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.outside = ["body"], [0], [False]
         self.open, self.block, self.texts = [0], 0, []
+        self.marked: dict[int, bool] = {}  # elements that may be menus and the like; True if named so
         self.feed(html)
         self.close()
+        if self.marked:
+            self._leave_out_marked()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
@@ -51,11 +54,14 @@ class _Page(HTMLParser):
             self.texts.append((self.open[-1], self.block, " "))
         if tag in VOID:
             return
-        parent = self.open[-1]
+        parent, found = self.open[-1], dict(attrs)
+        outside = self.outside[parent] or self._is_outside(tag, found)
+        if not outside and tag not in _KEPT_WHOLE:
+            self._mark(tag, found)
         self.open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
-        self.outside.append(self.outside[parent] or self._is_outside(tag, dict(attrs)))
+        self.outside.append(outside)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -79,13 +85,53 @@ class _Page(HTMLParser):
     def _is_outside(self, tag: str, attrs: dict) -> bool:
         if tag in OUTSIDE or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
-        if tag in _KEPT_WHOLE:
-            return False
-        if "display:none" in (attrs.get("style") or "").replace(" ", "").lower():
-            return True
-        words = set(re.findall("[a-z]+", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower()))
-        in_article = any(self.tags[k] in ("article", "main") for k in self.open)
-        return bool(words & OUTSIDE_WORDS) or not in_article and (tag == "header" or "header" in words)
+        return tag not in _KEPT_WHOLE and "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
+
+    def _mark(self, tag: str, attrs: dict) -> None:
+        names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower().split()
+        words = [set(re.findall("[a-z]+", name)) for name in names]
+        listed = OUTSIDE_WORDS
+        if not any(self.tags[k] in ("article", "main") for k in self.open):
+            listed = OUTSIDE_WORDS | {"header"}
+            words += [{"header"}] * (tag == "header")
+        if tag == "form" or any(w & listed for w in words):
+            self.marked[len(self.tags)] = any(w and w <= listed for w in words)
+
+    def _leave_out_marked(self) -> None:
+        """Marked elements are outside the main text, except those that hold it.
+
+        An element stays if it encloses a main element or a large article, or has more unlinked
+        text than all that stays without it. One whose whole name is on the list, such as
+        ``comments``, needs the largest article or, on pages without article and main elements,
+        nine times that text: comments and notices are often longer than the article. What stays
+        is still subject to the densities.
+        """
+        n, parents = len(self.tags), self.parents
+        own, linked, nearest = [0] * n, [False] * n, [0] * n
+        for k in range(1, n):
+            linked[k] = self.tags[k] == "a" or linked[parents[k]]
+            nearest[k] = k if k in self.marked else nearest[parents[k]]
+        for at, _, text in self.texts:
+            own[at] += 0 if linked[at] else len(text) - text.count(" ")
+        direct, size, article, has_main = [0] * n, own[:], [0] * n, [False] * n
+        for k in range(n - 1, -1, -1):
+            direct[nearest[k]] += own[k]
+            if k:
+                up = parents[k]
+                size[up] += size[k]
+                article[up] = max(article[up], article[k], size[k] if self.tags[k] == "article" else 0)
+                has_main[up] |= has_main[k] or self.tags[k] == "main" and not self.outside[k]
+        stays = {k for k, named in self.marked.items()
+                 if has_main[k] or article[k] and article[k] * (1 if named else 3) >= article[0]}
+        kept = direct[0] + sum(direct[k] for k in stays)
+        told = any(tag in ("article", "main") and not out for tag, out in zip(self.tags, self.outside))
+        for k in sorted(self.marked.keys() - stays, key=lambda k: (self.marked[k], -size[k], k)):
+            if not (told and self.marked[k]) and size[k] > kept * (9 if self.marked[k] else 1):
+                stays.add(k)
+                kept += direct[k]
+        for k in range(1, n):
+            self.outside[k] |= self.outside[parents[k]] or k in self.marked and k not in stays
+        self.texts = [t for t in self.texts if not self.outside[t[0]]]
 
 
 def main_text(html: str) -> str:
