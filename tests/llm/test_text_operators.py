@@ -171,6 +171,15 @@ def test_main_text_in_marked_wrappers():
         assert html_text.main_text(f"<body>{menu}{body}{comments}<form class='search'>Find</form>") == want
 
 
+def test_main_text_held_directly_by_elements_on_the_path():
+    lines = ["The river was wide and the <i>people</i> of the town went there with their children."] * 14
+    quote = ["And when morning came they all went home again, one after the other, as they had come. " * 3] * 3
+    page = f"<body><nav><a href='/'>Home</a></nav><div>{'<br>'.join(lines)}<blockquote>{''.join(f'<p>{q}</p>' for q in quote)}</blockquote></div>"
+    want = [" ".join(lines).replace("<i>", "").replace("</i>", ""), *(q.strip() for q in quote)]
+    assert html_text.main_text(page) == "\n".join(want)
+    assert html_text.main_text(page.replace("</div>", "</div>Top")) == "\n".join(want)
+
+
 def test_archives_hold_equal_payloads_once(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     rows = [(7, "u7", long), (3, None, long), (5, "a\r\nb", "short"), (6, "u6", "short"), (8, "u8", None), (9, "u9", long + "!")]

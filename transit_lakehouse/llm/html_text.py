@@ -141,7 +141,8 @@ def main_text(html: str) -> str:
     characters and tags that belong to links. The element whose children's densities have the
     largest sum holds the text; if an article or main element encloses it, that is taken whole.
     Otherwise the least density on the path from the body sets the threshold by which
-    neighbours of the path, such as further sections, are added; headings always are.
+    neighbours of the path, such as further sections, and text held directly by elements on it
+    are added; headings always are.
     """
     page = _Page(html)
     n, tags, parents = len(page.tags), page.tags, page.parents
@@ -162,15 +163,14 @@ def main_text(html: str) -> str:
             links[up] += links[k] + (tags[k] == "a")
     body_share = link_chars[0] / max(chars[0], 1)
 
-    def density(k: int) -> float:
-        c, t = chars[k], max(inner[k], 1)
+    def density(c: int, linked: int, t: int, a: int) -> float:
         if not c:
             return 0.0
-        linked, plain = link_chars[k], max(c - link_chars[k], 1)
+        t, plain = max(t, 1), max(c - linked, 1)
         base = math.log(c / plain * linked + body_share * c + math.e)
-        return c / t * max(math.log(max(c / max(linked, 1) * t / max(links[k], 1), 1)) / math.log(max(base, 1.001)), 0)
+        return c / t * max(math.log(max(c / max(linked, 1) * t / max(a, 1), 1)) / math.log(max(base, 1.001)), 0)
 
-    densities, sums = [density(k) for k in range(n)], [0.0] * n
+    densities, sums = [density(*of) for of in zip(chars, link_chars, inner, links)], [0.0] * n
     for k in range(1, n):
         if tags[k] not in INLINE and not page.outside[k]:
             sums[parents[k]] += densities[k]
@@ -178,7 +178,7 @@ def main_text(html: str) -> str:
     path = [best]
     while path[-1]:
         path.append(parents[path[-1]])
-    taken = [False] * n
+    taken, holder, held = [False] * n, list(range(n)), set()
     if whole := [k for k in path if tags[k] in ("article", "main")]:
         taken[whole[-1]] = True
     else:
@@ -187,11 +187,24 @@ def main_text(html: str) -> str:
         for k in range(1, n):
             if parents[k] in on_path and k not in on_path and (densities[k] >= least or tags[k] in _HEADINGS):
                 taken[k] = True
+        for k in range(1, n):
+            if tags[k] in INLINE:
+                holder[k] = holder[parents[k]]
+        direct = {k: [0, 0, 1, 0] for k in path[1:]}
+        for at, _, text in page.texts:
+            if holder[at] in direct:
+                size = len(text) - text.count(" ")
+                direct[holder[at]][0] += size
+                direct[holder[at]][1] += size * in_link[at]
+        for k in range(1, n):
+            if tags[k] == "a" and holder[k] in direct:
+                direct[holder[k]][3] += 1
+        held = {k for k, of in direct.items() if density(*of) >= least}
     for k in range(1, n):
         taken[k] = (taken[k] or taken[parents[k]]) and not page.outside[k]
     blocks: dict[int, list[str]] = {}
     for at, block, text in page.texts:
-        if taken[at]:
+        if taken[at] or holder[at] in held:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
