@@ -148,6 +148,20 @@ def test_surrogates_keep_form_and_tell_values_apart(spark):
     assert sorted(replaced) == numbers and all(a != b for a, b in zip(numbers, replaced))
 
 
+def test_names_of_several_forms_are_replaced():
+    """All texts are made up for the test."""
+    made = surrogates.Surrogates("key")
+    for name in ("Kevin Brown", "Paul Thomas", "Dr. Thomas", "John F. Kennedy", "J. F. Kennedy", "Maria Anna Schmidt-Jones",
+                 "Jean-Paul O'Brien", "Ludwig van Beethoven", "John Fitzgerald Kennedy", "Gabriel García Márquez"):
+        new, _ = made.replace(f"We met {name}. The end.")
+        parts = [w for w in name.replace("-", " ").split() if w[0].isupper() and "." not in w]
+        assert new.startswith("We met ") and new.endswith(". The end.") and not any(w in new for w in parts), name
+    plain = "We met Paul. The end of Vitamin C. The day came."
+    assert made.replace(plain) == (plain, [])
+    names = [name for names in surrogates.GIVEN_NAMES.values() for name in names.split()]
+    assert len(names) == len(set(names))
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body class='has-sidebar'><header>Site</header>"
             "<nav><a href='/'>Home</a></nav><div class='ad'>Buy</div>{0}<h1>Head &amp;amp;  line</h1><p><b>First\n  part.<br><p>Second"

@@ -9,20 +9,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, functions as F
 
 from transit_lakehouse.llm.common import with_text_columns
+from transit_lakehouse.llm.names import FAMILY_NAMES, GIVEN_NAMES
 
-#: Given names by script and gender; a surrogate comes from the same list.
-GIVEN_NAMES = {
-    ("latin", "f"): "Alice Amelia Angela Barbara Brigitte Camille Carmen Caroline Catherine Charlotte Claudia Deborah Elena "
-                    "Elizabeth Emily Emma Francesca Gabriela Hannah Heidi Helen Ingrid Isabelle Jennifer Jessica Julia Karen Laura "
-                    "Linda Lucia Margaret Maria Martina Mary Michelle Monika Nancy Olivia Patricia Pilar Rebecca Sabine Sandra "
-                    "Sarah Sofia Sophie Stephanie Susan Ursula Valentina",
-    ("latin", "m"): "Alejandro Alexander Andrew Anthony Antonio Benjamin Carlos Charles Christopher Daniel David Diego Edward "
-                    "Fernando Francisco Friedrich George Guillaume Gustav Heinrich Henry Hugo Jacques James Javier John Joseph "
-                    "Juan Klaus Laurent Luis Manuel Matthew Michael Miguel Nicolas Olivier Pablo Patrick Paul Peter Philippe "
-                    "Richard Robert Stefan Steven Thomas Timothy William Wolfgang",
-    ("cyrillic", "f"): "Анна Валентина Вера Галина Дарья Екатерина Елена Ирина Ксения Людмила Мария Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "m"): "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Иван Игорь Михаил Николай Олег Павел Сергей Юрий",
-}
 _GIVEN = {name: (names.split(), k) for names in GIVEN_NAMES.values() for k, name in enumerate(names.split())}
 TITLES = set("Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split())
 #: Letters and digits are replaced by others of their set, so that the form of a word stays.
@@ -41,8 +29,13 @@ _NUMBER = re.compile(
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
     r"|\d{3}([.-])\d{3}\6\d{4})(?![\d-]))(?!\w)")
 _BANK = re.compile(r"[A-Z](?<!\w.)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
-_CAPITAL = "[A-ZÀ-ÖØ-ÞΑ-ΩА-Я]"
-_NAME = re.compile(rf"{_CAPITAL}(?<!\w.)[^\W\d_]+(?=(\.? )({_CAPITAL}[^\W\d_]+))")
+_CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"
+#: A capitalised word, also one like O'Brien or Jean-Paul, or an initial.
+_WORD = rf"{_CAPITAL}(?<!\w.)(?:[^\W\d_]++|(?=['’]{_CAPITAL})|(?!\w))(?:['’-]{_CAPITAL}[^\W\d_]++)*+"
+_BETWEEN = "(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ter|ten|zu|bin|al) )*+"
+_NAME = re.compile(_WORD)
+_NEXT_NAME = re.compile(rf" {_BETWEEN}({_WORD})")
+_AFTER_SHORT = re.compile(rf"(?:\. ?| ){_BETWEEN}({_WORD})")
 
 
 class Surrogates:
@@ -91,10 +84,15 @@ class Surrogates:
             out.append(c)
         return "".join(reversed(out))
 
+    def _name(self, part: str) -> str:
+        if part not in _GIVEN:
+            return self.spelled("family", part)
+        names, k = _GIVEN[part]
+        return names[self.successor("given" + names[0], k, len(names))]
+
     def _replaced(self, kind: str, text: str) -> str:
-        if kind == "given":
-            names, k = _GIVEN[text]
-            return names[self.successor("given" + names[0], k, len(names))]
+        if kind in ("given", "family"):  # a listed name has one surrogate, whichever part of a name it is
+            return "".join(self._name(part) for part in re.split("(['’-])", text))
         if kind == "email":
             name, _, domain = text.rpartition("@")
             host, _, top = domain.rpartition(".")
@@ -134,12 +132,42 @@ def _check_digit(digits: str) -> int:
     return -total % 10
 
 
+def _is_given(word: str) -> bool:
+    return word in _GIVEN or "-" in word and word.partition("-")[0] in _GIVEN
+
+
+def _name_from(text: str, m: re.Match) -> tuple[list[tuple[str, str]], int]:
+    """The parts, with their kinds, of the name that starts with a title, given name or initial, and its end."""
+    word, end, titled, family, parts = m[0], m.end(), False, False, []
+    while True:
+        short = len(word) == 1 or word in TITLES
+        if word in TITLES and not parts:
+            titled = True
+        elif len(word) > 1:
+            if not family and _is_given(word):
+                parts.append((word, "given"))
+            elif word not in TITLES and (word in FAMILY_NAMES or not family and (titled or parts)):
+                parts.append((word, "family"))
+                family = True
+            else:
+                break
+        end = m.end()
+        m = (_AFTER_SHORT if short else _NEXT_NAME).match(text, end)
+        if not m:
+            break
+        word = m[1]
+    if not family and parts:  # the last of several given names is the family name
+        parts = [*parts[:-1], (parts[-1][0], "family")] if titled or len(parts) > 1 else []
+    return parts, end
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of personal data, in order and without overlaps.
 
     Emails, secrets after words such as ``token =``, network addresses, account and card numbers,
-    social security, phone and bank account numbers, and names: a known given name or a title
-    with a capitalised word after it. Where such a name's parts return alone, they count too.
+    social security, phone and bank account numbers, and names: known given names or a title
+    with a capitalised word after them, or an initial with a known family name. Initials may stand
+    between. Where such a name's parts return alone, they count too.
     """
     found = []
     if "@" in text:
@@ -161,12 +189,13 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             found.append((*m.span(), next(k for k, v in m.groupdict().items() if v)))
         at = _DIGITS.search(text, m.end() if m else at.end())
     names: dict[str, str] = {}
+    done = 0
     for m in _NAME.finditer(text):
-        first, gap, second = m[0], *m.groups()
-        if first in _GIVEN and gap == " " and second not in _GIVEN:
-            names |= {first: "given", second: "family"}
-        elif first in TITLES and second not in _GIVEN:
-            names[second] = "family"
+        word = m[0]
+        if m.start() >= done and (word in TITLES or _is_given(word) or len(word) == 1 and text.startswith(".", m.end())):
+            parts, done = _name_from(text, m)
+            for part, kind in parts:
+                names.setdefault(part, kind)
     if names:
         alone = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)")
         found += [(*m.span(), names[m[0]]) for m in alone.finditer(text)]
