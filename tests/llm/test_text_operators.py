@@ -130,6 +130,19 @@ def test_languages_of_held_out_documents(docs):
     assert set(got[got["doc_id"].isin([300, 301, 302, 304])]["lang_pred"]) == {"und"} and got["score"].between(0, 1).all()
 
 
+def test_languages_of_single_letters(spark):
+    """The labelled texts are made up for the test."""
+    rows = [(k, "a river and a town with a bridge" if k % 2 else "der Fluss y la ciudad y el puente", "en" if k % 2 else "xx") for k in range(40)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["A.", "y", " - a - ", "ж", "1.", "", None]
+    got = language.identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    found = {r["text"]: (r["lang_pred"], r["score"] > 0.5) for r in got}
+    assert found["A."] == found[" - a - "] == ("en", True) and found["y"] == ("xx", True) and found["ж"][0] != "und"
+    assert [found[t] for t in ("1.", "", None)] == [("und", False)] * 3
+    assert [language.text_ngrams(["a", "b c", "?", "de"], n)[1].tolist()[2] for n in (3, 4, 6)] == [0, 0, 0]
+    assert all((language.text_ngrams(["a", "b c", "de"], n)[1] > 0).all() for n in (2, 3, 4, 6))
+
+
 def test_surrogates_keep_form_and_tell_values_apart(spark):
     """All persons and numbers here are made up."""
     text = "Mr. John Smith (john.smith@mail.test, +1 (555) 010-9999, 4111 1111 1111 1111) of 10.1.2.3. Smith paid 12.50 in 2024."

@@ -27,7 +27,8 @@ def text_ngrams(texts: list[str], n: int = 4) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all letter n-grams of the texts, and each text's number of them.
 
     Texts are lower-cased and every run of other characters is one space, also at both ends, so
-    short words count too. A text without letters has no n-grams.
+    short words count too. Words too short for an n-gram of their own get more spaces after them, so
+    only a text without letters has no n-grams.
     """
     codes = np.frombuffer((" \n" + " \n".join(t.lower() for t in texts) + " ").encode("utf-32-le", "replace"), dtype=np.uint32)
     lengths = np.array([len(t.lower()) + 2 for t in texts])
@@ -39,6 +40,13 @@ def text_ngrams(texts: list[str], n: int = 4) -> tuple[np.ndarray, np.ndarray]:
     keep = letter | first
     keep[1:] |= letter[:-1]
     codes, owner, letter = np.where(letter, codes, 32)[keep], owner[keep], letter[keep]
+    spaces = np.flatnonzero(~letter)
+    sizes = np.diff(spaces) - 1
+    short = (sizes > 0) & (sizes < n - 2)
+    if short.any():
+        times = np.ones(len(codes), dtype=np.int64)
+        times[spaces[1:][short]] = n - 1 - sizes[short]
+        codes, owner, letter = np.repeat(codes, times), np.repeat(owner, times), np.repeat(letter, times)
     if len(codes) < n:
         return np.empty(0, dtype=np.uint64), np.zeros(len(texts), dtype=np.int64)
     size = len(codes) - n + 1
