@@ -175,6 +175,18 @@ def test_names_of_several_forms_are_replaced():
     assert len(names) == len(set(names))
 
 
+def test_spellings_of_a_value_share_a_surrogate():
+    """All values are made up for the test."""
+    made = surrogates.Surrogates("key")
+    for spellings in (["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"], ["John@Mail.test", "john@mail.test"],
+                      ["+1 (555) 010-9999", "+1 555 010 9999", "(555) 010-9999", "555.010.9999"],
+                      ["+49 30 1234567", "+49 30 123 4567"], ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432"]):
+        new = [made.replace(text) for text in spellings]
+        assert all(len(found) == 1 and text != old for (text, found), old in zip(new, spellings))
+        assert len({"".join(c for c in text if c.isalnum()).lower().removeprefix("1" * (text[:2] == "+1")) for text, _ in new}) == 1
+        assert all([c.isupper() for c in a] == [c.isupper() for c in b] for (a, _), b in zip(new, spellings) if "@" in b)
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body class='has-sidebar'><header>Site</header>"
             "<nav><a href='/'>Home</a></nav><div class='ad'>Buy</div>{0}<h1>Head &amp;amp;  line</h1><p><b>First\n  part.<br><p>Second"

@@ -29,6 +29,8 @@ _NUMBER = re.compile(
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
     r"|\d{3}([.-])\d{3}\6\d{4})(?![\d-]))(?!\w)")
 _BANK = re.compile(r"[A-Z](?<!\w.)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+#: Country codes of phone numbers; all others have three digits.
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"
 #: A capitalised word, also one like O'Brien or Jean-Paul, or an initial.
 _WORD = rf"{_CAPITAL}(?<!\w.)(?:[^\W\d_]++|(?=['’]{_CAPITAL})|(?!\w))(?:['’-]{_CAPITAL}[^\W\d_]++)*+"
@@ -44,7 +46,8 @@ class Surrogates:
     A value is a number within its format (the alphabets of its characters, or a list of names).
     The numbers of a format are ordered by a keyed permutation and each value is replaced by its
     successor in that order. So no two values collide, whichever documents and tasks they are in,
-    no value stays as it is, and no table of replacements has to be kept.
+    no value stays as it is, and no table of replacements has to be kept. The case of emails and
+    the spacing of numbers don't count: all spellings of a value get spellings of one surrogate.
     """
 
     def __init__(self, key: str):
@@ -94,23 +97,27 @@ class Surrogates:
         if kind in ("given", "family"):  # a listed name has one surrogate, whichever part of a name it is
             return "".join(self._name(part) for part in re.split("(['’-])", text))
         if kind == "email":
-            name, _, domain = text.rpartition("@")
+            name, _, domain = "".join(c.lower() if len(c.lower()) == 1 else c for c in text).rpartition("@")
             host, _, top = domain.rpartition(".")
-            return f"{self.spelled('name', name)}@{self.spelled('host', host)}.{top}"
+            new = f"{self.spelled('name', name)}@{self.spelled('host', host)}.{top}"
+            return "".join(n.upper() if c.isupper() and len(n.upper()) == 1 else n for n, c in zip(new, text))
         if kind == "address":
             number = int.from_bytes(bytes(map(int, text.split("."))))
             return ".".join(map(str, self.successor(kind, number, 2**32).to_bytes(4)))
         if kind == "account":  # the last digit keeps its distance from the valid check digit
-            off = (int(text[-1]) - _check_digit(text[:-1])) % 10
-            head = self.spelled(kind, text[:-1])
-            return f"{head}{(_check_digit(head) + off) % 10}"
-        if kind == "phone" and text[0] == "+":  # the country code stays
-            code = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
-            return code + self.spelled(kind, text[len(code):])
+            digits = re.sub(r"\D", "", text)
+            off = (int(digits[-1]) - _check_digit(digits[:-1])) % 10
+            head = self.spelled(kind, digits[:-1])
+            return _spaced(f"{head}{(_check_digit(head) + off) % 10}", text)
+        if kind == "phone":  # a country code stays; numbers without one count as those of +1
+            digits = re.sub(r"\D", "", text)
+            code = _COUNTRY.match(digits)[0] if text[0] == "+" else ""
+            return _spaced(code + self.spelled(f"{kind}{code or 1}", digits[len(code):]), text)
         if kind == "bank":
-            tail = self.spelled(kind, text[4:])
-            digits = "".join(str(int(c, 36)) for c in tail.replace(" ", "") + text[:2] + "00")
-            return f"{text[:2]}{98 - int(digits) % 97:02d}{tail}"
+            plain = text.replace(" ", "")
+            tail = self.spelled(kind, plain[4:])
+            digits = "".join(str(int(c, 36)) for c in tail + text[:2] + "00")
+            return _spaced(f"{text[:2]}{98 - int(digits) % 97:02d}{tail}", text)
         return self.spelled(kind, text)
 
     def replace(self, text: str) -> tuple[str, list[tuple[str, int, int]]]:
@@ -125,6 +132,12 @@ class Surrogates:
         return "".join([*out, text[last:]]), spans
 
 
+def _spaced(value: str, like: str) -> str:
+    """The letters and digits of ``value`` with the other characters of ``like`` between them."""
+    rest = iter(value)
+    return "".join(next(rest) if c.isalnum() else c for c in like)
+
+
 def _check_digit(digits: str) -> int:
     total = 0
     for k, d in enumerate(int(c) for c in reversed(digits) if c.isdigit()):
