@@ -27,10 +27,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; repeated rows go too."""
-    groups = minhash.near_duplicates(docs, words=5, percent=80)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each group of near-duplicates; repeated rows go too.
+
+    Documents without id get one from their text for the comparison, above all usual ids.
+    """
+    from_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), from_text))
+    kept = minhash.near_duplicates(named, words=5, percent=80, id_col="_id").where("kept").select("_id")
+    return named.join(kept, "_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

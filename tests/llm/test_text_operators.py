@@ -50,6 +50,19 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert len(got) == docs.count() and (got["kept"] == (got["doc_id"] == got["component_id"])).all()
 
 
+def test_near_duplicates_without_ids(spark):
+    import corpus_pipeline
+
+    text = " ".join(f"word{k}" for k in range(100))
+    other = " ".join(f"other{k}" for k in range(100))
+    rows = [(None, text), (None, text + " more"), (None, other), (None, other + " more"), (7, other + " and more"), (None, "alone")]
+    df = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = minhash.near_duplicates(df).collect()
+    assert sorted((r["component_id"] or 0, str(r["kept"])) for r in got) == [(0, "None")] * 3 + [(7, "None")] * 2 + [(7, "True")]
+    left = [(r["doc_id"], r["text"]) for r in corpus_pipeline.one_of_each_group(spark, df, "").collect()]
+    assert len(left) == 3 and (7, other + " and more") in left and (None, "alone") in left
+
+
 def test_shards_are_equal_and_hold_the_mixture(docs):
     got = sharding.interleaved_shards(docs, 5).toPandas()
     sizes = got.groupby("shard").size()

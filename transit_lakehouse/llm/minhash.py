@@ -120,7 +120,7 @@ def _parts(texts: list[str]) -> Iterator[tuple[int, int]]:
 
 
 def _sketched(docs: DataFrame, words: int) -> DataFrame:
-    """``id, n_shingles, set_key, bands`` per row; equal sets have equal keys."""
+    """``id, row_key, n_shingles, set_key, bands`` per row; equal sets have equal keys."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
@@ -130,10 +130,10 @@ def _sketched(docs: DataFrame, words: int) -> DataFrame:
                 bands = np.zeros((b - a, BANDS), dtype=np.uint64)
                 for k in range(ROWS):
                     bands = _mixed(bands * _A + coords[:, :, k] + np.arange(BANDS, dtype=np.uint64))
-                yield pd.DataFrame({"id": batch["id"].iloc[a:b], "n_shingles": counts, "set_key": _set_keys(shingles, counts),
+                yield pd.DataFrame({"id": batch["id"].iloc[a:b], "row_key": batch["row_key"].iloc[a:b], "n_shingles": counts, "set_key": _set_keys(shingles, counts),
                                     "bands": list(bands.view(np.int64))})
 
-    return docs.mapInPandas(sketch, "id long, n_shingles long, set_key binary, bands array<long>")
+    return docs.mapInPandas(sketch, "id long, row_key long, n_shingles long, set_key binary, bands array<long>")
 
 
 def _shingled(docs: DataFrame, words: int) -> DataFrame:
@@ -163,21 +163,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     compared with the pivot's whole group, block by block inside tasks that return links only.
 
     A null text, and one without words, has no shingles and no links. Rows that repeat an id are
-    documents of their own; each row is returned. An empty table gives no rows.
+    documents of their own; each row is returned. A document without id is linked like any other,
+    but its ``kept`` is null; a group without any id has a null ``component_id``. An empty table
+    gives no rows.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    rows = rows.withColumn("row_key", F.coalesce("id", F.xxhash64("text")))  # finds texts again, also those without id
     sketched = checkpointed(_sketched(rows, words))
     classes = sketched.where("set_key IS NOT NULL").select("set_key", "bands").dropDuplicates(["set_key"])
     buckets = classes.select(F.col("set_key").alias("node"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = checkpointed(buckets.join(shared, "bucket"))
     candidates = (sketched.join(members.select(F.col("node").alias("set_key")).distinct(), "set_key", "left_semi")
-                  .groupBy("set_key").agg(F.min("id").alias("id")).select("id").distinct())
-    sets = checkpointed(_shingled(rows.join(candidates, "id", "left_semi"), words).dropDuplicates(["set_key"]))
+                  .groupBy("set_key").agg(F.min("row_key").alias("row_key")).select("row_key").distinct())
+    sets = checkpointed(_shingled(rows.join(candidates, "row_key", "left_semi"), words).dropDuplicates(["set_key"]))
     components = _components(members, sets, percent)
-    placed = checkpointed(sketched.drop("bands").join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
+    placed = checkpointed(sketched.drop("bands", "row_key").join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
                           .withColumn("component", F.coalesce("component", "set_key")))
     least = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("component_id"))
     return (placed.join(least, "component", "left")
