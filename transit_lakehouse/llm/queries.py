@@ -6,8 +6,8 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from transit_lakehouse.llm import (bpe_reuse, html_text, language, minhash, packing, sharding, surrogates, vector_dedup,
-                                   vector_search, warc)
+from transit_lakehouse.llm import (bpe_reuse, html_text, language, minhash, packing, scoring, sharding, surrogates,
+                                   vector_dedup, vector_search, warc)
 from transit_lakehouse.llm.tokens import tokenizer_file
 from transit_lakehouse.session import new_work_dir
 
@@ -89,3 +89,13 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = bpe_reuse.encode_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return coded.select("doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learned from nine tenths of them.
+
+    ``held_out`` marks the documents that nothing was learned from.
+    """
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0, F.lit(False))
+    scores = scoring.interpolated_scores(_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
