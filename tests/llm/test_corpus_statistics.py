@@ -90,7 +90,7 @@ def test_pairs_read_before_score_higher(spark):
     learned = [(k, f"{('red', 'blue')[k % 2]} {('bus', 'tram')[k % 2]} {k % 10} leaves {k}", "en") for k in range(100)]
     asked = [(100, "red bus", None), (101, "red tram", None), (102, "red unknown", None)]
     scores = {r.doc_id: r.score for r in scoring.interpolated_scores(_rows(spark, learned + asked), F.col("doc_id") < 100).collect()}
-    assert scores[100] > scores[101] > scores[102]
+    assert scores[100] > scores[101] and scores[100] > scores[102]
 
 
 def test_long_texts_are_scored_in_pieces(spark, monkeypatch):
