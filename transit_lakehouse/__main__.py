@@ -1,6 +1,8 @@
 """Run one job and write its result as Parquet to a new folder.
 
     python -m transit_lakehouse JOB INPUT OUTPUT [--tables FOLDER] [--list]
+    python -m transit_lakehouse lakehouse_build FEEDS OUTPUT --tables FOLDER --timetable FOLDER --database NAME
+    python -m transit_lakehouse delay_alarm_stream BRONZE OUTPUT --tables FOLDER [--keep-running]
 
 For most jobs ``INPUT`` is a folder with the landed tables (``feed_polls.parquet``,
 ``vehicle_reports.parquet``, ``event_log.parquet``, ...). File and streaming jobs read a
@@ -17,8 +19,8 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from transit_lakehouse.plans import (camera_jobs, event_jobs, feed_jobs, forecast_jobs, medallion, report_jobs,
-                                     static_jobs, station_jobs)
+from transit_lakehouse.plans import (camera_jobs, departures, event_jobs, feed_jobs, forecast_jobs, inputs, lakehouse,
+                                     medallion, report_jobs, static_jobs, station_jobs)
 from transit_lakehouse.sources.files import load_csv_tables
 from transit_lakehouse.streaming import jobs as streams
 
@@ -34,6 +36,12 @@ def camera_stream(spark: SparkSession, landing: str, root: str):
     return streams.camera_files(spark, f"{root}/camera_files")
 
 
+def departure_board(spark: SparkSession, data_dir: str, root: str, timetable: str):
+    """The next departures at every station, from the newest trip updates and the timetable's names."""
+    tables = load_csv_tables(spark, timetable, root=root)
+    return departures.departure_board(inputs.feed_polls(spark, data_dir), tables["stops"], tables["routes"])
+
+
 def scd_stream(spark: SparkSession, silver: str, root: str):
     """Bring the type 2 history of a growing silver table up to date."""
     streams.stream_scd(spark, silver, root)
@@ -41,7 +49,8 @@ def scd_stream(spark: SparkSession, silver: str, root: str):
 
 
 #: Jobs of (spark, landed files or table, folder of kept tables).
-TABLE_JOBS = {job.__name__: job for job in (medallion.batch_medallion, station_jobs.station_medallion, timetable_audit,
+TABLE_JOBS = {job.__name__: job for job in (medallion.batch_medallion, station_jobs.station_medallion, station_jobs.station_properties,
+                                            timetable_audit, lakehouse.lakehouse_build, departure_board, streams.delay_alarm_stream,
                                             streams.incremental_medallion, camera_stream, scd_stream)}
 #: Jobs of (spark, landed files).
 FILE_JOBS = {job.__name__: job for job in (camera_jobs.camera_images_batch, camera_jobs.camera_file_inventory)}
@@ -67,6 +76,9 @@ def main(argv=None) -> None:
     parser.add_argument("input", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--tables", help="folder in which file and streaming jobs keep their tables")
+    parser.add_argument("--timetable", help="folder of timetable CSV files, for jobs that use the timetable")
+    parser.add_argument("--database", help="database in which lakehouse_build publishes its tables")
+    parser.add_argument("--keep-running", action="store_true", default=None, help="let delay_alarm_stream run until it is stopped")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs() | FILE_JOBS | TABLE_JOBS
@@ -78,8 +90,13 @@ def main(argv=None) -> None:
         parser.error("give a known JOB, INPUT and OUTPUT (see --list)")
     if (args.job in TABLE_JOBS) != bool(args.tables):
         parser.error(f"{args.job} {'needs' if args.job in TABLE_JOBS else 'takes no'} --tables")
+    given = {n: v for n in ("timetable", "database", "keep_running") if (v := getattr(args, n)) is not None}
+    known = inspect.signature(available[args.job]).parameters
+    needed = {n for n in ("timetable", "database") if n in known}
+    if not needed <= set(given) <= set(known):
+        parser.error(f"{args.job} needs {sorted(needed) or 'no further options'}, not {sorted(given)}")
     spark = SparkSession.builder.appName(f"transit_lakehouse {args.job}").getOrCreate()
-    available[args.job](spark, args.input, *([args.tables] if args.tables else [])).write.parquet(args.output)
+    available[args.job](spark, args.input, *([args.tables] if args.tables else []), **given).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -243,3 +243,46 @@ def filter_ids(df: DataFrame, ids: Iterable[str], column: str = "id") -> DataFra
 def split_on_null(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """``(rows where column is set, rows where it is NULL)``."""
     return df.where(F.col(column).isNotNull()), df.where(F.col(column).isNull())
+
+
+def trip_delays(entities: DataFrame) -> DataFrame:
+    """``ingest_time, trip_id, start_date, delay``: each trip update's greatest arrival delay, skipped stops left out."""
+    tu = F.col("entity.trip_update")
+    served = F.filter(tu["stop_time_update"], lambda s: ~s["schedule_relationship"].eqNullSafe("SKIPPED"))
+    return entities.where(tu["trip"]["trip_id"].isNotNull()).select(
+        "ingest_time", tu["trip"]["trip_id"].alias("trip_id"), tu["trip"]["start_date"].alias("start_date"),
+        F.array_max(F.transform(served, lambda s: s["arrival"]["delay"])).alias("delay"))
+
+
+def service_reliability(entities: DataFrame, late_s: int = 180) -> DataFrame:
+    """Per route and service date: trips, how many were cancelled, and how many calls were skipped or late.
+
+    The latest poll with a trip decides whether it is cancelled, and the latest poll that lists a
+    stop decides about that call. Where updates of one poll differ, cancelled and skipped come before
+    the greatest delay. All of this is the maximum of a struct, so repeats and order change nothing
+    and every step combines before its shuffle.
+    """
+    tu = F.col("entity.trip_update")
+    calls = F.transform(tu["stop_time_update"], lambda s: F.struct(
+        s["stop_id"].alias("stop_id"), s["schedule_relationship"].eqNullSafe("SKIPPED").alias("skipped"),
+        s["arrival"]["delay"].alias("delay")))
+    rows = entities.where(tu["trip"]["trip_id"].isNotNull()).select(
+        "ingest_time", tu["trip"]["trip_id"].alias("trip_id"), tu["trip"]["start_date"].alias("start_date"),
+        tu["trip"]["route_id"].alias("route_id"),
+        tu["trip"]["schedule_relationship"].eqNullSafe("CANCELED").alias("cancelled"), F.explode_outer(calls).alias("call"))
+    per_call = rows.groupBy("trip_id", "start_date", "call.stop_id").agg(
+        F.min("route_id").alias("route_id"), F.max("cancelled").alias("ever"),
+        F.max(F.struct("ingest_time", "cancelled")).alias("state"),
+        F.max(F.struct("ingest_time", "call.skipped", "call.delay")).alias("call"))
+    call, skipped = F.col("stop_id").isNotNull(), F.col("call.skipped")
+    per_trip = per_call.groupBy("trip_id", "start_date").agg(
+        F.min("route_id").alias("route_id"), F.max("ever").alias("ever"), F.max("state")["cancelled"].alias("cancelled"),
+        F.count_if(call).alias("calls"), F.count_if(call & skipped).alias("skipped"),
+        F.count_if(call & ~skipped & (F.col("call.delay") > late_s)).alias("late"))
+
+    def running(c: str):
+        return F.sum(F.when(F.col("cancelled"), 0).otherwise(F.col(c))).alias(f"{c}_calls" if c != "calls" else c)
+
+    return per_trip.groupBy("route_id", "start_date").agg(
+        F.count("*").alias("trips"), F.count_if("cancelled").alias("cancelled_trips"), F.count_if("ever").alias("ever_cancelled"),
+        running("calls"), running("skipped"), running("late"))

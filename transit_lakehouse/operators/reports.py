@@ -266,3 +266,58 @@ def stop_activity_hourly(flat: DataFrame) -> DataFrame:
         .groupBy(hour_start("timestamp").alias("hour_start"), "stop_id", "current_status")
         .agg(F.count("*").alias("reports"))
     )
+
+
+def trip_paths(reports: DataFrame) -> DataFrame:
+    """The line each trip took through the positions of its reports, with its length.
+
+    ``reports`` has one row per trip and report time. A position equal to the one before adds no
+    point, and trips with fewer than two points have no line. Windows hold one trip each, and the
+    points of a trip are put in order after they are grouped, so that groups need no second shuffle.
+    """
+    from transit_lakehouse.operators.stations import haversine_m
+
+    trip = Window.partitionBy("trip_id").orderBy("timestamp")
+    lat, lon = F.col("latitude"), F.col("longitude")
+    steps = reports.where(F.col("trip_id").isNotNull()).select(
+        "trip_id", "timestamp", "latitude", "longitude",
+        F.lag("latitude").over(trip).alias("_lat"), F.lag("longitude").over(trip).alias("_lon"))
+    moved = F.col("_lat").isNull() | (lat != F.col("_lat")) | (lon != F.col("_lon"))
+    text = F.concat(lon.cast("string"), F.lit(" "), lat.cast("string"))
+    lines = steps.groupBy("trip_id").agg(
+        F.count_if(moved).alias("points"), F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"),
+        F.sum(F.when(F.col("_lat").isNotNull(), haversine_m(F.col("_lat"), F.col("_lon"), lat, lon))).alias("length_m"),
+        F.sort_array(F.collect_list(F.when(moved, F.struct("timestamp", text.alias("text"))))).alias("_line"))
+    return lines.where("points > 1").select(
+        "trip_id", "points", "started", "ended", "length_m",
+        F.concat(F.lit("LINESTRING("), F.array_join("_line.text", ", "), F.lit(")")).alias("path_wkt"))
+
+
+def reconcile_reports(flat: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Per UTC hour, which reports two feeds share and where they disagree.
+
+    Both sides have ``id, timestamp, stop_id, latitude, longitude``. A report is an ``(id,
+    timestamp)`` with the set of stops and positions that each side gave for it; sides differ if
+    both gave some and none is in both sets. Repeats combine before the shuffle.
+    """
+    def side(df: DataFrame, in_flat: bool) -> DataFrame:
+        position = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
+                          F.struct(F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon")))
+        return df.where(F.col("timestamp").isNotNull()).select(
+            "id", F.col("timestamp").cast("bigint").alias("timestamp"), "stop_id", position.alias("position"),
+            F.lit(in_flat).alias("in_flat"))
+
+    flat_rows, ours = F.col("in_flat"), ("stop_id", "position")
+    reports = side(flat, True).unionByName(side(decoded, False)).groupBy("id", "timestamp").agg(
+        F.max(flat_rows).alias("flat"), F.max(~flat_rows).alias("decoded"),
+        *(F.collect_set(F.when(flat_rows, F.col(c))).alias(f"flat_{c}") for c in ours),
+        *(F.collect_set(F.when(~flat_rows, F.col(c))).alias(f"decoded_{c}") for c in ours))
+
+    def differs(c: str):
+        a, b = F.col(f"flat_{c}"), F.col(f"decoded_{c}")
+        return F.count_if((F.size(a) > 0) & (F.size(b) > 0) & ~F.arrays_overlap(a, b))
+
+    return reports.groupBy(hour_start("timestamp").alias("hour_start")).agg(
+        F.count_if(~F.col("decoded")).alias("flat_only"), F.count_if(~F.col("flat")).alias("silver_only"),
+        F.count_if(F.col("flat") & F.col("decoded")).alias("in_both"),
+        differs("stop_id").alias("stop_differs"), differs("position").alias("position_differs"))

@@ -14,7 +14,7 @@ from transit_lakehouse.functions.decode import classify_blobs, decode_feed
 from transit_lakehouse.functions.timefmt import poll_epoch
 from transit_lakehouse.operators import feed, gold, quality, scd, versions
 from transit_lakehouse.operators.asof import asof_join
-from transit_lakehouse.operators.reports import pick_one
+from transit_lakehouse.operators.reports import pick_one, reconcile_reports
 from transit_lakehouse.plans import inputs
 from transit_lakehouse.session import checkpointed, new_work_dir
 from transit_lakehouse.sources.tables import append_evolving, insert_declared, read_table, register_table, write_table
@@ -222,6 +222,21 @@ def trip_delay_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("arrival_delay").alias("max_arrival_delay"))
 
 
+def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled trips and skipped or late station calls per route and service date."""
+    return feed.service_reliability(trip_updates(spark, data_dir))
+
+
+def flat_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, whether reports decoded from the raw feed agree with the older flat feed."""
+    fields = ["id", "vehicle.timestamp", "vehicle.stop_id", "vehicle.position"]
+    vehicle = F.col("entity.vehicle")
+    decoded = inputs.entities(inputs.feed_polls(spark, data_dir), fields=fields).select(
+        F.col("entity.id").alias("id"), vehicle["timestamp"].alias("timestamp"), vehicle["stop_id"].alias("stop_id"),
+        vehicle["position"]["latitude"].alias("latitude"), vehicle["position"]["longitude"].alias("longitude"))
+    return reconcile_reports(inputs.vehicle_reports(spark, data_dir), decoded)
+
+
 def alerts_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alerts per informed route, cause and effect, with first and last poll seen."""
     ie = feed.alert_informed_entities(alerts(spark, data_dir))

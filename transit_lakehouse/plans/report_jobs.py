@@ -71,6 +71,12 @@ def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.stop_visits(reports)
 
 
+def trip_path_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map layer of the path each trip took, as a line with its length, from valid positions only."""
+    valid = inputs.vehicle_reports(spark, data_dir).where((rp.gps_fault_reason() == "ok") & F.col("trip_id").isNotNull())
+    return rp.trip_paths(rp.dedup_reports(valid.select("ingest_time", "id", "timestamp", "trip_id", "latitude", "longitude")))
+
+
 def stop_visit_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station visits per trip with arrival, departure, dwell time and report count."""
     return visits(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from transit_lakehouse.operators import stations as st
-from transit_lakehouse.sources.files import read_geojson, station_attributes
+from transit_lakehouse.sources.files import feature_properties, read_geojson, station_attributes
 from transit_lakehouse.sources.tables import read_table, write_table
 
 
@@ -24,6 +24,19 @@ def station_medallion(spark: SparkSession, geojson_path: str, root: str,
     return read_table(spark, f"{root}/stations_rail")
 
 
+def station_properties(spark: SparkSession, geojson_path: str, root: str) -> DataFrame:
+    """Write the flat station table with one column per property found; profile the properties.
+
+    Per property name, exactly as written: features that carry it, those where it isn't null, and
+    its different values. Values of different JSON types differ.
+    """
+    features = read_geojson(spark, geojson_path)
+    write_table(station_attributes(features), f"{root}/stations_flat")
+    filled = F.when(F.col("kind") != "VOID", F.struct("kind", "value"))
+    return feature_properties(features).groupBy("property").agg(
+        F.count("*").alias("features"), F.count(filled).alias("filled"), F.countDistinct(filled).alias("distinct_values"))
+
+
 def map_station_layer(rail: DataFrame) -> DataFrame:
     return st.map_station_layer(rail)
 

@@ -95,33 +95,22 @@ STATION_PROPERTIES = T.StructType([
 ])
 
 
-def geojson_schema(properties: T.StructType = STATION_PROPERTIES) -> T.StructType:
+def geojson_schema(properties: T.DataType | None = None) -> T.StructType:
     """FeatureCollection read schema; ``geometry`` is kept as raw JSON text so mixed types survive."""
     feature = T.StructType([
         T.StructField("type", T.StringType()),
-        T.StructField("properties", properties),
+        T.StructField("properties", properties or T.VariantType()),
         T.StructField("geometry", T.StringType()),
     ])
     return T.StructType([T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(feature))])
 
 
-def all_properties(spark: SparkSession, path: str, known: T.StructType = STATION_PROPERTIES) -> T.StructType:
-    """``known`` and every other property that features of the file have, with the types found there."""
-    found = spark.read.option("multiLine", "true").json(path).schema
-    for name in ("features", "properties"):
-        inner = found[name].dataType if name in found.names else None
-        found = inner.elementType if isinstance(inner, T.ArrayType) else inner
-        if not isinstance(found, T.StructType):
-            return known
-    return T.StructType([*known.fields, *(f for f in found.fields if f.name not in known.names)])
-
-
 def read_geojson(spark: SparkSession, path: str, properties: T.StructType | None = None) -> DataFrame:
     """A multi-line FeatureCollection file to ``(type, feature, timestamp)``, one row per feature.
 
-    All properties are kept unless ``properties`` names the wanted ones.
+    Properties are kept as they are, whatever their names and types, unless ``properties`` names
+    the wanted ones with their types.
     """
-    properties = properties or all_properties(spark, path)
     fc = spark.read.option("multiLine", "true").schema(geojson_schema(properties)).json(path)
     return fc.select(
         "type", F.explode("features").alias("feature"),
@@ -129,9 +118,58 @@ def read_geojson(spark: SparkSession, path: str, properties: T.StructType | None
     )
 
 
+def feature_properties(features: DataFrame) -> DataFrame:
+    """``property, kind, value``: one row per property that a feature carries.
+
+    ``kind`` is the JSON type (``STRING``, ``NUMBER``, ``BOOLEAN``, ``OBJECT``, ``ARRAY``, or
+    ``VOID`` for null); equal numbers have equal text, however they are written.
+    """
+    found = features.select(F.explode(F.col("feature.properties").cast("map<string,variant>")).alias("property", "variant"))
+    whole = F.try_variant_get("variant", "$", "double")
+    found = found.withColumn("type", F.regexp_extract(F.schema_of_variant("variant"), "^[A-Z]+", 0))
+    number = F.col("type").isin("BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
+    long_text = F.when((F.col("type") == "DOUBLE") & (whole == F.floor(whole)) & (F.abs(whole) < 1e18),
+                       whole.cast("bigint").cast("string"))
+    return found.select("property", F.when(number, "NUMBER").otherwise(F.col("type")).alias("kind"),
+                        (F.col("type") == "BIGINT").alias("whole_number"),
+                        F.coalesce(long_text, F.try_variant_get("variant", "$", "string")).alias("value"))
+
+
+def property_columns(features: DataFrame, known: T.StructType = STATION_PROPERTIES) -> list[Column]:
+    """A column for every property found, and for those in ``known``, from the features' properties.
+
+    A property with values of one type gets that type; one with several types, lists or objects
+    reads as text. Spark doesn't tell column names apart by case, so a name that is taken already,
+    also by ``timestamp`` or ``geometry``, gets a number after it (``owner_2``).
+    """
+    kinds = {r.property: r for r in feature_properties(features).where("kind <> 'VOID'").groupBy("property").agg(
+        F.collect_set("kind").alias("kinds"), F.min("whole_number").alias("whole")).collect()}
+    named = {r.property for r in feature_properties(features).select("property").distinct().collect()}
+    taken, columns = {"timestamp", "geometry"}, []
+    for name in [*known.names, *sorted(named.difference(known.names))]:
+        kind = kinds[name].kinds if name in kinds else []
+        simple = {"NUMBER": "bigint" if name in kinds and kinds[name].whole else "double", "BOOLEAN": "boolean"}
+        as_type = simple.get(kind[0], "string") if len(kind) == 1 else "string"
+        if not kind and name in known.names:
+            as_type = known[name].dataType.simpleString()
+        column, at = name, 1
+        while column.lower() in taken:
+            at += 1
+            column = f"{name}_{at}"
+        taken.add(column.lower())
+        value = F.try_element_at(F.col("feature.properties").cast("map<string,variant>"), F.lit(name))
+        columns.append(F.try_variant_get(value, "$", as_type).alias(column))
+    return columns
+
+
 def station_attributes(features: DataFrame) -> DataFrame:
-    """``timestamp``, every property as a column, and geometry as JSON text (NULL for null)."""
-    return features.select("timestamp", "feature.properties.*", F.col("feature.geometry").alias("geometry"))
+    """``timestamp``, every property as a column, and geometry as JSON text (NULL for null).
+
+    Features that lack a property read NULL in its column.
+    """
+    chosen = isinstance(features.schema["feature"].dataType["properties"].dataType, T.StructType)
+    columns = ["feature.properties.*"] if chosen else property_columns(features)
+    return features.select("timestamp", *columns, F.col("feature.geometry").alias("geometry"))
 
 
 # ------------------------------------------------------------------ CSV tables

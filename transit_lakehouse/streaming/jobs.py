@@ -12,14 +12,14 @@ from __future__ import annotations
 import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from transit_lakehouse.operators import gold, scd
+from transit_lakehouse.operators import feed, gold, scd
 from transit_lakehouse.operators.reports import stop_activity_hourly
 from transit_lakehouse.plans import inputs
 from transit_lakehouse.session import checkpointed
 from transit_lakehouse.sources.files import empty_files, relative_path
-from transit_lakehouse.sources.tables import read_table, write_table
+from transit_lakehouse.sources.tables import read_table, table_exists, write_table
 
 BRONZE_COLUMNS = ["data", "source", "timestamp"]
 # Writer option: an overwrite replaces only the partitions the written rows fall in.
@@ -42,6 +42,14 @@ def run_available(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def run_stream(writer, checkpoint: str, keep_running: bool = False, every: str = "10 seconds") -> None:
+    """Drain what is available and stop, or with ``keep_running`` look for new input ``every`` so often until stopped."""
+    if keep_running:
+        writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start().awaitTermination()
+    else:
+        run_available(writer, checkpoint)
+
+
 def kept_schema(spark: SparkSession, source_path: str, schema_location: str) -> T.StructType:
     """The schema of a file stream, inferred when the stream first starts and then kept.
 
@@ -282,19 +290,20 @@ def incremental_medallion(spark: SparkSession, landing: str, root: str) -> DataF
 
 # ------------------------------------------------------------------ hourly activity
 
-class HourlyActivitySink:
-    """``foreachBatch`` sink merging updated hourly counts into a table partitioned by day.
+class UpsertSink:
+    """``foreachBatch`` sink merging updated groups into a table partitioned by ``day``.
 
     The stream runs in update mode, so each batch carries the new totals of the
-    groups it changed; only the days those groups fall in are rewritten.
+    groups it changed; only the days those groups fall in are rewritten, and a
+    replayed batch leaves the same rows.
     """
 
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, keys: list[str], day: Column):
+        self.path, self.keys, self.day = path, keys, day
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        upd = checkpointed(batch.withColumn("day", F.to_date("hour_start")))
+        upd = checkpointed(batch.withColumn("day", self.day))
         days = [r.day for r in upd.select("day").distinct().collect()]
         if not days:
             return
@@ -302,16 +311,22 @@ class HourlyActivitySink:
             old = read_table(spark, self.path).where(F.col("day").isin(days))
         except AnalysisException:
             old = None
-        keys = ["hour_start", "stop_id", "current_status"]
         if old is None:
             merged = upd
-        else:  # NULL stops and statuses are groups of their own, so NULL must equal NULL
-            new = upd.select(*(F.col(k).alias(f"_{k}") for k in keys))
-            same = [old[k].eqNullSafe(new[f"_{k}"]) for k in keys]
+        else:  # NULL keys are groups of their own, so NULL must equal NULL
+            new = upd.select(*(F.col(k).alias(f"_{k}") for k in self.keys))
+            same = [old[k].eqNullSafe(new[f"_{k}"]) for k in self.keys]
             merged = old.join(new, same, "left_anti").unionByName(upd)
         checkpointed(merged).write.mode("overwrite").option(*DYNAMIC).partitionBy("day").parquet(self.path)
 
 
+class HourlyActivitySink(UpsertSink):
+    """Keeps hourly counts per stop and status current."""
+
+    def __init__(self, path: str):
+        super().__init__(path, ["hour_start", "stop_id", "current_status"], F.to_date("hour_start"))
+
+
 def stop_activity_hourly_stream(spark: SparkSession, source_dir: str, glob: str, out_path: str,
                                 checkpoint: str, max_files_per_trigger: int = 1) -> None:
     """Reports per UTC hour, stop and status from flat vehicle files read as a stream.
@@ -330,6 +345,38 @@ def hourly_activity(spark: SparkSession, out_path: str) -> DataFrame:
     return read_table(spark, out_path).drop("day")
 
 
+# ------------------------------------------------------------------ delay alarms
+
+def delay_alarm_stream(spark: SparkSession, bronze: str, root: str, alarm_s: int = 180, keep_running: bool = False) -> DataFrame:
+    """Watch trip updates in a growing bronze table and keep a table of the trips that run late.
+
+    A trip is listed from its first arrival delay of more than ``alarm_s`` seconds on, with its first
+    and last alarm, the number of polls with one and the greatest delay. The stream's state per trip
+    is made of minima, maxima and a set of poll times (bounded by the trip's duration), so polls may
+    come late, repeated or in any order. Trips are never dropped from it, as late polls always count.
+
+    With ``keep_running`` the stream runs until it is stopped, and ``root/delay_alarms`` can be read
+    meanwhile; otherwise it works through what has arrived and ends. Either goes on from its checkpoint.
+    """
+    polls = stream_table(spark, bronze).select(*BRONZE_COLUMNS)
+    late = feed.trip_delays(inputs.entities(polls, fields=["id", "trip_update"])).where(F.col("delay") > alarm_s)
+    alarms = late.groupBy("trip_id", "start_date").agg(
+        F.min("ingest_time").alias("first_alarm"), F.max("ingest_time").alias("last_alarm"),
+        F.size(F.collect_set("ingest_time")).cast("bigint").alias("alarm_polls"), F.max("delay").alias("max_delay_s"))
+    day = F.coalesce(F.try_to_timestamp("start_date", F.lit("yyyyMMdd")).cast("date"), F.lit("1970-01-01").cast("date"))
+    sink = UpsertSink(f"{root}/delay_alarms", ["trip_id", "start_date"], day)
+    run_stream(alarms.writeStream.outputMode("update").foreachBatch(sink), f"{root}/_checkpoints/delay_alarms", keep_running)
+    return delay_alarms(spark, root)
+
+
+def delay_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`delay_alarm_stream` keeps; empty before the first alarm."""
+    columns = "trip_id string, start_date string, first_alarm string, last_alarm string, alarm_polls bigint, max_delay_s int"
+    if not table_exists(spark, f"{root}/delay_alarms"):
+        return spark.createDataFrame([], columns)
+    return read_table(spark, f"{root}/delay_alarms").drop("day")
+
+
 # ------------------------------------------------------------------ camera files
 
 def stream_binary_files(spark: SparkSession, path: str, glob: str, max_files: int = 10000) -> DataFrame:
