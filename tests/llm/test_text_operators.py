@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import zlib
 
 import numpy as np
@@ -252,3 +253,33 @@ def test_empty_tables(docs, spark):
     assert bpe_reuse.encode_documents(none, tokenizer_file("word_bpe_49k.json")).count() == 0
     assert language.identify_languages(none, language.learn_languages(none)).count() == 0
     assert surrogates.replace_personal_data(none, "key").count() == 0
+
+
+STORY = "<p>" + "The line reopened after a week of works, and trains ran on time. " * 4 + "</p>"
+
+
+@pytest.mark.parametrize("n", [5, 20])
+def test_comments_marked_as_articles_are_left_out(n):
+    comments = "".join(f"<article><p>Reader {k} wrote a long answer about the works near the station.</p></article>" for k in range(n))
+    text = html_text.main_text(f"<body><div class='story'>{STORY * 3}</div><section class='comments'>{comments}</section></body>")
+    assert "reopened" in text and "Reader" not in text
+
+
+def test_teasers_in_main_are_left_out():
+    teasers = "".join(f"<article><a href='/{k}'>Another story {k}</a><p>Its first sentence is shown here.</p></article>" for k in range(12))
+    for story in (f"<article>{STORY * 3}</article>", f"<div>{STORY * 3}</div>"):
+        text = html_text.main_text(f"<body><main>{story}{teasers}</main></body>")
+        assert "reopened" in text and "Another" not in text
+
+
+def test_deeply_nested_pages_take_little_time():
+    start = time.process_time()
+    assert html_text.main_text("<div class='x'>" * 20_000 + "end") == "end"
+    assert time.process_time() - start < 2
+
+
+def test_columns_with_inner_names_do_not_leak_originals(spark):
+    docs = spark.createDataFrame([("write to jane@example.org", "kept", "kept")], "text string, _text string, _html string")
+    row = surrogates.replace_personal_data(docs, "made-up key for the test").first()
+    assert "jane@example.org" not in row.text and (row._text, row._html) == ("kept", "kept")
+    assert html_text.extract_main_text(docs, "text").first()._html == "kept"

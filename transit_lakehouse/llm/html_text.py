@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from transit_lakehouse.llm.common import with_text_columns
 
@@ -38,6 +39,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.outside = ["body"], [0], [False]
         self.open, self.block, self.texts = [0], 0, []
+        self.open_tags, self.told = Counter(), [False]  # told: inside an article or main element
         self.marked: dict[int, bool] = {}  # elements that may be menus and the like; True if named so
         self.feed(html)
         self.close()
@@ -59,6 +61,8 @@ class _Page(HTMLParser):
         if not outside and tag not in _KEPT_WHOLE:
             self._mark(tag, found)
         self.open.append(len(self.tags))
+        self.open_tags[tag] += 1
+        self.told.append(self.told[parent] or tag in ("article", "main"))
         self.tags.append(tag)
         self.parents.append(parent)
         self.outside.append(outside)
@@ -74,9 +78,12 @@ class _Page(HTMLParser):
             self.texts.append((self.open[-1], self.block, data))
 
     def _close(self, tags: set[str], within: set[str]) -> None:
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in tags:
+                self.open_tags.subtract(self.tags[k] for k in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in within:
@@ -91,7 +98,7 @@ class _Page(HTMLParser):
         names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower().split()
         words = [set(re.findall("[a-z]+", name)) for name in names]
         listed = OUTSIDE_WORDS
-        if not any(self.tags[k] in ("article", "main") for k in self.open):
+        if not self.told[self.open[-1]]:
             listed = OUTSIDE_WORDS | {"header"}
             words += [{"header"}] * (tag == "header")
         if tag == "form" or any(w & listed for w in words):
@@ -103,8 +110,9 @@ class _Page(HTMLParser):
         An element stays if it encloses a main element or a large article, or has more unlinked
         text than all that stays without it. One whose whole name is on the list, such as
         ``comments``, needs the largest article or, on pages without article and main elements,
-        nine times that text: comments and notices are often longer than the article. What stays
-        is still subject to the densities.
+        nine times that text: comments and notices are often longer than the article. Several articles
+        in such an element are comments themselves and don't count. What stays is still subject to
+        the densities.
         """
         n, parents = len(self.tags), self.parents
         own, linked, nearest = [0] * n, [False] * n, [0] * n
@@ -114,11 +122,14 @@ class _Page(HTMLParser):
         for at, _, text in self.texts:
             own[at] += 0 if linked[at] else len(text) - text.count(" ")
         direct, size, article, has_main = [0] * n, own[:], [0] * n, [False] * n
+        several = Counter(nearest[k] for k in range(1, n) if self.tags[k] == "article")
         for k in range(n - 1, -1, -1):
             direct[nearest[k]] += own[k]
             if k:
                 up = parents[k]
                 size[up] += size[k]
+                if self.marked.get(k) and several[k] > 1:
+                    article[k] = 0
                 article[up] = max(article[up], article[k], size[k] if self.tags[k] == "article" else 0)
                 has_main[up] |= has_main[k] or self.tags[k] == "main" and not self.outside[k]
         stays = {k for k, named in self.marked.items()
@@ -139,7 +150,8 @@ def main_text(html: str) -> str:
 
     Every element gets its composite text density: characters per tag, lowered by the share of
     characters and tags that belong to links. The element whose children's densities have the
-    largest sum holds the text; if an article or main element encloses it, that is taken whole.
+    largest sum holds the text; if an article encloses it, that is taken whole, or else a main
+    element without the articles in it that link elsewhere, which are teasers of other stories.
     Otherwise the least density on the path from the body sets the threshold by which
     neighbours of the path, such as further sections, and text held directly by elements on it
     are added; headings always are.
@@ -178,9 +190,11 @@ def main_text(html: str) -> str:
     path = [best]
     while path[-1]:
         path.append(parents[path[-1]])
-    taken, holder, held = [False] * n, list(range(n)), set()
+    taken, holder, held, teasers = [False] * n, list(range(n)), set(), set()
     if whole := [k for k in path if tags[k] in ("article", "main")]:
-        taken[whole[-1]] = True
+        articles = [k for k in whole if tags[k] == "article"]
+        taken[(articles or whole)[-1]] = True
+        teasers = set() if articles else {k for k in range(1, n) if tags[k] == "article" and links[k]}
     else:
         least, on_path = min(densities[k] for k in path), set(path)
         taken[best] = True
@@ -201,7 +215,7 @@ def main_text(html: str) -> str:
                 direct[holder[k]][3] += 1
         held = {k for k, of in direct.items() if density(*of) >= least}
     for k in range(1, n):
-        taken[k] = (taken[k] or taken[parents[k]]) and not page.outside[k]
+        taken[k] = (taken[k] or taken[parents[k]]) and not page.outside[k] and k not in teasers
     blocks: dict[int, list[str]] = {}
     for at, block, text in page.texts:
         if taken[at] or holder[at] in held:
@@ -223,5 +237,5 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", keep: list[str]
 
         return extract
 
-    return with_text_columns(pages.withColumn("_html", F.col(html_col)), "_html", start, "text string, n_chars long",
+    return with_text_columns(pages, html_col, start, "text string, n_chars long",
                              keep if keep is not None else pages.columns, rows=200)

@@ -6,7 +6,7 @@ import hashlib
 import re
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from transit_lakehouse.llm.common import with_text_columns
 from transit_lakehouse.llm.names import FAMILY_NAMES, GIVEN_NAMES
@@ -237,5 +237,5 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", kee
 
     columns = [c for c in (keep if keep is not None else docs.columns) if c != "entities"]
     fields = f"`{text_col}` string, entities array<struct<kind: string, start: int, length: int>>"
-    return (with_text_columns(docs.withColumn("_text", F.col(text_col)), "_text", start, fields, columns)
+    return (with_text_columns(docs, text_col, start, fields, columns)
             .select(*columns, "entities"))
