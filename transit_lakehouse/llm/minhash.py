@@ -20,7 +20,7 @@ _P, _A, _B = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z as a-z
 _WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
-_BYTES = 4_000_000  # text worked on at a time
+_BYTES = 1_000_000  # text worked on at a time; hashing takes about 40 times as much memory
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from transit_lakehouse.llm.common import ranked
-from transit_lakehouse.llm.tokens import byte_level_memo
+from transit_lakehouse.llm.tokens import WordMemo, byte_level_encoder
 from transit_lakehouse.session import checkpointed, ship_package
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -24,7 +24,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int, id_col: str = "
     is empty (one separator), a null id stays null, repeated rows are documents of their own.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = byte_level_memo(rank_file)
+        memo = WordMemo(byte_level_encoder(rank_file))  # ends with the task, so idle workers hold no words
         for batch in batches:
             rows = []
             for doc, text in zip(batch["id"], batch["text"]):

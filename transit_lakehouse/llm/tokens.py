@@ -22,8 +22,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
 def byte_level_encoder(rank_file: str, end_of_text: str = "<|endoftext|>") -> Callable[[list[str]], list]:
-    """Encoder of a byte-level BPE rank file; the end-of-text string takes the id after the last rank."""
+    """Encoder of a byte-level BPE rank file; the end-of-text string takes the id after the last rank.
+
+    Made once per Python worker.
+    """
     import tiktoken
 
     with open(rank_file, "rb") as lines:
@@ -59,9 +63,3 @@ class WordMemo:
             new = [word for word in new if word not in self.known]
             self.known.update(zip(new, (np.asarray(i, dtype="<u4").tobytes() for i in self.encode(new))))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)) if words != [""] else b"", dtype="<u4")
-
-
-@cache
-def byte_level_memo(rank_file: str) -> WordMemo:
-    """One memory per Python worker, so that the tasks it runs in turn share what they encode."""
-    return WordMemo(byte_level_encoder(rank_file))
