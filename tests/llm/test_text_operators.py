@@ -283,3 +283,16 @@ def test_columns_with_inner_names_do_not_leak_originals(spark):
     row = surrogates.replace_personal_data(docs, "made-up key for the test").first()
     assert "jane@example.org" not in row.text and (row._text, row._html) == ("kept", "kept")
     assert html_text.extract_main_text(docs, "text").first()._html == "kept"
+
+
+def test_archived_words_keep_their_ids():
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        return [[ord(c) for c in w] for w in words]
+
+    memo, texts = bpe_reuse.ArchivedMemo(encode, limit=10, archived=1000), [" ".join(f"w{k % 90}x{j}" for j in range(4)) for k in range(300)]
+    assert [list(memo.ids(t)) for t in texts] == [[ord(c) for c in t] for t in texts]
+    assert len(encoded) < 1.2 * len({w for t in texts for w in t.replace(" ", "\0 ").split("\0")})
+    assert len(memo.ids("")) == 0

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from transit_lakehouse.llm.tokens import WordMemo
+from transit_lakehouse.llm.tokens import _RUN, WordMemo
 from transit_lakehouse.session import ship_package
 
 _WINDOW, _MIX = 8, np.uint64(0x9E3779B97F4A7C15)
@@ -30,6 +31,59 @@ def content_chunks(text: str, one_in: int = 256) -> list[bytes]:
     return [data[a:b] for a, b in zip([0, *cuts], [*cuts, len(data)])] if data else []
 
 
+class WordArchive:
+    """Token ids of up to ``limit`` words in three arrays, found by 64-bit hash: about 40 bytes a word."""
+
+    def __init__(self, limit: int):
+        self.limit, self.hashes, self.ends, self.ids = limit, *(np.empty(0, dtype=t) for t in ("u8", "i8", "<u4"))
+
+    def add(self, known: dict[str, bytes]) -> None:
+        """Take over the words of ``known``; once full, the archive begins anew with them."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), "u8", len(known))
+        sizes, ids = np.fromiter(map(len, known.values()), "i8", len(known)) // 4, np.frombuffer(b"".join(known.values()), "<u4")
+        if len(self.hashes) + len(hashes) <= self.limit:
+            hashes, ids = np.concatenate([self.hashes, hashes]), np.concatenate([self.ids, ids])
+            sizes = np.concatenate([np.diff(self.ends, prepend=0), sizes])
+        self.hashes, first = np.unique(hashes, return_index=True)
+        starts, sizes = (np.cumsum(sizes) - sizes)[first], sizes[first]
+        self.ends = np.cumsum(sizes)
+        self.ids = ids[np.arange(sizes.sum()) + np.repeat(starts - self.ends + sizes, sizes)]
+
+    def find(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of those ``words`` that are here."""
+        if not len(self.hashes):
+            return {}
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return {words[k]: self.ids[self.ends[at[k] - 1] if at[k] else 0:self.ends[at[k]]].tobytes()
+                for k in np.flatnonzero(self.hashes[at] == hashes)}
+
+
+class ArchivedMemo(WordMemo):
+    """A word memory that archives its words when it begins anew, and takes back those met again."""
+
+    def __init__(self, encode: Callable[[list[str]], list], limit: int = 250_000, archived: int = 3_000_000):
+        super().__init__(encode, limit)
+        self.archive = WordArchive(archived)
+
+    def new_ids(self, words: list[str]) -> None:
+        self.known.update(self.archive.find(words))
+        words = [word for word in words if word not in self.known]
+        self.known.update(zip(words, (np.asarray(i, dtype="<u4").tobytes() for i in self.encode(words))))
+
+    def ids(self, text: str) -> np.ndarray:
+        """The text's token ids as little-endian unsigned 32-bit integers."""
+        if _RUN.search(text):
+            return np.asarray(self.encode([text])[0], dtype="<u4")
+        words = text.replace(" ", "\0 ").split("\0") if text else []
+        if new := list(set(words).difference(self.known)):
+            if len(self.known) > self.limit:
+                self.archive.add(self.known)
+                self.known, new = {}, list(set(words))
+            self.new_ids(new)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+
+
 class ChunkEncoder:
     """Encodes documents chunk by chunk; a chunk met before is not encoded again."""
 
@@ -39,7 +93,7 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words, self.limit, self.known = WordMemo(self._encode), limit, {}
+        self.words, self.limit, self.known = ArchivedMemo(self._encode), limit, {}
         tokens = self.tokenizer.get_vocab(with_added_tokens=True)
         self.tokens = [""] * (max(tokens.values()) + 1)
         for token, at in tokens.items():
@@ -95,8 +149,6 @@ def _least_chunk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def hash_chunk(chunk: bytes) -> int:
-    import xxhash
-
     return xxhash.xxh3_64_intdigest(chunk) >> 1
 
 
