@@ -16,7 +16,7 @@ from transit_lakehouse.session import ship_package
 _WINDOW, _MIX = 8, np.uint64(0x9E3779B97F4A7C15)
 
 
-def content_chunks(text: str, one_in: int = 256) -> list[bytes]:
+def content_chunks(text: str, one_in: int = 1024) -> list[bytes]:
     """The text's UTF-8 bytes, cut before every space whose preceding eight bytes hash to 0 of ``one_in``.
 
     The rolling hash sees only the bytes next to the cut, so a passage that several documents
@@ -116,18 +116,22 @@ class ChunkEncoder:
         their own ids, the two chunks become one and are encoded anew, until each join agrees.
         """
         done: list[tuple[bytes, np.ndarray]] = []
-        for chunk in content_chunks(text):
+        chunks = content_chunks(text)
+        agree = self._agree(list(zip(chunks, chunks[1:])))
+        for k, chunk in enumerate(chunks):
             ids = self._chunk(chunk)
-            if done and not self._agree(done[-1][0], chunk):
+            if k and not (agree[k - 1] if done[-1][0] is chunks[k - 1] else self._agree([(done[-1][0], chunk)])[0]):
                 chunk = done.pop()[0] + chunk
                 ids = np.asarray(self._encode([chunk.decode()])[0], dtype="<u4")
             done.append((chunk, ids))
         return np.concatenate([ids for _, ids in done]) if done else np.empty(0, dtype="<u4")
 
-    def _agree(self, left: bytes, right: bytes) -> bool:
-        end = left[left.rfind(b" ", 0, -1) + 1:].decode()
-        start = right[: right.find(b" ", 1) if b" " in right[1:] else len(right)].decode()
-        return self._encode([end + start])[0] == [*self.words.ids(end), *self.words.ids(start)]
+    def _agree(self, joins: list[tuple[bytes, bytes]]) -> list[bool]:
+        """For each join, whether the last word before and the first after it give the same ids together as apart."""
+        words = [(left[max(left.rfind(b" ", 0, -1), 0):].decode(), right[:right.find(b" ", 1) if b" " in right[1:] else len(right)].decode())
+                 for left, right in joins]
+        together = self._encode([end + start for end, start in words]) if words else []
+        return [ids == [*self.words.ids(end), *self.words.ids(start)] for ids, (end, start) in zip(together, words)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text the tokenizer gives for ``ids``, special tokens included."""
