@@ -53,3 +53,31 @@ def test_scd2_sink_leaves_days_of_absent_keys_alone(spark, tmp_path):
     got = sorted((r.id, r.start_at, r.end_at) for r in scd_history(spark, str(root)).collect())
     assert got == [("1", "2024-03-04T10:00:00", "2024-03-05T09:00:00"), ("1", "2024-03-05T09:00:00", None),
                    ("retired", "2020-01-01T00:00:00", None)]
+
+
+def test_scd2_sink_rewrites_only_the_days_that_a_late_row_changes(spark, tmp_path):
+    root = tmp_path / "scd"
+    sink = Scd2Sink(str(root), buckets=1)
+    schema = "id string, ingest_time string, v int"
+    days = [f"2024-03-{d:02d}" for d in range(1, 9)]
+    sink(spark.createDataFrame([(i, f"{d}T10:00:00", 1) for i in "ab" for d in days if (i, d) != ("a", days[3])], schema), 0)
+
+    def files():
+        return {p.name.split("=")[1]: {f.name for f in p.iterdir()} for p in (root / "history" / "_bucket=0").iterdir()}
+
+    def history():
+        return sorted(((r.id, r.start_at, r.end_at) for r in scd_history(spark, str(root)).collect()), key=str)
+
+    before = files()
+    late = spark.createDataFrame([("a", f"{days[3]}T12:00:00", 2)], schema)
+    sink(late, 1)
+    after = files()
+    assert {d for d in days if before[d] != after[d]} == {days[2], days[3]}
+    sink(spark.createDataFrame([("a", f"{days[3]}T13:00:00", 2)], schema), 2)
+    assert {d for d in days if files()[d] != after[d]} == {days[3]}
+    starts = {"a": sorted([f"{d}T10:00:00" for d in days if d != days[3]] + [f"{days[3]}T12:00:00", f"{days[3]}T13:00:00"]),
+              "b": [f"{d}T10:00:00" for d in days]}
+    want = sorted(((i, s, e) for i, ss in starts.items() for s, e in zip(ss, [*ss[1:], None])), key=str)
+    assert history() == want
+    sink(late, 1)
+    assert history() == want

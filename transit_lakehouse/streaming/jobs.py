@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from transit_lakehouse.operators import feed, gold, scd
 from transit_lakehouse.operators.reports import stop_activity_hourly
@@ -117,20 +117,22 @@ class Scd2Sink:
 
     Raw changes are stored under ``(key bucket, period, batch id)`` with dynamic
     partition overwrite, so a replayed batch replaces itself. History is stored
-    under ``(key bucket, period of start_at)``. For each key bucket a batch
-    touches, only the periods from the oldest version in force, among the batch's
-    own keys, at its earliest sequence value are recomputed from raw changes and overwritten:
-    versions that started earlier cannot change, because every new row comes
-    after them. A late row therefore splits the interval it falls into, and the
-    work per batch grows with the data since its earliest row, not with all history.
+    under ``(key bucket, period of start_at)``, and a small table ``firsts`` holds each
+    key's first sequence value per period. A new row changes the history of its own
+    period, and where it comes first there, the end of the key's version before it. Only
+    those partitions are recomputed from their raw changes; ``firsts`` tells where the
+    last version of a period ends. So a row that is a month late rewrites one or two
+    days, not the month.
 
     ``period`` maps the sequence column to a coarse, order-preserving partition
-    value (by default the day of an ISO time string).
+    value (by default the day of an ISO time string) of letters, digits, ``-`` and ``_``.
+    Rows without a sequence value stay in the raw changes and have no place in the history.
     """
 
     def __init__(self, root: str, keys=("id",), sequence_by: str = "ingest_time", buckets: int = SCD_BUCKETS,
                  period=None):
         self.changes = f"{root}/changes"
+        self.firsts = f"{root}/firsts"
         self.history = f"{root}/history"
         self.keys = list(keys)
         self.sequence_by = sequence_by
@@ -140,50 +142,37 @@ class Scd2Sink:
     def bucket(self):
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
-    def _cutoffs(self, spark: SparkSession, earliest: dict, stored: DataFrame) -> dict:
-        """Per touched bucket, the first period whose history can change."""
-        cut = {b: None for b in earliest}
-        try:
-            hist = read_table(spark, self.history)
-        except AnalysisException:
-            hist = None
-        if hist is not None:
-            seq = F.col(self.sequence_by)
-            in_force = F.lit(False)
-            for b, t in earliest.items():
-                in_force = in_force | ((F.col("_bucket") == b) & (seq <= F.lit(t)))
-            arrived = stored.select(*(F.col(k).alias(f"_new_{k}") for k in self.keys)).distinct()
-            hist = hist.join(arrived, [hist[k].eqNullSafe(arrived[f"_new_{k}"]) for k in self.keys], "left_semi")
-            starts = (hist.where(F.col("_bucket").isin(list(earliest)) & in_force)
-                      .groupBy("_bucket", *self.keys).agg(F.max(seq).alias("_v"))
-                      .groupBy("_bucket").agg(F.min(self.period(F.col("_v"))).alias("_p")))
-            for r in starts.collect():
-                cut[r["_bucket"]] = r["_p"]
-        return cut
+    def _stored_changes(self, spark: SparkSession, parts: set) -> DataFrame:
+        """Raw changes of the given (key bucket, period) partitions; no other folder is listed."""
+        paths = [f"{self.changes}/_bucket={b}/_period={p}" for b, p in sorted(parts)]
+        return (spark.read.option("basePath", self.changes).parquet(*paths)
+                .withColumn("_period", self.period(F.col(self.sequence_by))))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seq = F.col(self.sequence_by)
-        tagged = (batch.withColumn("_bucket", self.bucket()).withColumn("_period", self.period(seq))
-                  .withColumn("_batch_id", F.lit(batch_id)))
+    def _store(self, df: DataFrame, path: str, *parts: str) -> None:
         # Clustered on the partition columns, so each gets few files; large ones are split over tasks.
-        (tagged.hint("rebalance", F.col("_bucket"), F.col("_period")).write.mode("overwrite").option(*DYNAMIC)
-         .partitionBy("_bucket", "_period", "_batch_id").parquet(self.changes))
-        stored = read_table(spark, self.changes).where(F.col("_batch_id") == batch_id)
-        earliest = {r["_bucket"]: r["_t"] for r in
-                    stored.groupBy("_bucket").agg(F.min(seq).alias("_t")).collect()}
-        if not earliest:
+        (df.hint("rebalance", F.col("_bucket"), F.col("_period")).write.mode("overwrite").option(*DYNAMIC)
+         .partitionBy("_bucket", "_period", *parts).parquet(path))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, seq = batch.sparkSession, F.col(self.sequence_by)
+        tagged = batch.withColumn("_bucket", self.bucket()).withColumn("_period", self.period(seq))
+        self._store(tagged.withColumn("_batch_id", F.lit(batch_id)), self.changes, "_batch_id")
+        arrived = {tuple(r) for r in tagged.where(seq.isNotNull()).select("_bucket", "_period").distinct().collect()}
+        if not arrived:
             return
-        cutoffs = self._cutoffs(spark, earliest, stored)
-        window = F.lit(False)
-        for b, t in earliest.items():
-            first = cutoffs[b] if cutoffs[b] is not None else None
-            lower = F.lit(first) if first is not None else self.period(F.lit(t))
-            window = window | ((F.col("_bucket") == b) & (F.col("_period") >= lower))
-        changes = read_table(spark, self.changes).where(window).drop("_batch_id", "_period")
-        hist = scd.scd2_history(changes, self.keys, self.sequence_by, bucket=self.period(seq)).withColumn("_period", self.period(seq))
-        (hist.hint("rebalance", F.col("_bucket"), F.col("_period")).write.mode("overwrite").option(*DYNAMIC)
-         .partitionBy("_bucket", "_period").parquet(self.history))
+        first = F.min(F.struct(seq.alias("first"), F.col("_batch_id").alias("batch"))).alias("_first")
+        firsts = self._stored_changes(spark, arrived).groupBy("_bucket", "_period", *self.keys).agg(first)
+        self._store(firsts.withColumn("_at", F.col("_period")), self.firsts)
+
+        in_order = Window.partitionBy(*self.keys).orderBy("_at")
+        timeline = (read_table(spark, self.firsts).where(F.col("_bucket").isin(sorted({b for b, _ in arrived})))
+                    .select("_bucket", *self.keys, "_at", F.col("_first.batch").alias("_batch"), F.lag("_at").over(in_order).alias("_before"),
+                            F.lead("_first.first").over(in_order).alias("_next")))
+        ended = timeline.where((F.col("_batch") == batch_id) & F.col("_before").isNotNull()).select("_bucket", "_before")
+        changed = arrived | {tuple(r) for r in ended.distinct().collect()}
+        following = timeline.select(*self.keys, F.col("_at").alias("_seq_bucket"), F.col("_next").alias("_seq_next_first"))
+        self._store(scd.scd2_history(self._stored_changes(spark, changed).drop("_batch_id"), self.keys, self.sequence_by,
+                                     bucket=self.period(seq), following=following), self.history)
 
 
 class Scd1Sink:
@@ -249,10 +238,9 @@ def stream_row_count(spark: SparkSession, silver_path: str, count_path: str, che
 class MedallionSink:
     """``foreachBatch`` sink running bronze, silver, SCD history and gold counts for one batch of landed rows.
 
-    Bronze and silver rows, and the batch's partial gold counts, are stored under
-    their batch id with dynamic partition overwrite, each hop reading the
-    previous hop's stored rows, so a replayed batch replaces its own rows and
-    nothing is counted twice.
+    Bronze and silver rows, and the batch's partial gold counts, are stored in a
+    folder per batch id, each hop reading only the folder that the previous hop wrote,
+    so a replayed batch replaces its own rows and nothing is counted twice.
     """
 
     def __init__(self, root: str):
@@ -260,13 +248,10 @@ class MedallionSink:
         self.scd = Scd2Sink(f"{root}/scd")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        this = F.col("_batch_id") == batch_id
-
         def store(df: DataFrame, name: str) -> DataFrame:
-            (df.withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite").option(*DYNAMIC)
-             .partitionBy("_batch_id").parquet(f"{self.root}/{name}"))
-            return read_table(spark, f"{self.root}/{name}").where(this).drop("_batch_id")
+            folder = f"{self.root}/{name}/_batch_id={batch_id}"
+            write_table(df, folder)
+            return batch.sparkSession.read.schema(df.schema).parquet(folder)
 
         bronze = store(batch.select(*BRONZE_COLUMNS), "bronze")
         silver = store(inputs.silver(bronze), "silver")
