@@ -36,6 +36,20 @@ def test_append_evolving_merges_nested_fields_and_rejects_conflicts(spark, tmp_p
     assert tables.read_table(spark, path, merge_schema=True).count() == 2
 
 
+def test_an_append_reads_the_kept_schema_not_the_files(spark, tmp_path):
+    path = str(tmp_path / "t")
+    tables.append_evolving(spark.createDataFrame([(1, [("a",)], "x")], "n int, v array<struct<s:string>>, day string"), path, ["day"])
+    for file in (tmp_path / "t").glob("day=*/*.parquet"):
+        file.write_bytes(b"not a data file")
+    more = spark.createDataFrame([(2, [("b", 7)], "2024-03-04")], "n int, v array<struct<s:string,k:int>>, day string")
+    merged = tables.append_evolving(more, path, ["day"])
+    assert merged.simpleString() == "struct<n:int,v:array<struct<s:string,k:int>>,day:string>"
+    got = tables.read_table(spark, path, merge_schema=True).where("day = '2024-03-04'")
+    assert got.schema.simpleString() == merged.simpleString() and [tuple(r) for r in got.collect()] == [(2, [("b", 7)], "2024-03-04")]
+    with pytest.raises(ValueError, match="day"):
+        tables.append_evolving(spark.createDataFrame([(1, 4)], "n int, day int"), path)
+
+
 def test_table_detail_counts_rows_of_every_file(spark, tmp_path):
     path = str(tmp_path / "d")
     spark.range(1000).repartition(3).write.parquet(path)

@@ -3,6 +3,7 @@
     python -m transit_lakehouse JOB INPUT OUTPUT [--tables FOLDER] [--list]
     python -m transit_lakehouse lakehouse_build FEEDS OUTPUT --tables FOLDER --timetable FOLDER --database NAME
     python -m transit_lakehouse delay_alarm_stream BRONZE OUTPUT --tables FOLDER [--keep-running]
+    python -m transit_lakehouse live_lakehouse LANDING OUTPUT --tables FOLDER --database NAME [--keep-running]
 
 For most jobs ``INPUT`` is a folder with the landed tables (``feed_polls.parquet``,
 ``vehicle_reports.parquet``, ``event_log.parquet``, ...). File and streaming jobs read a
@@ -22,7 +23,7 @@ from pyspark.sql import SparkSession
 from transit_lakehouse.plans import (camera_jobs, departures, event_jobs, feed_jobs, forecast_jobs, inputs, lakehouse,
                                      medallion, report_jobs, static_jobs, station_jobs)
 from transit_lakehouse.sources.files import load_csv_tables
-from transit_lakehouse.streaming import jobs as streams
+from transit_lakehouse.streaming import jobs as streams, live
 
 
 def timetable_audit(spark: SparkSession, csv_folder: str, root: str):
@@ -50,7 +51,7 @@ def scd_stream(spark: SparkSession, silver: str, root: str):
 
 #: Jobs of (spark, landed files or table, folder of kept tables).
 TABLE_JOBS = {job.__name__: job for job in (medallion.batch_medallion, station_jobs.station_medallion, station_jobs.station_properties,
-                                            timetable_audit, lakehouse.lakehouse_build, departure_board, streams.delay_alarm_stream,
+                                            timetable_audit, lakehouse.lakehouse_build, departure_board, streams.delay_alarm_stream, live.live_lakehouse,
                                             streams.incremental_medallion, camera_stream, scd_stream)}
 #: Jobs of (spark, landed files).
 FILE_JOBS = {job.__name__: job for job in (camera_jobs.camera_images_batch, camera_jobs.camera_file_inventory)}
@@ -77,8 +78,8 @@ def main(argv=None) -> None:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--tables", help="folder in which file and streaming jobs keep their tables")
     parser.add_argument("--timetable", help="folder of timetable CSV files, for jobs that use the timetable")
-    parser.add_argument("--database", help="database in which lakehouse_build publishes its tables")
-    parser.add_argument("--keep-running", action="store_true", default=None, help="let delay_alarm_stream run until it is stopped")
+    parser.add_argument("--database", help="database in which lakehouse_build and live_lakehouse publish their tables")
+    parser.add_argument("--keep-running", action="store_true", default=None, help="let delay_alarm_stream or live_lakehouse run until it is stopped")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs() | FILE_JOBS | TABLE_JOBS

@@ -2,15 +2,40 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
+#: Folder inside an evolving table that holds its merged schema; readers of the table skip it.
+SCHEMA_FOLDER = "_schema/merged"
+
+
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Read a path-based Parquet table; ``merge_schema`` unions the schemas of all its files."""
+    """Read a path-based Parquet table; ``merge_schema`` gives it the fields of all its files.
+
+    Those come from the schema that :func:`append_evolving` keeps, or else from the files.
+    """
+    schema = kept_schema(spark, f"{path}/{SCHEMA_FOLDER}") if merge_schema else None
+    if schema:
+        return spark.read.schema(schema).parquet(path)
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
+def kept_schema(spark: SparkSession, folder: str) -> T.StructType | None:
+    """The schema that :func:`keep_schema` stored in ``folder``, if there is one."""
+    try:
+        text = spark.read.text(folder).first()
+    except AnalysisException:
+        return None
+    return T.StructType.fromJson(json.loads(text.value)) if text else None
+
+
+def keep_schema(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(folder)
+
+
 def unregister_table(spark: SparkSession, name: str) -> None:
     """Take the external table ``name`` out of the catalog, if it is there; its files stay.
 
@@ -34,6 +59,15 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
         spark.catalog.recoverPartitions(name)
 
 
+def declare_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    """Let ``name`` read the Parquet files that will be written to ``path``, unless it does so already."""
+    if spark.catalog.tableExists(name):
+        location = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"]
+        if location.split(":", 1)[-1].strip("/") == path.split(":", 1)[-1].strip("/"):
+            return
+    register_table(spark, name, path, schema)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write a path-based Parquet table (overwrite by default, so reruns do not duplicate)."""
     w = df.write.mode(mode)
@@ -61,7 +95,19 @@ def _conflicts(stored: T.DataType, new: T.DataType, path: str) -> list[str]:
         return out
     if isinstance(stored, T.ArrayType) and isinstance(new, T.ArrayType):
         return _conflicts(stored.elementType, new.elementType, path + "[]")
-    return [] if stored == new else [f"{path}: {stored.simpleString()} vs {new.simpleString()}"]
+    return [] if stored.simpleString() == new.simpleString() else [f"{path}: {stored.simpleString()} vs {new.simpleString()}"]
+
+
+def merged_type(stored: T.DataType, new: T.DataType) -> T.DataType:
+    """``stored`` with the fields that only ``new`` has after its own, at every level."""
+    if isinstance(stored, T.StructType) and isinstance(new, T.StructType):
+        fields = {f.name: f.dataType for f in stored.fields}
+        for f in new.fields:
+            fields[f.name] = merged_type(fields[f.name], f.dataType) if f.name in fields else f.dataType
+        return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
+    if isinstance(stored, T.ArrayType) and isinstance(new, T.ArrayType):
+        return T.ArrayType(merged_type(stored.elementType, new.elementType))
+    return stored
 
 
 def insert_declared(df: DataFrame, path: str, ddl: str) -> None:
@@ -79,19 +125,26 @@ def append_evolving(df: DataFrame, path: str, partition_by: list[str] | None = N
 
     A field whose type conflicts with the stored one would break every later
     merged read, so such an append is rejected before anything is written.
+    The merged schema is kept beside the data, so an append reads one small file
+    however many there are; only a table without it has its files looked through, once.
+    It is stored before the rows, so it never lacks a field of theirs. One writer at a
+    time is assumed, and other writers' new fields aren't seen.
     Returns the merged schema (older rows read NULL in the new fields).
     """
-    spark = df.sparkSession
-    if table_exists(spark, path):
-        stored = read_table(spark, path, merge_schema=True).schema
-        bad = _conflicts(stored, df.schema, "")
-        if bad:
-            raise ValueError("append conflicts with the stored schema: " + "; ".join(bad))
+    spark, kept = df.sparkSession, f"{path}/{SCHEMA_FOLDER}"
+    stored = kept_schema(spark, kept)
+    known = stored or (read_table(spark, path, merge_schema=True).schema if table_exists(spark, path) else T.StructType())
+    bad = _conflicts(known, df.schema, "")
+    if bad:
+        raise ValueError("append conflicts with the stored schema: " + "; ".join(bad))
+    merged = merged_type(known, df.schema)
+    if merged != stored:
+        keep_schema(spark, kept, merged)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return read_table(spark, path, merge_schema=True).schema
+    return merged
 
 
 def sql_over_views(spark: SparkSession, sql: str, **sources) -> DataFrame:

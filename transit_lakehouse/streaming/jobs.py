@@ -9,8 +9,6 @@ Sinks are idempotent per batch id, so a replayed micro-batch changes nothing.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
@@ -19,7 +17,7 @@ from transit_lakehouse.operators.reports import stop_activity_hourly
 from transit_lakehouse.plans import inputs
 from transit_lakehouse.session import checkpointed
 from transit_lakehouse.sources.files import empty_files, relative_path
-from transit_lakehouse.sources.tables import read_table, table_exists, write_table
+from transit_lakehouse.sources.tables import keep_schema, kept_schema, read_table, table_exists, write_table
 
 BRONZE_COLUMNS = ["data", "source", "timestamp"]
 # Writer option: an overwrite replaces only the partitions the written rows fall in.
@@ -50,28 +48,23 @@ def run_stream(writer, checkpoint: str, keep_running: bool = False, every: str =
         run_available(writer, checkpoint)
 
 
-def kept_schema(spark: SparkSession, source_path: str, schema_location: str) -> T.StructType:
+def stream_schema(spark: SparkSession, source_path: str, schema_location: str) -> T.StructType:
     """The schema of a file stream, inferred when the stream first starts and then kept.
 
     The inferred schema is stored as JSON in ``schema_location``; later starts read
     it back, so columns added by newer files do not appear until the schema is reset.
     """
-    try:
-        text = spark.read.text(schema_location).first()
-    except AnalysisException:
-        text = None
-    if text is not None:
-        return T.StructType.fromJson(json.loads(text.value))
-    schema = spark.read.parquet(source_path).schema
-    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(
-        schema_location)
+    schema = kept_schema(spark, schema_location)
+    if schema is None:
+        schema = spark.read.parquet(source_path).schema
+        keep_schema(spark, schema_location, schema)
     return schema
 
 
 def stream_files(spark: SparkSession, path: str, schema_location: str, fmt: str = "parquet",
                  max_files_per_trigger: int = 1000) -> DataFrame:
     """A file stream over ``path`` with a schema kept in ``schema_location``."""
-    schema = kept_schema(spark, path, schema_location)
+    schema = stream_schema(spark, path, schema_location)
     return (spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
             .load(path))
 
