@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 import zlib
 
@@ -75,6 +76,12 @@ def test_shards_are_equal_and_hold_the_mixture(docs):
     assert all(zlib.crc32(texts[d]) == c and len(texts[d]) + 8 == s for d, c, s in zip(got["doc_id"], got["text_crc32"], got["size"]))
 
 
+def test_small_sources_spread_over_all_shards(spark):
+    rows = spark.range(4800).selectExpr("id AS doc_id", "'x' AS text", "IF(id % 2 = 0, 'large', concat('small', id)) AS source")
+    got = sharding.interleaved_shards(rows, 24).where("source = 'large'").groupBy("shard").count().toPandas()["count"]
+    assert len(got) == 24 and got.min() > 75 and got.max() < 125
+
+
 def test_packing_keeps_every_token(docs):
     from tokenizers import Tokenizer
 
@@ -233,6 +240,20 @@ def test_main_text_held_directly_by_elements_on_the_path():
     assert html_text.main_text(page.replace("</div>", "</div>Top")) == "\n".join(want)
 
 
+@pytest.mark.parametrize("number", ["020 7946 0958", "07700 900123", "01 23 45 67 89", "030/12345678"])
+def test_national_phone_numbers_get_surrogates_of_their_form(number):
+    """The numbers are made up."""
+    new, spans = surrogates.Surrogates("key").replace(f"Call {number} today.")
+    assert [kind for kind, _, _ in spans] == ["phone"] and number not in new
+    assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"Call {number} today.") and new[5] == "0"
+
+
+@pytest.mark.parametrize("text", ["We met at Victoria Station and left by Charlotte Street.", "Saint Paul Minnesota is cold.",
+                                  "San Jose California is warm.", "On 01-02-2024 the code was 0123 456."])
+def test_places_and_dates_are_no_personal_data(text):
+    assert surrogates.find_entities(text) == []
+
+
 def test_archives_hold_equal_payloads_once(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     rows = [(7, "u7", long), (3, None, long), (5, "a\r\nb", "short"), (6, "u6", "short"), (8, "u8", None), (9, "u9", long + "!")]

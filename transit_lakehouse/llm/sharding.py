@@ -16,9 +16,10 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 0, id_col: str
     """Every document with its shard and place, so that each shard matches the mixture of sources.
 
     Rows are shuffled by a seeded hash within their source and get the fraction of the source
-    that lies before them. Sorting all rows by that fraction interleaves the sources in
-    proportion, and cutting the order into equal parts gives shards whose row counts, in total
-    and of any source, differ by at most one (a source's by two where its parts straddle cuts).
+    that lies before them, each source starting at an offset of its own, so that the rows of many
+    small sources spread over all shards too. Sorting all rows by that fraction interleaves the
+    sources in proportion, and cutting the order into equal parts gives shards whose row counts
+    differ by at most one, and which hold almost equal shares of every source.
 
     Returns ``id_col, size, text_crc32, source_col, shard, slot``: ``size`` is the text's UTF-8
     bytes plus 8, ``slot`` counts from 0 in each shard. A null text counts as empty, a null
@@ -35,7 +36,8 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 0, id_col: str
     by_hash = F.floor(F.shiftrightunsigned(F.col("_shuffle").bitwiseXOR(F.lit(-2**63)), 11) / (2.0**53 / SLICES))
     rows = ranked(rows, ["_group"], by_hash, order, "_rank")
     sizes = rows.groupBy("_group").agg(F.count("*").alias("_rows"))
-    rows = checkpointed(rows.join(sizes, "_group").withColumn("_part", (F.col("_rank") + 0.5) / F.col("_rows")))
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.col("_group")), F.lit(1_000_003)) / 1_000_003
+    rows = checkpointed(rows.join(sizes, "_group").withColumn("_part", (F.col("_rank") + offset) / F.col("_rows")))
     total = rows.count()
     rows = ranked(rows.withColumn("_all", F.lit(0)), ["_all"], F.floor(F.col("_part") * SLICES),
                   ["_part", "_group", *order], "_place")

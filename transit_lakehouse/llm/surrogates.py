@@ -27,10 +27,15 @@ _NUMBER = re.compile(
     r"(?<!\w)(?<!\d[.,-])(?:(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)|(?P<social>\d{3}-\d{2}-\d{4})(?![-\d])"
     r"|(?P<account>\d{13,19}|\d{4}([ -])\d{4}\4\d{4}\4\d{1,7})(?![\d])"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
-    r"|\d{3}([.-])\d{3}\6\d{4})(?![\d-]))(?!\w)")
+    r"|\d{3}([.-])\d{3}\6\d{4}"
+    r"|0[1-9]\d{1,3}[ -]\d{3,4}[ -]\d{3,4}|0[1-9]\d{1,3}[ /-]\d{6,8}|0[1-9](?:[ .]\d\d){4})(?![\d-]))(?!\w)")
 _BANK = re.compile(r"[A-Z](?<!\w.)[A-Z]\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 #: Country codes of phone numbers; all others have three digits.
 _COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+#: Words after a name that make it the name of a place; those that are family names too, like Hall or Park, are left out.
+PLACE_WORDS = set("""Airport Avenue Bay Boulevard Bridge Cathedral City College County Creek Falls Gardens Harbour Hospital
+    Island Islands River Road School Square Station Street University Valley""".split())
+_PLACE_BEFORE = ("Saint ", "San ", "Santa ", "St ", "St. ")
 _CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"
 #: A capitalised word, also one like O'Brien or Jean-Paul, or an initial.
 _WORD = rf"{_CAPITAL}(?<!\w.)(?:[^\W\d_]++|(?=['’]{_CAPITAL})|(?!\w))(?:['’-]{_CAPITAL}[^\W\d_]++)*+"
@@ -109,9 +114,9 @@ class Surrogates:
             off = (int(digits[-1]) - _check_digit(digits[:-1])) % 10
             head = self.spelled(kind, digits[:-1])
             return _spaced(f"{head}{(_check_digit(head) + off) % 10}", text)
-        if kind == "phone":  # a country code stays; numbers without one count as those of +1
+        if kind == "phone":  # a country code or leading zero stays; numbers without either count as those of +1
             digits = re.sub(r"\D", "", text)
-            code = _COUNTRY.match(digits)[0] if text[0] == "+" else ""
+            code = _COUNTRY.match(digits)[0] if text[0] == "+" else "0" * (text[0] == "0")
             return _spaced(code + self.spelled(f"{kind}{code or 1}", digits[len(code):]), text)
         if kind == "bank":
             plain = text.replace(" ", "")
@@ -169,6 +174,8 @@ def _name_from(text: str, m: re.Match) -> tuple[list[tuple[str, str]], int]:
         if not m:
             break
         word = m[1]
+        if word in PLACE_WORDS and not titled:
+            return [], m.end()
     if not family and parts:  # the last of several given names is the family name
         parts = [*parts[:-1], (parts[-1][0], "family")] if titled or len(parts) > 1 else []
     return parts, end
@@ -180,7 +187,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     Emails, secrets after words such as ``token =``, network addresses, account and card numbers,
     social security, phone and bank account numbers, and names: known given names or a title
     with a capitalised word after them, or an initial with a known family name. Initials may stand
-    between. Where such a name's parts return alone, they count too.
+    between. Where such a name's parts return alone, they count too. Names of places, such as
+    streets and stations called after persons, are left alone.
     """
     found = []
     if "@" in text:
@@ -205,7 +213,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     done = 0
     for m in _NAME.finditer(text):
         word = m[0]
-        if m.start() >= done and (word in TITLES or _is_given(word) or len(word) == 1 and text.startswith(".", m.end())):
+        if m.start() >= done and not text.endswith(_PLACE_BEFORE, 0, m.start()) and (word in TITLES or _is_given(word) or len(word) == 1 and text.startswith(".", m.end())):
             parts, done = _name_from(text, m)
             for part, kind in parts:
                 names.setdefault(part, kind)
