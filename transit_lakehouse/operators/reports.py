@@ -39,6 +39,11 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[str], latest: b
     )
 
 
+def least_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:
+    """One row per non-NULL ``key`` with the least non-NULL value of each column, so that joins repeat nothing."""
+    return table.where(F.col(key).isNotNull()).groupBy(key).agg(*(F.min(c).alias(n) for n, c in columns.items()))
+
+
 def ordered(df: DataFrame, *keys) -> DataFrame:
     """Global sort by ``keys`` (names or Columns, e.g. ``F.col("count").desc()``), then by the other columns.
 
@@ -70,17 +75,18 @@ def hex_dwell_hotspots(reports: DataFrame, resolution: int = 11, min_reports: in
     return cells.groupBy("hex_q", "hex_r", "trip_id").count().where(F.col("count") >= min_reports)
 
 
-def stop_visits(reports: DataFrame) -> DataFrame:
+def stop_visits(reports: DataFrame, trip: Sequence[str] = ("trip_id",)) -> DataFrame:
     """Station visits: maximal runs of consecutive STOPPED_AT reports of a trip at one stop.
 
     Input should be deduplicated reports; rows lacking trip, time, stop or status
-    are ignored. Output: trip_id, stop_id, arrived, departed, dwell_s, reports.
+    are ignored. The columns ``trip`` tell trips apart, ``trip_id`` first; the others may be NULL.
+    Output: these, stop_id, arrived, departed, dwell_s, reports.
     """
-    w = Window.partitionBy("trip_id").orderBy("timestamp")
+    w = Window.partitionBy(*trip).orderBy("timestamp")
     r = reports.where(
         F.col("trip_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("stop_id").isNotNull()
         & F.col("current_status").isNotNull()
-    ).select("trip_id", "timestamp", "stop_id", "current_status")
+    ).select(*trip, "timestamp", "stop_id", "current_status")
     stopped = F.col("current_status") == STOPPED_AT
     prev_stopped = F.lag(stopped).over(w)
     prev_stop = F.lag("stop_id").over(w)
@@ -90,10 +96,10 @@ def stop_visits(reports: DataFrame) -> DataFrame:
         "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ).where("_stopped")
     return (
-        runs.groupBy("trip_id", "_run", "stop_id")
+        runs.groupBy(*trip, "_run", "stop_id")
         .agg(F.min("timestamp").alias("arrived"), F.max("timestamp").alias("departed"),
              F.count("*").alias("reports"))
-        .select("trip_id", "stop_id", "arrived", "departed",
+        .select(*trip, "stop_id", "arrived", "departed",
                 (F.col("departed") - F.col("arrived")).alias("dwell_s"), "reports")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from transit_lakehouse.functions.timefmt import poll_epoch
 from transit_lakehouse.operators.feed import split_on_null
+from transit_lakehouse.operators.reports import least_per_key
 from transit_lakehouse.plans import inputs
 from transit_lakehouse.session import checkpointed
 
@@ -41,11 +42,6 @@ def newest_trip_updates(polls: DataFrame, first_span_s: int = 60) -> DataFrame:
         span = max(first_span_s, 2 * span)
 
 
-def _named(table: DataFrame, key: str, **columns: str) -> DataFrame:
-    """One row per non-NULL ``key`` with the least non-NULL value of each column, so that joins repeat nothing."""
-    return table.where(F.col(key).isNotNull()).groupBy(key).agg(*(F.min(c).alias(n) for n, c in columns.items()))
-
-
 def departure_board(polls: DataFrame, stops: DataFrame, routes: DataFrame) -> DataFrame:
     """Departures that were still to come at each source's newest poll with trip updates.
 
@@ -60,9 +56,9 @@ def departure_board(polls: DataFrame, stops: DataFrame, routes: DataFrame) -> Da
                              & (F.col("call.departure.time") >= poll_epoch("ingest_time"))).select(
         "source", "trip_id", "route_id", "call.stop_id", F.col("call.departure.time").alias("departure_time"),
         F.col("call.departure.delay").alias("delay_s"))
-    platforms = _named(stops, "stop_id", parent="parent_station", platform_code="platform_code")
-    stations = _named(stops, "stop_id", station_name="stop_name").withColumnRenamed("stop_id", "station_id")
+    platforms = least_per_key(stops, "stop_id", parent="parent_station", platform_code="platform_code")
+    stations = least_per_key(stops, "stop_id", station_name="stop_name").withColumnRenamed("stop_id", "station_id")
     return (departures.join(platforms, "stop_id", "left").withColumn("station_id", F.coalesce("parent", "stop_id"))
-            .join(stations, "station_id", "left").join(_named(routes, "route_id", route_name="route_long_name"), "route_id", "left")
+            .join(stations, "station_id", "left").join(least_per_key(routes, "route_id", route_name="route_long_name"), "route_id", "left")
             .select("source", "station_id", "station_name", "platform_code", "route_name", "trip_id", "stop_id",
                     "departure_time", "delay_s"))
