@@ -5,6 +5,8 @@ They serve as a second, independent path to compare the Spark jobs with.
 
 from __future__ import annotations
 
+import collections
+import csv
 import os
 
 import numpy as np
@@ -65,3 +67,23 @@ def silver_rows(data_dir: str) -> list[tuple]:
             as_int(v.get("timestamp")), v.get("congestion_level"), v.get("occupancy_status"),
         ))
     return out
+
+
+def timetable(data_dir: str, folder) -> tuple[str, dict[str, list[dict]]]:
+    """The timetable files, written to ``folder``, and their rows in plain Python."""
+    lines, rows = collections.defaultdict(list), {}
+    for r in sorted(pq.read_table(os.path.join(data_dir, "static_feed_lines.parquet")).to_pylist(), key=lambda r: r["line_no"]):
+        lines[r["file_name"]].append(r["line"])
+    for name, text in lines.items():
+        (folder / name).write_bytes("\n".join(text).encode())
+        rows[name] = [{k: v or None for k, v in r.items()} for r in csv.DictReader(text)]
+    return str(folder), rows
+
+
+def stations(stops: list[dict]):
+    """A function that gives the station of a stop: its least parent, or else the stop itself."""
+    parents = {}
+    for r in stops:
+        if r["parent_station"]:
+            parents[r["stop_id"]] = min(parents.get(r["stop_id"], r["parent_station"]), r["parent_station"])
+    return lambda stop: parents.get(stop, stop)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import collections
-import csv
 import datetime as dt
 import json
 import math
@@ -127,20 +126,9 @@ def test_trip_paths(spark, scale):
         assert drawn == [(lon, lat) for lat, lon in line]
 
 
-def _timetable(scale, folder):
-    """The timetable files, and their rows in plain Python."""
-    lines, rows = collections.defaultdict(list), {}
-    for r in sorted(pq.read_table(f"{_dir(scale)}/static_feed_lines.parquet").to_pylist(), key=lambda r: r["line_no"]):
-        lines[r["file_name"]].append(r["line"])
-    for name, text in lines.items():
-        (folder / name).write_bytes("\n".join(text).encode())
-        rows[name] = [{k: v or None for k, v in r.items()} for r in csv.DictReader(text)]
-    return str(folder), rows
-
-
 @pytest.mark.parametrize("scale", SCALES)
 def test_departure_board(spark, scale, tmp_path, monkeypatch):
-    folder, rows = _timetable(scale, tmp_path)
+    folder, rows = brute.timetable(_dir(scale), tmp_path)
     newest = {}
     for row, trip, stops in _updates(scale):
         newest[row["source"]] = max(newest.get(row["source"], ""), row["timestamp"])
@@ -216,7 +204,7 @@ def test_station_properties_of_any_name_and_type(spark, tmp_path):
 def test_lakehouse_is_published_as_one_set(spark, tmp_path, monkeypatch):
     timetable = tmp_path / "timetable"
     timetable.mkdir()
-    folder, rows = _timetable("sf0.01", timetable)
+    folder, rows = brute.timetable(_dir("sf0.01"), timetable)
     polls = [r for r in brute.polls(_dir("sf0.01")) if r["data"]][:12]
     for k, r in enumerate(polls):
         target = tmp_path / "landing" / r["source"]

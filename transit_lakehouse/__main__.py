@@ -21,7 +21,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from transit_lakehouse.plans import (calls, camera_jobs, departures, event_jobs, feed_jobs, forecast_jobs, inputs, lakehouse,
-                                     medallion, report_jobs, static_jobs, station_jobs)
+                                     medallion, passengers, report_jobs, static_jobs, station_jobs)
 from transit_lakehouse.sources.files import load_csv_tables
 from transit_lakehouse.streaming import jobs as streams, live
 
@@ -43,6 +43,18 @@ def departure_board(spark: SparkSession, data_dir: str, root: str, timetable: st
     return departures.departure_board(inputs.feed_polls(spark, data_dir), tables["stops"], tables["routes"])
 
 
+def missed_connections(spark: SparkSession, data_dir: str, root: str, timetable: str):
+    """Planned changes between trains and how many were missed, per station and pair of routes."""
+    tables = load_csv_tables(spark, timetable, root=root)
+    return passengers.missed_connections(calls.call_history(spark, data_dir, root), tables["stops"],
+                                         static_jobs.pathway_walk_times(tables["pathways"]))
+
+
+def station_travel_times(spark: SparkSession, data_dir: str, root: str, timetable: str):
+    """The earliest arrival at every station from every other for a passenger who sets off now."""
+    return passengers.station_travel_times(inputs.feed_polls(spark, data_dir), load_csv_tables(spark, timetable, root=root)["stops"])
+
+
 def scd_stream(spark: SparkSession, silver: str, root: str):
     """Bring the type 2 history of a growing silver table up to date."""
     streams.stream_scd(spark, silver, root)
@@ -51,7 +63,8 @@ def scd_stream(spark: SparkSession, silver: str, root: str):
 
 #: Jobs of (spark, landed files or table, folder of kept tables).
 TABLE_JOBS = {job.__name__: job for job in (medallion.batch_medallion, station_jobs.station_medallion, station_jobs.station_properties,
-                                            timetable_audit, lakehouse.lakehouse_build, departure_board, streams.delay_alarm_stream, live.live_lakehouse,
+                                            timetable_audit, lakehouse.lakehouse_build, departure_board,
+                                            missed_connections, station_travel_times, streams.delay_alarm_stream, live.live_lakehouse,
                                             streams.incremental_medallion, camera_stream, scd_stream)}
 #: Jobs of (spark, landed files).
 FILE_JOBS = {job.__name__: job for job in (camera_jobs.camera_images_batch, camera_jobs.camera_file_inventory)}
@@ -60,7 +73,7 @@ FILE_JOBS = {job.__name__: job for job in (camera_jobs.camera_images_batch, came
 def jobs() -> dict:
     """Every job of ``(spark, data_dir)`` in the plan modules, by name."""
     out = {}
-    for module in (feed_jobs, report_jobs, calls, event_jobs, forecast_jobs):
+    for module in (feed_jobs, report_jobs, calls, event_jobs, forecast_jobs, passengers):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -25,22 +25,25 @@ def explode_entities(decoded: DataFrame) -> DataFrame:
     return decoded.select("ingest_time", "source", F.explode("proto.entity").alias("entity"))
 
 
-def unpack_entities(entities: DataFrame) -> DataFrame:
-    """Keep ``entity`` and lift its fields: ingest_time, entity, id, is_deleted, trip_update, vehicle, alert."""
+def unpack_entities(entities: DataFrame, *kept: str) -> DataFrame:
+    """Keep ``entity`` and lift its fields: ingest_time, entity, id, is_deleted, trip_update, vehicle, alert.
+
+    Here and in the next steps, columns named in ``kept`` come first.
+    """
     return entities.select(
-        "ingest_time", "entity", "entity.id", "entity.is_deleted", "entity.trip_update", "entity.vehicle",
+        *kept, "ingest_time", "entity", "entity.id", "entity.is_deleted", "entity.trip_update", "entity.vehicle",
         "entity.alert",
     )
 
 
-def vehicle_positions(unpacked: DataFrame) -> DataFrame:
+def vehicle_positions(unpacked: DataFrame, *kept: str) -> DataFrame:
     """Silver: lift the vehicle position fields next to the entity (13 columns, still nested).
 
     ``vehicle`` becomes the vehicle *descriptor*; entities without a vehicle keep
     NULL vehicle columns.
     """
     return unpacked.select(
-        "ingest_time", "entity", "id", "alert",
+        *kept, "ingest_time", "entity", "id", "alert",
         F.col("vehicle.trip").alias("trip"),
         F.col("vehicle.vehicle").alias("vehicle"),
         F.col("vehicle.position").alias("position"),
@@ -53,10 +56,10 @@ def vehicle_positions(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def silver_flat(silver: DataFrame) -> DataFrame:
+def silver_flat(silver: DataFrame, *kept: str) -> DataFrame:
     """Scalar view of silver rows: trip, vehicle and position fields lifted to columns."""
     return silver.select(
-        "ingest_time", "id",
+        *kept, "ingest_time", "id",
         F.col("trip.trip_id").alias("trip_id"),
         F.col("trip.route_id").alias("route_id"),
         F.col("vehicle.id").alias("vehicle_id"),
