@@ -20,7 +20,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from transit_lakehouse.plans import (calls, camera_jobs, departures, event_jobs, feed_jobs, forecast_jobs, inputs, lakehouse,
+from transit_lakehouse.plans import (calls, camera_jobs, departures, event_jobs, feed_jobs, forecast_jobs, forecast_scores, inputs, lakehouse,
                                      medallion, passengers, report_jobs, static_jobs, station_jobs)
 from transit_lakehouse.sources.files import load_csv_tables
 from transit_lakehouse.streaming import jobs as streams, live
@@ -73,7 +73,7 @@ FILE_JOBS = {job.__name__: job for job in (camera_jobs.camera_images_batch, came
 def jobs() -> dict:
     """Every job of ``(spark, data_dir)`` in the plan modules, by name."""
     out = {}
-    for module in (feed_jobs, report_jobs, calls, event_jobs, forecast_jobs, passengers):
+    for module in (feed_jobs, report_jobs, calls, event_jobs, forecast_jobs, forecast_scores, passengers):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -51,12 +51,11 @@ def silver_dedup(spark: SparkSession, data_dir: str, location: str | None = None
     """Silver with every poll of a source decoded once, however often it landed; ``source`` tells its feed.
 
     Repeated responses are dropped before they are decoded, so only compact messages are shuffled. Entities
-    that occur twice in one poll, or unchanged in several, keep all their rows. If responses of one source and
-    time differ, the greatest bytes count, in whatever order they land. ``location`` and ``table`` as in
-    :func:`silver_decode_job`.
+    that occur twice in one poll, or unchanged in several, keep all their rows. ``location`` and ``table`` as
+    in :func:`silver_decode_job`.
     """
     path = new_work_dir(spark, "silver_dedup", location)
-    polls = inputs.feed_polls(spark, data_dir).groupBy("source", "timestamp").agg(F.max("data").alias("data"))
+    polls = inputs.distinct_polls(inputs.feed_polls(spark, data_dir))
     silver = feed.vehicle_positions(feed.unpack_entities(inputs.entities(polls), "source"), "source")
     write_table(inputs.with_ingest_date(silver), path, partition_by=["ingest_date"])
     if table:

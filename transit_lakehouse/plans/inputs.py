@@ -18,6 +18,14 @@ def feed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "feed_polls")
 
 
+def distinct_polls(polls: DataFrame) -> DataFrame:
+    """Each poll of a source once, however often it landed.
+
+    If responses of one source and time differ, the greatest bytes count, in whatever order they land.
+    """
+    return polls.groupBy("source", "timestamp").agg(F.max("data").alias("data"))
+
+
 def vehicle_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "vehicle_reports")
 
