@@ -10,7 +10,7 @@ import pytest
 
 from tests import brute
 from tests.conftest import data_root
-from transit_lakehouse.plans import calls, feed_jobs, passengers, static_jobs
+from transit_lakehouse.plans import calls, feed_jobs, forecast_scores, inputs, passengers, static_jobs
 from transit_lakehouse.sources.files import load_csv_tables
 
 SCALES = ["sf0.01", "odd"]
@@ -137,3 +137,15 @@ def test_station_travel_times(spark, scale, tmp_path):
     polls = spark.read.parquet(f"{_dir(scale)}/feed_polls.parquet")
     got = passengers.station_travel_times(polls, tables["stops"]).collect()
     assert len(got) == len(want) > 0 and set(map(tuple, got)) == want
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for name in ("feed_polls", "vehicle_reports"):
+        inputs.table(spark, _dir("sf0.001"), name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    stops = spark.createDataFrame([], "stop_id string, parent_station string")
+    walks = spark.createDataFrame([], "from_stop_id string, to_stop_id string, walk_s long")
+    for job in (feed_jobs.silver_decode_job, feed_jobs.silver_dedup, passengers.predicted_load_accuracy,
+                forecast_scores.arrival_delay_forecast_eval, forecast_scores.crowding_forecast_eval):
+        assert job(spark, str(tmp_path)).isEmpty()
+    assert passengers.missed_connections(calls.call_history(spark, str(tmp_path)), stops, walks).isEmpty()
+    assert passengers.station_travel_times(inputs.feed_polls(spark, str(tmp_path)), stops).isEmpty()

@@ -28,9 +28,16 @@ def scd_bucket():
 
 
 def build_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
-    """Decode bronze and overwrite the nested silver table at ``path`` (by poll day); returns the stored table."""
-    write_table(inputs.with_ingest_date(inputs.silver(bronze)), path, partition_by=["ingest_date"])
-    return read_table(spark, path)
+    """Decode bronze and overwrite the nested silver table at ``path``; returns the stored table."""
+    return store_silver(inputs.silver(bronze), path)
+
+
+def store_silver(silver: DataFrame, path: str) -> DataFrame:
+    """Write silver rows to ``path`` by poll day and read them back, also where there are none."""
+    dated = inputs.with_ingest_date(silver)
+    write_table(dated, path, partition_by=["ingest_date"])
+    stored = dated.withColumn("ingest_date", F.col("ingest_date").cast("date")).schema
+    return silver.sparkSession.read.schema(stored).parquet(path)
 
 
 def silver_decode_job(spark: SparkSession, data_dir: str, location: str | None = None,
@@ -56,11 +63,10 @@ def silver_dedup(spark: SparkSession, data_dir: str, location: str | None = None
     """
     path = new_work_dir(spark, "silver_dedup", location)
     polls = inputs.distinct_polls(inputs.feed_polls(spark, data_dir))
-    silver = feed.vehicle_positions(feed.unpack_entities(inputs.entities(polls), "source"), "source")
-    write_table(inputs.with_ingest_date(silver), path, partition_by=["ingest_date"])
+    silver = store_silver(feed.vehicle_positions(feed.unpack_entities(inputs.entities(polls), "source"), "source"), path)
     if table:
         register_table(spark, table, path)
-    return feed.silver_flat(read_table(spark, path), "source")
+    return feed.silver_flat(silver, "source")
 
 
 def vehicle_columns(spark: SparkSession, data_dir: str, columns: list[str], fill_defaults: bool = False,

@@ -44,7 +44,7 @@ def report_errors(rows: DataFrame, job: str, actual: str, *forecasts: str) -> No
     log.info("%s: mean absolute errors %s (%s)", job, read_table(rows.sparkSession, path).first().asDict(), path)
 
 
-def with_outcome(calls: DataFrame, known_at: str) -> DataFrame:
+def with_outcome(calls: DataFrame, known_at: str | None) -> DataFrame:
     """Announcements of each call before its last one, with the delay that the last one gives.
 
     Calls that were still to come at ``known_at`` are left out. A window holds one train's call at one
@@ -52,7 +52,7 @@ def with_outcome(calls: DataFrame, known_at: str) -> DataFrame:
     """
     last = F.max(F.struct("ingest_time", "arrival_time", "delay")).over(Window.partitionBy(*CALL))
     return (calls.withColumn("last", last)
-            .where((F.col("ingest_time") < F.col("last.ingest_time")) & (F.col("last.arrival_time") <= poll_epoch(F.lit(known_at))))
+            .where((F.col("ingest_time") < F.col("last.ingest_time")) & (F.col("last.arrival_time") <= poll_epoch(F.lit(known_at).cast("string"))))
             .withColumn("actual", F.col("last.delay")).drop("last"))
 
 
@@ -67,7 +67,7 @@ def arrival_delay_forecast_eval(spark: SparkSession, data_dir: str) -> DataFrame
         "trip_id IS NOT NULL AND stop_id IS NOT NULL AND arrival_time IS NOT NULL AND arrival_delay IS NOT NULL")
         .groupBy(*CALL, "ingest_time").agg(F.min(F.struct("arrival_time", "arrival_delay")).alias("a"))
         .select(*CALL, "ingest_time", "a.arrival_time", F.col("a.arrival_delay").alias("delay")))
-    cut, newest = cut_time(calls) or "", calls.agg(F.max("ingest_time")).first()[0] or ""
+    cut, newest = cut_time(calls), calls.agg(F.max("ingest_time")).first()[0]
     hours_left = F.greatest(F.lit(0), F.col("arrival_time") - poll_epoch("ingest_time")) / 3600
     fades = [F.col("delay") * hours_left, F.col("delay") * hours_left * hours_left]
     change = F.col("actual") - F.col("delay")
@@ -98,7 +98,7 @@ def crowding_forecast_eval(spark: SparkSession, data_dir: str, weight: int = 20)
         decoded.select("ingest_time", vehicle["stop_id"].alias("stop_id"), F.explode(vehicle["consist"]).alias("c"))
         .select("ingest_time", "stop_id", "c.position_in_consist", level.alias("level")).where("stop_id IS NOT NULL AND level IS NOT NULL")
         .groupBy("ingest_time", "stop_id", "position_in_consist").agg(F.count("*").alias("n"), F.sum("level").alias("total")))
-    cut = cut_time(loads) or ""
+    cut = cut_time(loads)
     earlier, later = loads.where(F.col("ingest_time") <= cut), loads.where(F.col("ingest_time") > cut)
     mean = F.sum("total") / F.sum("n")
     baseline = F.lit(earlier.agg(mean).first()[0]).cast("double")
