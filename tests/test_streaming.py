@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from transit_lakehouse.streaming.jobs import HourlyActivitySink, Scd2Sink, scd_history
+from transit_lakehouse.streaming.jobs import (HourlyActivitySink, Scd2Sink, hourly_activity, scd_history,
+                                              stop_activity_hourly_stream)
 
 
 def test_scd2_sink_places_late_rows_and_ignores_replays(spark, tmp_path):
@@ -81,3 +82,17 @@ def test_scd2_sink_rewrites_only_the_days_that_a_late_row_changes(spark, tmp_pat
     assert history() == want
     sink(late, 1)
     assert history() == want
+
+
+def test_hourly_stream_reads_files_and_folders_of_files(spark, tmp_path):
+    schema = "timestamp long, stop_id string, current_status long"
+    reports = spark.createDataFrame([(1709546400, "S1", 1), (1709546401, "S1", 1), (1709550000, None, 2)], schema)
+    reports.repartition(3).write.parquet(str(tmp_path / "in" / "reports.parquet"))
+    reports.limit(1).coalesce(1).write.parquet(str(tmp_path / "written"))
+    (tmp_path / "single").mkdir()
+    next((tmp_path / "written").glob("part-*")).rename(tmp_path / "single" / "reports.parquet")
+    for source, counts in (("in", [1, 2]), ("single", [1])):
+        out = str(tmp_path / f"{source}_hourly")
+        for _ in range(2):
+            stop_activity_hourly_stream(spark, str(tmp_path / source), "reports.parquet", out, f"{out}_checkpoint")
+        assert sorted(r.reports for r in hourly_activity(spark, out).collect()) == counts
