@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from hypothesis import given, settings, strategies as st
 
-from transit_lakehouse.functions import feed_schema as fs
+from transit_lakehouse.functions import decode, feed_schema as fs
 from transit_lakehouse.functions.protobuf_codec import enum_number, extension, message_class, parse
 
 
@@ -137,3 +138,21 @@ def test_text_that_is_not_utf8_keeps_its_rows(spark):
     stops = decode_feed(bronze).selectExpr("proto.entity[0].vehicle.stop_id").collect()
     assert sorted(r[0] for r in stops) == ["S1", "S\ufffd2"]
     assert [r[0] for r in classify_blobs(bronze).select("class").collect()] == ["ok", "ok"]
+
+
+def test_large_messages_are_decoded_a_few_at_a_time():
+    message = message_class()()
+    message.header.gtfs_realtime_version = "2.0"
+    for n in range(20000):
+        message.entity.add().id = f"vehicle-{n:012d}"
+    large, small = message.SerializeToString(), _len(1, _len(1, b"2.0"))
+    blobs = [large, None, large, large, *[small] * 100, large]
+    assert 2 * len(large) < decode._BYTES_PER_SLICE < 3 * len(large)
+    run, _ = decode._decoder(False, False, "null", True)
+    batch = pa.RecordBatch.from_pydict({"data": blobs, "timestamp": [str(n) for n in range(len(blobs))],
+                                        "source": ["feed"] * len(blobs)})
+    parts = list(run([batch]))
+    assert [t for p in parts for t in p.column("ingest_time").to_pylist()] == [str(n) for n in range(len(blobs))]
+    assert [s for p in parts for s in p.column("decode_status").to_pylist()] == ["ok", "null", *["ok"] * 103]
+    entities = [[len(m["entity"]) for m in p.column("proto").to_pylist() if m] for p in parts]
+    assert all(sum(counts) <= 40000 and len(counts) <= 64 for counts in entities)
