@@ -44,6 +44,12 @@ def test_dedup_combines_before_the_shuffle(spark, sf001):
     assert plan.index("partial_min") > plan.index("Exchange")
 
 
+def test_trip_summary_counts_reports_before_its_distinct_counts(spark):
+    rows = spark.createDataFrame([], "trip_id string, id string, route_id string, timestamp long, stop_id string, current_status long")
+    plan = _plan(reports.trip_summary(rows.repartition(2))).split("\n\n")[0]
+    assert plan.rindex("HashAggregate") > plan.rindex("Expand")
+
+
 def test_hot_key_windows_are_bucketed(spark, sf001):
     visits = reports.stop_visits(reports.dedup_reports(inputs.vehicle_reports(spark, sf001)))
     plan = _plan(reports.headway_per_stop(visits))

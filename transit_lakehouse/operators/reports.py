@@ -223,15 +223,21 @@ def stop_occupancy_profile(reports: DataFrame) -> DataFrame:
 
 
 def trip_summary(reports: DataFrame) -> DataFrame:
-    """Per trip: distinct vehicles, least route, first and last report time, reports, stations stopped at."""
-    base = reports.where(F.col("trip_id").isNotNull())
-    return base.groupBy("trip_id").agg(
+    """Per trip: distinct vehicles, least route, first and last report time, reports, stations stopped at.
+
+    Reports are first counted per trip, vehicle, route and station, which takes no sort, so the distinct
+    counts and the least route are found among a few rows per trip.
+    """
+    stopped_at = F.when(F.col("current_status") == STOPPED_AT, F.col("stop_id")).alias("stopped_at")
+    parts = reports.where(F.col("trip_id").isNotNull()).groupBy("trip_id", "id", "route_id", stopped_at).agg(
+        F.min("timestamp").alias("first_report"), F.max("timestamp").alias("last_report"), F.count("*").alias("reports"))
+    return parts.groupBy("trip_id").agg(
         F.countDistinct("id").alias("vehicles"),
         F.min("route_id").alias("route_id"),
-        F.min("timestamp").alias("first_report"),
-        F.max("timestamp").alias("last_report"),
-        F.count("*").alias("reports"),
-        F.countDistinct(F.when(F.col("current_status") == STOPPED_AT, F.col("stop_id"))).alias("stops_stopped"),
+        F.min("first_report").alias("first_report"),
+        F.max("last_report").alias("last_report"),
+        F.sum("reports").alias("reports"),
+        F.countDistinct("stopped_at").alias("stops_stopped"),
     )
 
 
