@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from transit_lakehouse.sources import files, tables
 
@@ -127,3 +129,14 @@ def test_geojson_keeps_all_properties(spark, tmp_path):
     assert rows[2].operator == "B" and "Point" in rows[2].geometry
     path.write_text('{"type": "FeatureCollection", "features": []}')
     assert files.read_geojson(spark, str(path)).count() == 0
+
+
+def test_partitioned_writes_keep_files_open_instead_of_sorting(spark, tmp_path):
+    setting = F.udf(lambda _: TaskContext.get().getLocalProperty("spark.sql.maxConcurrentOutputFileWriters"))
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    rows = spark.range(60, numPartitions=2).select("id", (F.col("id") % 20).alias("day"), setting("id").alias("open_files"))
+    tables.write_table(rows, str(tmp_path / "t"), partition_by=["day"])
+    stored = tables.read_table(spark, str(tmp_path / "t")).collect()
+    assert sorted((r.id, r.day) for r in stored) == [(n, n % 20) for n in range(60)]
+    assert {r.open_files for r in stored} == {"8"}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == before
