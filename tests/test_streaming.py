@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from transit_lakehouse.streaming import jobs
 from transit_lakehouse.streaming.jobs import (HourlyActivitySink, Scd2Sink, hourly_activity, scd_history,
                                               stop_activity_hourly_stream)
 
@@ -96,3 +97,21 @@ def test_hourly_stream_reads_files_and_folders_of_files(spark, tmp_path):
         for _ in range(2):
             stop_activity_hourly_stream(spark, str(tmp_path / source), "reports.parquet", out, f"{out}_checkpoint")
         assert sorted(r.reports for r in hourly_activity(spark, out).collect()) == counts
+
+
+def test_camera_stream_looks_up_many_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    landing, files = tmp_path / "landing", 40
+    landing.mkdir()
+    for i in range(files):
+        (landing / f"{i}.png").write_bytes(b"made up for this test")
+    before, tasks, run = spark.conf.get(jobs.LISTING_TASKS), [], jobs.run_available
+
+    def watched(*args):
+        tasks.append(int(spark.conf.get(jobs.LISTING_TASKS)))
+        run(*args)
+
+    monkeypatch.setattr(jobs, "run_available", watched)
+    jobs.camera_files_stream(spark, str(landing), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    assert jobs.camera_files(spark, str(tmp_path / "table")).count() == files
+    assert tasks == [4 * spark.sparkContext.defaultParallelism] and tasks[0] < files
+    assert spark.conf.get(jobs.LISTING_TASKS) == before
