@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings, strategies as st
 
 from transit_lakehouse.functions import decode, feed_schema as fs
-from transit_lakehouse.functions.protobuf_codec import enum_number, extension, message_class, parse
+from transit_lakehouse.functions.protobuf_codec import converter, enum_number, extension, message_class, parse
 
 
 def _varint(n: int) -> bytes:
@@ -156,3 +156,31 @@ def test_large_messages_are_decoded_a_few_at_a_time():
     assert [s for p in parts for s in p.column("decode_status").to_pylist()] == ["ok", "null", *["ok"] * 103]
     entities = [[len(m["entity"]) for m in p.column("proto").to_pylist() if m] for p in parts]
     assert all(sum(counts) <= 40000 and len(counts) <= 64 for counts in entities)
+
+
+def test_messages_converted_together_keep_their_own_fields():
+    """Fields set in some messages only, set to their default, or never set, in one array and one message at a time."""
+    def message(*entities):
+        m = message_class()()
+        m.header.gtfs_realtime_version = "2.0"
+        for number, (status, delay) in enumerate(entities):
+            e = m.entity.add()
+            e.id = str(number)
+            if status is not None:
+                e.vehicle.current_status = enum_number("VehiclePosition.VehicleStopStatus", status)
+            if delay is not None:
+                e.trip_update.trip.trip_id = "T"
+                e.trip_update.delay = delay
+                e.trip_update.stop_time_update.add().arrival.delay = delay
+        return m
+
+    messages = [message(), message(("INCOMING_AT", None), (None, 0), (None, None)), message((None, 7), ("STOPPED_AT", 0))]
+    for fill in (False, True):
+        together = converter(fill_defaults=fill)(messages).to_pylist()
+        assert together == [parse(m.SerializeToString(), fill_defaults=fill)[1] for m in messages]
+    entities = [e for m in converter()(messages).to_pylist() for e in m["entity"]]
+    assert [e["vehicle"] and e["vehicle"]["current_status"] for e in entities] == ["INCOMING_AT", None, None, None, "STOPPED_AT"]
+    updates = [e["trip_update"] for e in entities]
+    assert [u and (u["delay"], u["timestamp"], [s["arrival"]["delay"] for s in u["stop_time_update"]]) for u in updates] == [
+        None, (0, None, [0]), None, (7, None, [7]), (0, None, [0])]
+    assert converter()([]).to_pylist() == []

@@ -6,6 +6,7 @@ import os
 
 from transit_lakehouse.functions.decode import classify_blobs, decode_feed
 from transit_lakehouse.functions.protobuf_codec import message_class
+from transit_lakehouse.session import ship_package
 from transit_lakehouse.sources.files import ingest_raw_feed
 
 
@@ -52,3 +53,12 @@ def test_decoder_error_modes(spark):
         "t5": ("null", True)}
     dropped = decode_feed(bronze).collect()
     assert [r.ingest_time for r in dropped] == ["t1"] and dropped[0].proto.entity[0].id == "7"
+
+
+def test_package_is_sent_to_executors_once_for_all_sessions(spark, monkeypatch):
+    """A stream runs each start in a new session; sending the package again would fail on a cluster."""
+    ship_package(spark)
+    sent = []
+    monkeypatch.setattr(type(spark.sparkContext), "addPyFile", lambda context, path: sent.append(path))
+    ship_package(spark.newSession())
+    assert sent == []
