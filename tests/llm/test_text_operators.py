@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+import subprocess
+import sys
 import time
 import zlib
 
@@ -142,6 +145,20 @@ def test_chunked_encoding_of_odd_texts():
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_chunked_encoding_starts_no_threads():
+    """In a process of its own, because the tokenizers library decides about threads once for a whole process."""
+    code = """if True:
+        import os, sys
+        from transit_lakehouse.llm.bpe_reuse import ChunkEncoder
+        encoder = ChunkEncoder(sys.argv[1])
+        before = len(os.listdir("/proc/self/task"))
+        encoder.encode(" ".join(f"river{k}" for k in range(5000)))
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    done = subprocess.run([sys.executable, "-c", code, tokenizer_file("word_bpe_49k.json")], env=env, capture_output=True, text=True, timeout=120)
+    assert done.stdout.strip() == "0", done.stderr
+
+
 def test_languages_of_held_out_documents(docs):
     model = language.learn_languages(docs.where("doc_id % 2 = 0"))
     got = language.identify_languages(docs, model).toPandas()

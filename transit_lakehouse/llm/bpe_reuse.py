@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -85,9 +86,14 @@ class ArchivedMemo(WordMemo):
 
 
 class ChunkEncoder:
-    """Encodes documents chunk by chunk; a chunk met before is not encoded again."""
+    """Encodes documents chunk by chunk; a chunk met before is not encoded again.
+
+    It encodes on the calling thread, unless ``TOKENIZERS_PARALLELISM`` says otherwise. Every core has a
+    task of its own already, and for a few words at a time threads cost more than they save.
+    """
 
     def __init__(self, tokenizer_file: str, limit: int = 10_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
